@@ -92,66 +92,81 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def violating_rows(tables: Mapping[str, DataFrame]) -> dict[tuple[str, str, str], DataFrame]:
-    """The offending rows of each rule, keyed by (check, table_name, column_name)."""
-    out: dict[tuple[str, str, str], DataFrame] = {}
-    for name in FORUM_TABLES:
-        for c in REQUIRED_COLUMNS[name]:
-            out[("not_null", name, c)] = tables[name].filter(F.col(c).isNull())
-    for name in FORUM_TABLES:
-        t = tables[name]
-        dup = repeated_ids(t).select("id")
-        out[("primary_key", name, "id")] = t.filter(F.col("id").isNull()).unionByName(
-            t.join(dup, "id", "left_semi").select(*t.columns)
-        )
-    for child, column, parent in FOREIGN_KEYS:
-        out[("foreign_key", child, column)] = dangling(tables, child, column, parent)
+def rules() -> list[tuple[str, str, str]]:
+    """The 18 declared rules as (check, table_name, column_name)."""
+    out = [("not_null", t, c) for t in FORUM_TABLES for c in REQUIRED_COLUMNS[t]]
+    out += [("primary_key", t, "id") for t in FORUM_TABLES]
+    out += [("foreign_key", child, column) for child, column, _ in FOREIGN_KEYS]
     return out
 
 
+def flag_violations(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """Every row of one table that breaks a rule, once per rule it breaks.
+
+    The table is read once: repeated ids and each referenced id set are
+    joined on as flags (the id sets are de-duplicated, so a repeated parent
+    id cannot multiply rows), the broken rules of each row are gathered in
+    an array, and the array is exploded. Adds ``check`` and ``column_name``.
+    """
+    t = tables[name]
+    flagged = t.join(
+        repeated_ids(t).select("id", F.lit(True).alias("_dup_id")), "id", "left"
+    )
+    tests = [
+        (("not_null", c), F.col(c).isNull()) for c in REQUIRED_COLUMNS[name]
+    ]
+    tests.append((("primary_key", "id"), F.col("id").isNull() | F.col("_dup_id").isNotNull()))
+    for child, column, parent in FOREIGN_KEYS:
+        if child != name:
+            continue
+        flag = f"_has_{column}"
+        ids = (
+            tables[parent]
+            .filter(F.col("id").isNotNull())
+            .select(F.col("id").alias(column))
+            .distinct()
+            .withColumn(flag, F.lit(True))
+        )
+        flagged = flagged.join(ids, column, "left")
+        tests.append((("foreign_key", column), F.col(column).isNotNull() & F.col(flag).isNull()))
+    broken = F.array(
+        *[
+            F.when(cond, F.struct(F.lit(check).alias("check"), F.lit(col).alias("column_name")))
+            for (check, col), cond in tests
+        ]
+    )
+    return (
+        flagged.withColumn("_rule", F.explode(F.filter(broken, lambda r: r.isNotNull())))
+        .select(*t.columns, "_rule.check", "_rule.column_name")
+    )
+
+
+def report_from_violations(spark, violations: Mapping[str, DataFrame]) -> DataFrame:
+    """Count flagged rows per rule; every one of the 18 rules gets a row, zeros included."""
+    counts = _union(
+        [
+            v.groupBy("check", "column_name")
+            .agg(F.count(F.lit(1)).alias("num_violations"))
+            .withColumn("table_name", F.lit(name))
+            for name, v in violations.items()
+        ]
+    )
+    all_rules = spark.createDataFrame(rules(), "check string, table_name string, column_name string")
+    return all_rules.join(counts, ["check", "table_name", "column_name"], "left").select(
+        "check",
+        "table_name",
+        "column_name",
+        F.coalesce(F.col("num_violations"), F.lit(0)).cast("long").alias("num_violations"),
+    )
+
+
 def integrity_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per declared rule (18 in all) with its violation count, zeros included.
 
     A primary-key violation is a row whose id is null or held by more than
-    one row; it comes from one grouped count per table.
+    one row.
     """
-    frames = []
-    for name in FORUM_TABLES:
-        cols = REQUIRED_COLUMNS[name]
-        if cols:
-            counted = tables[name].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-            frames.append(
-                counted.unpivot([], cols, "column_name", "num_violations").select(
-                    F.lit("not_null").alias("check"),
-                    F.lit(name).alias("table_name"),
-                    "column_name",
-                    F.col("num_violations").cast("long").alias("num_violations"),
-                )
-            )
-    for name in FORUM_TABLES:
-        groups = tables[name].groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-        frames.append(
-            groups.agg(
-                F.coalesce(
-                    F.sum(F.when(F.col("id").isNull() | (F.col("n") > 1), F.col("n"))),
-                    F.lit(0),
-                ).cast("long").alias("num_violations")
-            ).select(
-                F.lit("primary_key").alias("check"),
-                F.lit(name).alias("table_name"),
-                F.lit("id").alias("column_name"),
-                "num_violations",
-            )
-        )
-    for child, column, parent in FOREIGN_KEYS:
-        frames.append(
-            dangling(tables, child, column, parent)
-            .agg(F.count(F.lit(1)).alias("num_violations"))
-            .select(
-                F.lit("foreign_key").alias("check"),
-                F.lit(child).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.col("num_violations").cast("long").alias("num_violations"),
-            )
-        )
-    return _union(frames)
+    spark = next(iter(tables.values())).sparkSession
+    return report_from_violations(
+        spark, {name: flag_violations(tables, name) for name in FORUM_TABLES}
+    )

@@ -54,11 +54,18 @@ def load_forum_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
     store = _store(spark, "load_forum_tables", out_dir)
     rows = []
     for name in FORUM_TABLES:
-        classified = classify_rows(read_table(spark, tables_dir, name), name)
-        loaded_path = store.write(name, classified.filter(F.col("reason") == "").drop("reason"))
-        rejected_path = store.write(f"{name}_quarantine", classified.filter(F.col("reason") != ""))
-        loaded = spark.read.schema(ALL_TABLES[name]).parquet(loaded_path).count()
-        rejected = spark.read.parquet(rejected_path).count()
+        classified = classify_rows(read_table(spark, tables_dir, name), name).withColumn(
+            "status", F.when(F.col("reason") == "", "loaded").otherwise("rejected")
+        )
+        # One pass writes both the loaded rows and the quarantine.
+        paths = store.write_split(
+            classified,
+            "status",
+            {"loaded": (name, [c for c in classified.columns if c not in ("reason", "status")]),
+             "rejected": (f"{name}_quarantine", [c for c in classified.columns if c != "status"])},
+        )
+        loaded = store.read(name, ALL_TABLES[name]).count()
+        rejected = spark.read.parquet(paths["rejected"]).count() if paths["rejected"] else 0
         rows.append((name, loaded + rejected, loaded, rejected))
     return _summary(
         spark, rows, "table_name string, num_rows bigint, num_loaded bigint, num_rejected bigint"
@@ -69,10 +76,15 @@ def _apply(spark, tables_dir, store: SnapshotStore, table_name: str, saves_name:
     table = read_table(spark, tables_dir, table_name)
     batch = read_table(spark, tables_dir, saves_name)
     result = saves.apply_saves(table, batch, table_name)
-    path = store.write(table_name, result.table)
-    store.write(f"{table_name}_inserted", result.inserted)
-    store.write(f"{saves_name}_quarantine", result.quarantine)
-    return path
+    versions = {
+        table_name: store.write(table_name, result.table, publish=False),
+        f"{table_name}_inserted": store.write(f"{table_name}_inserted", result.inserted, publish=False),
+        f"{saves_name}_quarantine": store.write(
+            f"{saves_name}_quarantine", result.quarantine, publish=False
+        ),
+    }
+    store.publish(versions)
+    return versions[table_name]
 
 
 def apply_user_saves(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -134,14 +146,22 @@ def author_stats_refresh(
 
 
 def integrity_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count violations of all 18 declared rules; store the report and, beside it,
-    the violating rows of each rule."""
+    """Count violations of all 18 declared rules; store the violating rows of each
+    table (partitioned by rule) and, beside them, the report counted from them."""
     store = _store(spark, "integrity_report", out_dir)
     t = forum_tables(spark, tables_dir)
-    path = store.write("integrity_report", checks.integrity_report(t).coalesce(1))
-    for (check, table, column), rows in checks.violating_rows(t).items():
-        store.write(f"violations/{check}/{table}/{column}", rows)
-    return spark.read.parquet(path)
+    stored, versions = {}, {}
+    for name in FORUM_TABLES:
+        flagged = checks.flag_violations(t, name)
+        path = store.write(
+            f"violations/{name}", flagged, partition_by=["check", "column_name"], publish=False
+        )
+        versions[f"violations/{name}"] = path
+        stored[name] = spark.read.schema(flagged.schema).parquet(path)
+    report = checks.report_from_violations(spark, stored).coalesce(1)
+    versions["integrity_report"] = store.write("integrity_report", report, publish=False)
+    store.publish(versions)
+    return spark.read.parquet(versions["integrity_report"])
 
 
 def nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

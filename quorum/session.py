@@ -1,6 +1,7 @@
 """Where jobs keep checkpoints and the tables they write.
 
-The cluster names a shared folder in ``spark.checkpoint.dir``. Iterative
+The cluster names a shared folder in ``spark.checkpoint.dir`` (when it does
+not, a folder under the session's warehouse directory is used). Iterative
 operators cut their lineage there with ``DataFrame.checkpoint()``, and the
 registered jobs write their output tables beneath it unless a caller passes
 its own paths. Nothing here falls back to a machine-local folder.
@@ -25,9 +26,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         CHECKPOINT_CONF, None
     )
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
+        # The cluster's table location is shared by all executors as well.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 

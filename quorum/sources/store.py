@@ -38,8 +38,13 @@ class SnapshotStore:
         return f"{self.root}/_manifest"
 
     def _record(self, kind: str, name: str, path: str | None) -> None:
-        row = [(kind, name, path, dt.datetime.now(dt.timezone.utc))]
-        self.spark.createDataFrame(row, _MANIFEST).coalesce(1).write.mode(
+        self._record_many([(kind, name, path)])
+
+    def _record_many(self, entries: list[tuple[str, str, str | None]]) -> None:
+        """Append manifest rows in one small write; readers see all of them or none."""
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = [(kind, name, path, now) for kind, name, path in entries]
+        self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode(
             "append"
         ).parquet(self.manifest_path)
 
@@ -61,16 +66,59 @@ class SnapshotStore:
         )
         return rows[0] if rows else None
 
-    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new version of ``table`` and publish it; returns its folder."""
+    def write(
+        self,
+        table: str,
+        df: DataFrame,
+        partition_by: list[str] | None = None,
+        publish: bool = True,
+    ) -> str:
+        """Write ``df`` as a new version of ``table``; returns its folder.
+
+        With ``publish=False`` the version stays invisible until passed to
+        ``publish``, which makes several tables visible together.
+        """
         path = f"{self.root}/{table}/{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._record("table", table, path)
+        if publish:
+            self._record("table", table, path)
         return path
 
+    def publish(self, versions: dict[str, str]) -> None:
+        """Make written versions visible at once: table name to folder."""
+        if versions:
+            self._record_many([("table", t, p) for t, p in versions.items()])
+
+    def write_split(
+        self, df: DataFrame, column: str, tables: dict[str, tuple[str, list[str]]]
+    ) -> dict[str, str | None]:
+        """Write ``df`` once, split by the values of ``column`` into several tables.
+
+        ``tables`` maps each value to (table name, columns kept). Each part is
+        published as a version of its table; a value with no rows gets an
+        empty version. Returns the folder of each value (None when empty).
+        """
+        path = f"{self.root}/_split/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+        out: dict[str, str | None] = {}
+        versions: dict[str, str] = {}
+        for value, (table, cols) in tables.items():
+            part = f"{path}/{column}={value}"
+            try:
+                self.spark.read.parquet(part).limit(0).collect()
+            except AnalysisException:
+                empty = self.spark.createDataFrame([], df.select(*cols).schema)
+                versions[table] = self.write(table, empty, publish=False)
+                out[value] = None
+                continue
+            versions[table] = part
+            out[value] = part
+        self.publish(versions)
+        return out
+
     def latest_path(self, table: str) -> str | None:
         row = self._latest("table", table)
         return row["path"] if row else None
