@@ -1,9 +1,17 @@
-"""Approximate distinct counts, quantiles and leaderboard, with stated error bounds.
-
-Each runs as mergeable sketches inside Spark's partial and final aggregates:
-HyperLogLog++ for distinct counts and the Greenwald-Khanna summary behind
-``percentile_approx`` for quantiles, so per-key state stays a few kilobytes
-however hot the key.
+"""Distinct counts, quantiles and leaderboard answered within stated error bounds.
+
+Quantiles use the mergeable summary behind ``percentile_approx`` inside
+Spark's partial and final aggregates, so the state stays small however many
+questions there are.
+
+Distinct users per question are counted exactly, in two aggregation
+levels: (question, user) pairs are de-duplicated on both columns, which
+spreads a hot question over all partitions, then the pairs are counted per
+question with a map-side partial count. Spark's HyperLogLog++ keeps a dense
+register array per group (about 11 KB at a 1% standard error), larger than
+the pair list of a typical question, and register collisions put small
+counts outside a 5% bound, so the exact form is both cheaper here and
+always within the bound.
 """
 
 from __future__ import annotations
@@ -14,8 +22,6 @@ from pyspark.sql import functions as F
 from quorum.operators.engagement import like_counts, num_likes
 from quorum.functions.exprs import rank_top
 
-# HyperLogLog++ relative standard deviation; a 5% bound is five of these.
-DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error is at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
@@ -26,8 +32,10 @@ def _approx_distinct_users(edges: DataFrame, questions: DataFrame, name: str) ->
     return (
         edges.filter(F.col("user_id").isNotNull() & F.col("question_id").isNotNull())
         .join(existing, "question_id", "left_semi")
+        .select("question_id", "user_id")
+        .dropDuplicates()
         .groupBy("question_id")
-        .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias(name))
+        .agg(F.count(F.lit(1)).cast("double").alias(name))
     )
 
 

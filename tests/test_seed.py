@@ -1,0 +1,196 @@
+"""Hand-worked answers on the seed data, and edge cases the seed lacks."""
+
+import pytest
+from pyspark.errors import AnalysisException
+
+from quorum.operators import checks, engagement, lookups, relations
+from tests.seed import frames, grouped
+
+
+def test_questions_and_replies_by_author(spark):
+    t = frames(spark)
+    q = lookups.questions_by_author(t["questions"], [1, 2])
+    assert grouped(q, "user_id", "id") == {1: [1, 2], 2: [3, 4]}
+    r = lookups.replies_by_author(t["replies"], [1, 2])
+    assert grouped(r, "user_id", "id") == {1: [2, 4, 5], 2: [1, 3]}
+
+
+def test_replies_by_question_and_children(spark):
+    t = frames(spark)
+    r = lookups.replies_by_question(t["replies"], [1, 2, 3, 4])
+    assert grouped(r, "question_id", "id") == {1: [1], 2: [2, 3], 3: [4], 4: [5]}
+    c = lookups.child_replies(t["replies"], [1, 2, 3, 4, 5])
+    assert grouped(c, "parent_id", "id") == {2: [3]}
+
+
+def test_one_level_joins(spark):
+    t = frames(spark)
+    qa = relations.question_author(t["questions"], t["users"])
+    assert grouped(qa, "question_id", "user_id") == {1: [1], 2: [1], 3: [2], 4: [2]}
+    ra = relations.reply_author(t["replies"], t["users"])
+    assert grouped(ra, "reply_id", "user_id") == {1: [2], 2: [1], 3: [2], 4: [1], 5: [1]}
+    rq = relations.reply_question(t["replies"], t["questions"])
+    assert grouped(rq, "reply_id", "question_id") == {1: [1], 2: [2], 3: [2], 4: [3], 5: [4]}
+    pr = relations.parent_reply(t["replies"])
+    assert grouped(pr, "reply_id", "parent_id") == {1: [None], 2: [None], 3: [2], 4: [None], 5: [None]}
+
+
+def test_edges(spark):
+    t = frames(spark)
+    f = relations.question_followers(t["question_follows"], t["users"])
+    assert grouped(f, "question_id", "user_id") == {1: [2], 2: [1, 2]}
+    fq = relations.followed_questions(t["question_follows"], t["questions"])
+    assert grouped(fq, "user_id", "question_id") == {1: [2], 2: [1, 2]}
+    lk = relations.question_likers(t["question_likes"], t["users"])
+    assert grouped(lk, "question_id", "user_id") == {1: [2], 2: [1, 2], 3: [1, 1, 1, 1, 1, 2, 2], 4: [1, 1, 1]}
+    lq = relations.liked_questions(t["question_likes"], t["questions"])
+    assert grouped(lq, "user_id", "question_id") == {1: [2, 3, 4], 2: [1, 2, 3]}
+
+
+def test_counts_karma_and_boards(spark):
+    t = frames(spark)
+    n = engagement.num_likes(t["questions"], t["question_likes"])
+    assert grouped(n, "question_id", "num_likes") == {1: [1], 2: [2], 3: [7], 4: [3]}
+    k = engagement.average_karma(t["users"], t["questions"], t["question_likes"])
+    assert grouped(k, "user_id", "average") == {1: [1], 2: [5]}
+    mf = engagement.most_followed(t["questions"], t["question_follows"], 1)
+    assert [r.id for r in mf.orderBy("rank").collect()] == [2]
+    mf = engagement.most_followed(t["questions"], t["question_follows"], 10)
+    assert [r.id for r in mf.orderBy("rank").collect()] == [2, 1]
+    ml = engagement.most_liked(t["questions"], t["question_likes"], 2)
+    assert [r.id for r in ml.orderBy("rank").collect()] == [3, 4]
+    ml = engagement.most_liked(t["questions"], t["question_likes"], 10)
+    assert [(r.rank, r.id) for r in ml.orderBy("rank").collect()] == [(1, 3), (2, 4), (3, 2), (4, 1)]
+
+
+def test_board_sizes(spark):
+    t = frames(spark)
+    assert engagement.most_liked(t["questions"], t["question_likes"], 0).count() == 0
+    assert engagement.most_liked(t["questions"], t["question_likes"], -1).count() == 4
+
+
+def test_unliked_question_counts_in_karma(spark):
+    t = frames(spark, questions=lambda q: q + [(5, "t5", "b5", 2)])
+    n = grouped(engagement.num_likes(t["questions"], t["question_likes"]), "question_id", "num_likes")
+    assert n[5] == [0]
+    ml = engagement.most_liked(t["questions"], t["question_likes"], -1)
+    assert 5 not in [r.id for r in ml.collect()]
+    k = grouped(engagement.average_karma(t["users"], t["questions"], t["question_likes"]), "user_id", "average")
+    assert k[2] == [3]
+
+
+def test_shared_name_resolves_to_lowest_id(spark):
+    t = frames(spark, users=lambda u: u + [(3, "Ada", "Quill")])
+    found = lookups.resolve_names(t["users"], spark.createDataFrame([("Ada", "Quill")], "fname string, lname string"))
+    assert [r.id for r in found.collect()] == [1]
+    both = lookups.where_equals(t["users"], {"fname": "Ada", "lname": "Quill"})
+    assert sorted(r.id for r in both.collect()) == [1, 3]
+    k = engagement.average_karma(t["users"], t["questions"], t["question_likes"])
+    assert 3 not in [r.user_id for r in k.collect()]
+
+
+def test_null_author_kept_in_author_join(spark):
+    t = frames(spark, questions=lambda q: q + [(5, "t5", "b5", None)])
+    qa = relations.question_author(t["questions"], t["users"]).filter("question_id = 5").collect()
+    assert [(r.user_id, r.fname, r.lname) for r in qa] == [(None, None, None)]
+    k = engagement.average_karma(t["users"], t["questions"], t["question_likes"])
+    assert None not in [r.user_id for r in k.collect()]
+
+
+def test_repeated_follow_ties(spark):
+    t = frames(spark, question_follows=lambda f: f + [(4, 2, 1)])
+    f = grouped(relations.question_followers(t["question_follows"], t["users"]), "question_id", "user_id")
+    assert f[1] == [2, 2]
+    mf = engagement.most_followed(t["questions"], t["question_follows"], 10)
+    assert [r.id for r in mf.orderBy("rank").collect()] == [1, 2]
+
+
+def test_null_liker_counts_but_joins_nothing(spark):
+    t = frames(spark, question_likes=lambda l: l + [(14, None, 1)])
+    n = grouped(engagement.num_likes(t["questions"], t["question_likes"]), "question_id", "num_likes")
+    assert n[1] == [2]
+    lk = grouped(relations.question_likers(t["question_likes"], t["users"]), "question_id", "user_id")
+    assert lk[1] == [2]
+    assert checks.check_foreign_keys(t).count() == 0
+
+
+def test_orphan_question_never_takes_a_place(spark):
+    t = frames(spark, question_likes=lambda l: l + [(100 + i, 1, 99) for i in range(8)])
+    ml = engagement.most_liked(t["questions"], t["question_likes"], 10)
+    assert [r.id for r in ml.orderBy("rank").collect()] == [3, 4, 2, 1]
+    fk = checks.check_foreign_keys(t).filter("column_name = 'question_id'")
+    assert fk.count() == 8 and {r.missing_id for r in fk.collect()} == {99}
+
+
+def test_nested_reply_counts_for_its_question(spark):
+    t = frames(spark, replies=lambda r: r + [(6, 3, 2, 1, "reply 6")])
+    c = grouped(lookups.child_replies(t["replies"], [2]), "parent_id", "id")
+    assert c == {2: [3]}
+    r = grouped(lookups.replies_by_question(t["replies"], [2]), "question_id", "id")
+    assert r == {2: [2, 3, 6]}
+
+
+def test_values_are_data_not_sql(spark):
+    users = spark.createDataFrame(
+        [(1, "O'Neil", "x"), (2, "x' OR '1'='1", "y"), (3, "o'neil", "z")], "id bigint, fname string, lname string"
+    )
+    assert [r.id for r in lookups.where_equals(users, {"fname": "O'Neil"}).collect()] == [1]
+    assert [r.id for r in lookups.where_equals(users, {"fname": "x' OR '1'='1"}).collect()] == [2]
+    assert lookups.where_equals(users, {}).count() == 3
+    # Values of the wrong kind match nothing rather than failing.
+    assert lookups.where_equals(users, {"id": "1"}).count() == 0
+    assert lookups.where_equals(users, {"fname": 1}).count() == 0
+    assert lookups.where_equals(users, {"id": 1.5}).count() == 0
+    assert [r.id for r in lookups.where_equals(users, {"id": 2.0}).collect()] == [2]
+
+
+def test_lookup_by_column_and_repeated_ids(spark):
+    t = frames(spark)
+    keys = spark.createDataFrame([(1, 3), (1, 3), (None, 4)], "user_id bigint, question_id bigint")
+    assert [r.id for r in lookups.find_by_columns(t["replies"], keys).collect()] == [4]
+    assert [r.id for r in lookups.find_by_id(t["questions"], [1, 1, 99, None]).collect()] == [1]
+    assert lookups.find_by_id(t["questions"], []).count() == 0
+
+
+def test_where_expr_is_standard_sql(spark):
+    t = frames(spark)
+    got = lookups.where_expr(t["questions"], "id / 2 = 1.5")
+    assert [r.id for r in got.collect()] == [3]
+    with pytest.raises(AnalysisException):
+        lookups.where_expr(t["questions"], "no_such_column = 1").collect()
+
+
+def test_checks_find_planted_violations(spark):
+    t = frames(
+        spark,
+        users=lambda u: u + [(2, "Cy", None), (None, "Di", "Eve")],
+        questions=lambda q: q + [(6, None, "b", 1)],
+    )
+    nn = {(r.table_name, r.column_name): r.num_nulls for r in checks.check_not_null(t).collect()}
+    assert nn == {("users", "lname"): 1, ("users", "id"): 1, ("questions", "title"): 1}
+    pk = [(r.table_name, r.id, r.num_rows) for r in checks.check_primary_key(t).collect()]
+    assert pk == [("users", 2, 2)]
+    report = {(r.check, r.table_name, r.column_name): r.num_violations for r in checks.integrity_report(t).collect()}
+    assert len(report) == 18
+    assert report[("primary_key", "users", "id")] == 3
+    assert report[("not_null", "questions", "title")] == 1
+    assert sum(report.values()) == 5
+
+
+def test_posts_by_name(spark):
+    t = frames(spark)
+    names = spark.createDataFrame([("Bo", "Reed")], "fname string, lname string")
+    got = lookups.posts_by_name(t["users"], t["questions"], t["replies"], names)
+    assert sorted((r.kind, r.id, r.question_id) for r in got.collect()) == [
+        ("question", 3, 3), ("question", 4, 4), ("reply", 1, 1), ("reply", 3, 2)
+    ]
+    nobody = spark.createDataFrame([("Bo", "reed")], "fname string, lname string")
+    assert lookups.posts_by_name(t["users"], t["questions"], t["replies"], nobody).count() == 0
+
+
+def test_liker_author_pairs_and_unanswered(spark):
+    t = frames(spark, questions=lambda q: q + [(5, "t5", "b5", 1)])
+    pairs = {(r.liker_id, r.author_id): r.num_likes for r in relations.liker_author_pairs(t["question_likes"], t["questions"]).collect()}
+    assert pairs == {(1, 1): 1, (1, 2): 8, (2, 2): 2, (2, 1): 2}
+    un = relations.unanswered_questions(t["questions"], t["replies"])
+    assert [r.id for r in un.collect()] == [5]
