@@ -29,11 +29,15 @@ QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
 def _approx_distinct_users(edges: DataFrame, questions: DataFrame, name: str) -> DataFrame:
     existing = questions.select(F.col("id").alias("question_id"))
-    return (
+    pairs = (
         edges.filter(F.col("user_id").isNotNull() & F.col("question_id").isNotNull())
-        .join(existing, "question_id", "left_semi")
         .select("question_id", "user_id")
         .dropDuplicates()
+    )
+    # Inner join on unique ids after de-duplication: a semi join would be
+    # pushed below the de-duplication and shuffle every edge row by question.
+    return (
+        pairs.join(existing, "question_id", "inner")
         .groupBy("question_id")
         .agg(F.count(F.lit(1)).cast("double").alias(name))
     )
@@ -71,7 +75,7 @@ def approx_most_liked(questions: DataFrame, likes: DataFrame, n: int = 10) -> Da
     so the estimates here are the exact counts.
     """
     counts = like_counts(likes).join(
-        questions.select(F.col("id").alias("question_id")), "question_id", "left_semi"
+        questions.select(F.col("id").alias("question_id")), "question_id", "inner"
     )
     ranked = rank_top(counts, n, [F.col("num_likes").desc(), F.col("question_id").asc()])
     return ranked.select(

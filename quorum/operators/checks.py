@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quorum.functions.joins import join_measured
 from quorum.schema import FOREIGN_KEYS, FORUM_TABLES, REQUIRED_COLUMNS
 
 
@@ -109,8 +110,8 @@ def flag_violations(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     an array, and the array is exploded. Adds ``check`` and ``column_name``.
     """
     t = tables[name]
-    flagged = t.join(
-        repeated_ids(t).select("id", F.lit(True).alias("_dup_id")), "id", "left"
+    flagged = join_measured(
+        t, repeated_ids(t).select("id", F.lit(True).alias("_dup_id")), "id", "left"
     )
     tests = [
         (("not_null", c), F.col(c).isNull()) for c in REQUIRED_COLUMNS[name]

@@ -106,11 +106,22 @@ def average_karma(users: DataFrame, questions: DataFrame, likes: DataFrame) -> D
 
 
 def _leaderboard(questions: DataFrame, counts: DataFrame, count_name: str, n: int) -> DataFrame:
-    candidates = questions.join(
-        counts.withColumnRenamed("question_id", "id"), "id", "inner"
+    """Rank on narrow (id, count) rows, then fetch question text for the winners only.
+
+    Dangling ids are dropped by joining the counts with the question ids
+    alone, so the wide questions table is never shuffled. An inner join on
+    the unique ids is used rather than a semi join, which Catalyst would push
+    below the count and so shuffle every like row instead of the partial
+    counts. With n >= 0 the ranked side has at most n rows and the final
+    join broadcasts it.
+    """
+    candidates = counts.withColumnRenamed("question_id", "id").join(
+        questions.select("id"), "id", "inner"
     )
     ranked = rank_top(candidates, n, [F.col(count_name).desc(), F.col("id").asc()])
-    return ranked.select("rank", "id", "title", "body", "user_id", count_name)
+    return ranked.join(questions, "id").select(
+        "rank", "id", "title", "body", "user_id", count_name
+    )
 
 
 def most_liked(questions: DataFrame, likes: DataFrame, n: int = 10) -> DataFrame:
@@ -173,6 +184,9 @@ def author_stats(
     num_follows counts follow rows on existing questions; num_liked counts
     distinct existing questions liked; likes_received counts every like row
     on the user's questions; average is null for a user without questions.
+    Edge rows are aggregated before they meet the question ids, and those
+    joins are inner joins on the unique ids so Catalyst keeps them above the
+    aggregates.
     """
     qids = questions.select(F.col("id").alias("question_id"))
     asked = questions.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
@@ -183,7 +197,7 @@ def author_stats(
         follows.filter(F.col("user_id").isNotNull())
         .groupBy("user_id", "question_id")
         .agg(F.count(F.lit(1)).alias("n"))
-        .join(qids, "question_id", "left_semi")
+        .join(qids, "question_id", "inner")
         .groupBy("user_id")
         .agg(F.sum("n").cast("long").alias("num_follows"))
     )
@@ -191,7 +205,7 @@ def author_stats(
         likes.filter(F.col("user_id").isNotNull() & F.col("question_id").isNotNull())
         .select("user_id", "question_id")
         .dropDuplicates()
-        .join(qids, "question_id", "left_semi")
+        .join(qids, "question_id", "inner")
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("num_liked"))
     )

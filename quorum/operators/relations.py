@@ -133,10 +133,12 @@ def liker_author_pairs(likes: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def reply_thread_view(replies: DataFrame, users: DataFrame, questions: DataFrame) -> DataFrame:
-    """Each reply as a thread page lists it: author, question title and parent's author."""
-    base = replies.select(
-        F.col("id").alias("reply_id"), "question_id", "parent_id", "body", "user_id"
-    )
+    """Each reply as a thread page lists it: author, question title and parent's author.
+
+    The lookups run on narrow rows (ids only); the reply body, the widest
+    column, joins back once at the end by reply id.
+    """
+    links = replies.select(F.col("id").alias("reply_id"), "question_id", "parent_id", "user_id")
     parent_author = replies.select(
         F.col("id").alias("parent_id"), F.col("user_id").alias("parent_user_id")
     ).join(
@@ -145,10 +147,12 @@ def reply_thread_view(replies: DataFrame, users: DataFrame, questions: DataFrame
         "inner",
     ).select("parent_id", "parent_fname", "parent_lname")
     titles = questions.select(F.col("id").alias("question_id"), F.col("title").alias("question_title"))
+    bodies = replies.select(F.col("id").alias("reply_id"), "body")
     return (
-        base.join(_names(users, "user_id", "author_fname", "author_lname"), "user_id", "left")
+        links.join(_names(users, "user_id", "author_fname", "author_lname"), "user_id", "left")
         .join(titles, "question_id", "left")
         .join(parent_author, "parent_id", "left")
+        .join(bodies, "reply_id", "inner")
         .select(
             "reply_id",
             "question_id",

@@ -20,7 +20,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quorum.functions.joins import join_measured
 from quorum.functions.numbering import number_in_order
+from quorum.session import cut_lineage
 
 # Value columns and which of them a save must fill, per table.
 SAVE_RULES = {
@@ -71,9 +73,9 @@ def apply_saves(table: DataFrame, saves: DataFrame, table_name: str) -> SaveResu
     inserts = ok.filter(F.col("id").isNull()).drop("id")
     numbered = number_in_order(inserts, [F.col("seq").asc()], "id", start=max_id(table) + 1)
 
+    winners = cut_lineage(winners)
     new_table = (
-        table.select(*cols)
-        .join(winners.select("id"), "id", "left_anti")
+        join_measured(table.select(*cols), winners.select("id"), "id", "left_anti")
         .unionByName(winners.select(*cols))
         .unionByName(numbered.select(*cols))
     )

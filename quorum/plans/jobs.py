@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorum.operators import checks, engagement, saves
+from quorum.functions.joins import join_measured
 from quorum.operators.checks import repeated_ids, required_columns
 from quorum.plans.forum import forum_tables
 from quorum.schema import ALL_TABLES, FORUM_TABLES
@@ -38,7 +39,7 @@ def classify_rows(table: DataFrame, name: str) -> DataFrame:
     found by a grouped count and joined back, so a hot id is combined map-side.
     """
     dup = repeated_ids(table).select("id", F.lit(True).alias("_repeated"))
-    flagged = table.join(dup, "id", "left")
+    flagged = join_measured(table, dup, "id", "left")
     reasons = [F.when(F.col(c).isNull(), F.lit(f"null {c}")) for c in required_columns(name)]
     reasons.append(F.when(F.col("_repeated"), F.lit("repeated id")))
     return flagged.withColumn("reason", F.concat_ws(", ", *reasons)).select(
