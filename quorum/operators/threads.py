@@ -34,27 +34,21 @@ def _links(replies: DataFrame) -> DataFrame:
     )
 
 
-def reply_thread_roots(replies: DataFrame) -> DataFrame:
-    """reply_id, root_id, depth and broken for every reply.
-
-    The root is reached by following existing parents to the top; depth is
-    the number of links followed; broken says the root's own parent_id is
-    set but names no reply.
+def resolve_pointers(state: DataFrame) -> DataFrame:
+    """Follow pointers to the end by doubling.
+
+    ``state`` has one row per node: id, ptr (the next node, or itself when
+    done), dist (links from id to ptr), done (ptr is the last node of the
+    chain) and root_parent (for a finished row, the parent id the chain
+    stopped at, null at a true root). Each step joins the unfinished rows
+    with their pointer's row and jumps over it, so reach doubles per step.
+    Returns the same columns with every row done.
     """
-    links = _links(replies)
-    state = cut_lineage(
-        links.select(
-            "id",
-            F.when(F.col("has_parent"), F.col("parent_id")).otherwise(F.col("id")).alias("ptr"),
-            F.when(F.col("has_parent"), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("dist"),
-            (~F.col("has_parent")).alias("done"),
-            F.when(F.col("has_parent"), F.lit(None)).otherwise(F.col("parent_id")).cast("long").alias("root_parent"),
-        )
-    )
+    state = cut_lineage(state.select("id", "ptr", "dist", "done", "root_parent"))
     for _ in range(_MAX_STEPS):
         active = state.filter(~F.col("done"))
         if active.isEmpty():
-            break
+            return state
         target = state.select(
             F.col("id").alias("ptr"),
             F.col("ptr").alias("t_ptr"),
@@ -70,8 +64,28 @@ def reply_thread_roots(replies: DataFrame) -> DataFrame:
             F.col("t_root_parent").alias("root_parent"),
         )
         state = cut_lineage(state.filter(F.col("done")).unionByName(stepped))
-    else:
-        raise ValueError("reply parent links contain a cycle")
+    raise ValueError("reply parent links contain a cycle")
+
+
+def initial_pointers(links: DataFrame) -> DataFrame:
+    """Pointer state from (id, parent_id, has_parent): one link up, or done at a root."""
+    return links.select(
+        "id",
+        F.when(F.col("has_parent"), F.col("parent_id")).otherwise(F.col("id")).alias("ptr"),
+        F.when(F.col("has_parent"), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("dist"),
+        (~F.col("has_parent")).alias("done"),
+        F.when(F.col("has_parent"), F.lit(None)).otherwise(F.col("parent_id")).cast("long").alias("root_parent"),
+    )
+
+
+def reply_thread_roots(replies: DataFrame) -> DataFrame:
+    """reply_id, root_id, depth and broken for every reply.
+
+    The root is reached by following existing parents to the top; depth is
+    the number of links followed; broken says the root's own parent_id is
+    set but names no reply.
+    """
+    state = resolve_pointers(initial_pointers(_links(replies)))
     return state.select(
         F.col("id").alias("reply_id"),
         F.col("ptr").alias("root_id"),

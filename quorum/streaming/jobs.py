@@ -15,11 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quorum.functions.exprs import rank_top, truncated_div
 from quorum.operators import saves as save_ops
-from quorum.operators import threads
 from quorum.schema import ALL_TABLES
 from quorum.session import new_run_dir
 from quorum.sources.store import SnapshotStore
 from quorum.sources.tables import read_table, stream_table, table_path
+from quorum.streaming import threads as thread_state
 from quorum.streaming.common import (
     BATCH,
     latest_per_key,
@@ -372,29 +372,32 @@ def thread_roots_stream(
 ) -> StreamingQuery:
     """Keep every reply's thread root and depth current as replies arrive in any order.
 
-    A parent arriving after its children re-roots the whole subtree below
-    it, so each batch is appended to a log of replies and the roots are
-    recomputed over all replies seen so far with pointer doubling, then
-    published as a new snapshot.
+    Each batch is folded into the latest published roots table with
+    ``add_replies`` (a parent arriving after its children re-roots their
+    whole subtree) and the result is published as a new snapshot. A replayed
+    batch finds its replies already present and changes nothing.
     """
     store = SnapshotStore(spark, out_dir)
-    log_dir = f"{out_dir}/replies_log"
-    schema = "id bigint, parent_id bigint, question_id bigint, user_id bigint, body string"
-    replies = stream_table(spark, source, "replies", max_files_per_trigger).select(
-        "id", "parent_id", "question_id", "user_id", "body"
-    )
+    replies = stream_table(spark, source, "replies", max_files_per_trigger).select("id", "parent_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("id", "parent_id", "question_id", "user_id", "body"), log_dir, batch_id)
-        seen = read_versions(spark, log_dir, schema).filter(F.col(BATCH) <= batch_id).drop(BATCH)
-        store.write("thread_roots", threads.reply_thread_roots(seen))
+        if store.latest_path("thread_roots_state") is None:
+            current = spark.createDataFrame([], thread_state.STATE_SCHEMA)
+        else:
+            current = store.read("thread_roots_state", thread_state.STATE_SCHEMA)
+        store.write("thread_roots_state", thread_state.add_replies(current, batch))
 
     return start(replies, handle, _ckpt(out_dir, "replies"), "append", trigger)
 
 
+def read_thread_roots(spark: SparkSession, out_dir: str) -> DataFrame:
+    store = SnapshotStore(spark, out_dir)
+    if store.latest_path("thread_roots_state") is None:
+        return spark.createDataFrame([], "reply_id bigint, root_id bigint, depth bigint, broken boolean")
+    return thread_state.public_roots(store.read("thread_roots_state", thread_state.STATE_SCHEMA))
+
+
 def stream_thread_roots(spark, tables_dir, out_dir=None):
     out_dir = out_dir or new_run_dir(spark, "stream_thread_roots")
     run_to_end(thread_roots_stream(spark, table_path(tables_dir, "replies"), out_dir))
-    return SnapshotStore(spark, out_dir).read(
-        "thread_roots", "reply_id bigint, root_id bigint, depth bigint, broken boolean"
-    )
+    return read_thread_roots(spark, out_dir)

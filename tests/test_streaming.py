@@ -115,6 +115,6 @@ def test_thread_roots_with_children_first(spark, data_dir, scratch):
                 os.link(f"{folder}/p{i}/{f}", f"{watched}/p{i}-{f}")
     out = f"{scratch}/roots"
     streams.run_to_end(streams.thread_roots_stream(spark, watched, out, max_files_per_trigger=1))
-    got = SnapshotStore(spark, out).read("thread_roots", "reply_id bigint, root_id bigint, depth bigint, broken boolean")
+    got = streams.read_thread_roots(spark, out)
     expect = threads.reply_thread_roots(replies)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expect.collect()))

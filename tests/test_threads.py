@@ -64,3 +64,20 @@ def test_deep_chain(spark):
     deepest = got.orderBy("depth", ascending=False).first()
     assert (deepest.reply_id, deepest.root_id, deepest.depth) == (n, 1, n - 1)
     assert threads.reply_ancestors(spark.createDataFrame(rows, REPLIES)).count() == n * (n - 1) // 2
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_incremental_roots_in_random_arrival_order(spark, seed):
+    from quorum.streaming.threads import STATE_SCHEMA, add_replies, public_roots
+
+    rows = random_replies(seed, 120)
+    order = rows[:]
+    random.Random(seed).shuffle(order)
+    state = spark.createDataFrame([], STATE_SCHEMA)
+    for i in range(0, len(order), 30):
+        chunk = order[i:i + 30] + order[max(0, i - 5):i]  # with replays of earlier rows
+        state = add_replies(state, spark.createDataFrame(chunk, REPLIES))
+        state = spark.createDataFrame(state.collect(), STATE_SCHEMA)
+    roots, _ = walk(rows)
+    got = {r.reply_id: (r.root_id, r.depth, r.broken) for r in public_roots(state).collect()}
+    assert got == roots
