@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quorum.functions.exprs import rank_top, truncated_div
+from quorum.functions.joins import join_measured
 from quorum.operators import saves as save_ops
 from quorum.schema import ALL_TABLES
 from quorum.session import new_run_dir
@@ -181,35 +182,49 @@ def author_karma_stream(
 ) -> StreamingQuery:
     """Keep each author's likes received and truncated karma current.
 
-    Each like is joined to the static questions table to find its author,
-    and the stream counts likes per author in the state store. The batch
-    handler joins the changed authors with their question counts and
-    appends their new karma to ``out_dir/karma``. Authors start at zero
-    likes, written once as version -1 before the stream runs.
+    Each micro-batch is handled as a batch query: its likes are counted per
+    question (map-side partial counts, so a hot question is one row per
+    task), those counts are joined to the questions' authors and summed per
+    author, and the sums are added to the previous karma table, which is
+    then published whole as the batch's version in ``out_dir/karma``. The
+    previous table is the newest version before the batch, so a replayed
+    batch rebuilds the same version. Authors start at zero likes (version
+    -1, written before the stream starts).
     """
     authored = questions.filter(F.col("user_id").isNotNull()).join(
         users.select(F.col("id").alias("user_id")), "user_id", "left_semi"
     )
     authors = authored.groupBy("user_id").agg(F.count(F.lit(1)).alias("num_questions"))
+    owners = authored.select(F.col("id").alias("question_id"), "user_id")
     karma_dir = f"{out_dir}/karma"
-    cols = ["user_id", "num_likes", "num_questions", "average"]
+    schema = "user_id bigint, num_likes bigint, num_questions bigint, average bigint"
 
     def with_average(df: DataFrame) -> DataFrame:
-        return df.withColumn("average", truncated_div("num_likes", "num_questions").cast("long")).select(*cols)
+        return df.withColumn(
+            "average", truncated_div("num_likes", "num_questions").cast("long")
+        ).select("user_id", "num_likes", "num_questions", "average")
 
     if read_versions(spark, karma_dir) is None:
         write_batch(with_average(authors.withColumn("num_likes", F.lit(0).cast("long"))), karma_dir, -1)
 
-    likes = stream_table(spark, source, "question_likes", max_files_per_trigger)
-    owners = authored.select(F.col("id").alias("question_id"), "user_id")
-    per_author = likes.select("question_id").join(owners, "question_id").groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("num_likes")
-    )
+    likes = stream_table(spark, source, "question_likes", max_files_per_trigger).select("question_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(with_average(batch.join(authors, "user_id")), karma_dir, batch_id)
+        previous = latest_version(read_versions(spark, karma_dir, schema), before=batch_id)
+        received = (
+            batch.filter(F.col("question_id").isNotNull())
+            .groupBy("question_id")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .join(owners, "question_id")
+            .groupBy("user_id")
+            .agg(F.sum("n").cast("long").alias("_added"))
+        )
+        current = join_measured(previous, received, "user_id", "left").withColumn(
+            "num_likes", F.col("num_likes") + F.coalesce(F.col("_added"), F.lit(0))
+        )
+        write_batch(with_average(current), karma_dir, batch_id)
 
-    return start(per_author, handle, _ckpt(out_dir, "karma"), "update", trigger)
+    return start(likes, handle, _ckpt(out_dir, "karma"), "append", trigger)
 
 
 def read_karma(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -218,7 +233,7 @@ def read_karma(spark: SparkSession, out_dir: str) -> DataFrame:
         f"{out_dir}/karma",
         "user_id bigint, num_likes bigint, num_questions bigint, average bigint",
     )
-    return latest_per_key(versions, ["user_id"])
+    return latest_version(versions)
 
 
 def stream_author_karma(spark, tables_dir, out_dir=None):
