@@ -10,6 +10,8 @@ from where it was stored.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,16 @@ def _summary(spark: SparkSession, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def for_each_table(work):
+    """Run ``work(table_name)`` for the five tables as concurrent Spark jobs.
+
+    The tables are independent, so their jobs share the cluster instead of
+    queueing behind one another. Results come back in table order.
+    """
+    with ThreadPoolExecutor(max_workers=len(FORUM_TABLES)) as pool:
+        return list(pool.map(work, FORUM_TABLES))
+
+
 def classify_rows(table: DataFrame, name: str) -> DataFrame:
     """Add ``reason``: empty for a row that may be stored, else why it is rejected.
 
@@ -53,8 +65,8 @@ def load_forum_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
     Returns one row per table: table_name, num_rows, num_loaded, num_rejected.
     """
     store = _store(spark, "load_forum_tables", out_dir)
-    rows = []
-    for name in FORUM_TABLES:
+
+    def load(name: str):
         classified = classify_rows(read_table(spark, tables_dir, name), name).withColumn(
             "status", F.when(F.col("reason") == "", "loaded").otherwise("rejected")
         )
@@ -67,7 +79,9 @@ def load_forum_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
         )
         loaded = store.read(name, ALL_TABLES[name]).count()
         rejected = spark.read.parquet(paths["rejected"]).count() if paths["rejected"] else 0
-        rows.append((name, loaded + rejected, loaded, rejected))
+        return (name, loaded + rejected, loaded, rejected)
+
+    rows = for_each_table(load)
     return _summary(
         spark, rows, "table_name string, num_rows bigint, num_loaded bigint, num_rejected bigint"
     )
@@ -151,14 +165,17 @@ def integrity_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     table (partitioned by rule) and, beside them, the report counted from them."""
     store = _store(spark, "integrity_report", out_dir)
     t = forum_tables(spark, tables_dir)
-    stored, versions = {}, {}
-    for name in FORUM_TABLES:
+
+    def flag(name: str):
         flagged = checks.flag_violations(t, name)
         path = store.write(
             f"violations/{name}", flagged, partition_by=["check", "column_name"], publish=False
         )
-        versions[f"violations/{name}"] = path
-        stored[name] = spark.read.schema(flagged.schema).parquet(path)
+        return path, spark.read.schema(flagged.schema).parquet(path)
+
+    written = dict(zip(FORUM_TABLES, for_each_table(flag)))
+    versions = {f"violations/{name}": path for name, (path, _) in written.items()}
+    stored = {name: df for name, (_, df) in written.items()}
     report = checks.report_from_violations(spark, stored).coalesce(1)
     versions["integrity_report"] = store.write("integrity_report", report, publish=False)
     store.publish(versions)
@@ -174,12 +191,17 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None =
     inputs and published snapshots, never a half-written folder.
     """
     store = _store(spark, "nightly_refresh", out_dir)
-    if not store.is_done("apply_user_saves"):
-        _apply(spark, tables_dir, store, "users", "user_saves")
-        store.mark_done("apply_user_saves")
-    if not store.is_done("apply_question_saves"):
-        _apply(spark, tables_dir, store, "questions", "question_saves")
-        store.mark_done("apply_question_saves")
+    batches = [("apply_user_saves", "users", "user_saves"), ("apply_question_saves", "questions", "question_saves")]
+
+    def apply_batch(step):
+        name, table, saves_name = step
+        _apply(spark, tables_dir, store, table, saves_name)
+        store.mark_done(name)
+
+    # The two save batches touch different tables, so they run side by side.
+    pending = [b for b in batches if not store.is_done(b[0])]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(apply_batch, pending))
     if not store.is_done("engagement_refresh"):
         questions = store.read("questions", ALL_TABLES["questions"])
         t = forum_tables(spark, tables_dir)

@@ -44,13 +44,15 @@ class SnapshotStore:
         """Append manifest rows in one small write; readers see all of them or none."""
         now = dt.datetime.now(dt.timezone.utc)
         rows = [(kind, name, path, now) for kind, name, path in entries]
+        # Each record is its own folder, so concurrent writers never share a
+        # temporary output folder.
         self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.manifest_path)
+            "errorifexists"
+        ).parquet(f"{self.manifest_path}/{uuid.uuid4().hex}")
 
     def _manifest(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_MANIFEST).parquet(self.manifest_path)
+            return self.spark.read.schema(_MANIFEST).parquet(f"{self.manifest_path}/*")
         except AnalysisException:
             return None
 

@@ -32,7 +32,7 @@ def test_nightly_resumes_without_reapplying(spark, data_dir, scratch):
     store.mark_done("apply_user_saves")
     got = sorted(map(tuple, jobs.nightly_refresh(spark, tables, stopped).collect()))
     assert got == expect
-    manifest = spark.read.parquet(store.manifest_path)
+    manifest = spark.read.parquet(f"{store.manifest_path}/*")
     assert manifest.filter("kind = 'table' AND name = 'users'").count() == 1
     users_whole = SnapshotStore(spark, whole).read("users", ALL_TABLES["users"])
     users_stopped = store.read("users", ALL_TABLES["users"])
