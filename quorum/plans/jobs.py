@@ -211,3 +211,18 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None =
         store.write("engagement", counts)
         store.mark_done("engagement_refresh")
     return spark.read.parquet(store.latest_path("engagement"))
+
+
+def create_tables(spark: SparkSession, out_dir: str) -> dict[str, str]:
+    """Publish an empty version of each of the five tables under their declared schemas.
+
+    Running it again publishes fresh empty versions; earlier versions stay
+    readable in their own folders. Returns table name to folder.
+    """
+    store = SnapshotStore(spark, out_dir)
+    versions = {
+        name: store.write(name, spark.createDataFrame([], schema), publish=False)
+        for name, schema in FORUM_TABLES.items()
+    }
+    store.publish(versions)
+    return versions

@@ -47,3 +47,13 @@ def test_integrity_report_writes_violating_rows(spark, data_dir, scratch):
     likes = spark.read.parquet(store.latest_path("violations/question_likes"))
     got = likes.filter("check = 'foreign_key' AND column_name = 'question_id'").count()
     assert got == report[("foreign_key", "question_likes", "question_id")]
+
+
+def test_create_tables_twice_then_read_empty(spark, scratch):
+    jobs.create_tables(spark, scratch)
+    jobs.create_tables(spark, scratch)
+    store = SnapshotStore(spark, scratch)
+    for name in ["users", "questions", "replies", "question_follows", "question_likes"]:
+        df = store.read(name, ALL_TABLES[name])
+        assert df.count() == 0
+        assert df.schema == ALL_TABLES[name]
