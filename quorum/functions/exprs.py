@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StringType
 
 
 def truncated_div(numerator: str, denominator: str) -> Column:
@@ -66,6 +66,24 @@ def bound_equals(column: str, dtype: DataType, value) -> Column:
     return F.col(column) == F.lit(value)
 
 
+def typed_key(column: str, source: DataType, target: DataType) -> Column:
+    """A key column converted to the type of the column it is matched against.
+
+    Conversions that could create a false match give null, which matches
+    nothing: text against a number column, a number against a text column,
+    and a fractional number against an integer column.
+    """
+    c = F.col(column)
+    if source == target:
+        return c
+    if isinstance(target, IntegralType) and isinstance(source, IntegralType):
+        return c.cast(target)
+    if isinstance(target, IntegralType) and isinstance(source, NumericType):
+        whole = c.isNotNull() & (c == F.floor(c))
+        return F.when(whole, c.try_cast(target))
+    return F.lit(None).cast(target)
+
+
 def rank_top(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
     """The first ``n`` rows by ``order`` with a 1-based ``rank``; negative ``n`` keeps all.
 

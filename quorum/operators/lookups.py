@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quorum.functions.exprs import all_of, bound_equals
+from quorum.functions.exprs import all_of, bound_equals, typed_key
 
 KeyInput = DataFrame | Sequence[int | None]
 
@@ -23,7 +23,8 @@ KeyInput = DataFrame | Sequence[int | None]
 def key_frame(table: DataFrame, keys: KeyInput, column: str) -> DataFrame:
     """The keys as a one-column DataFrame named ``column`` of type bigint."""
     if isinstance(keys, DataFrame):
-        return keys.select(F.col(keys.columns[0]).cast("long").alias(column))
+        first = keys.schema.fields[0]
+        return keys.select(typed_key(first.name, first.dataType, LongType()).alias(column))
     schema = StructType([StructField(column, LongType(), True)])
     return table.sparkSession.createDataFrame([(k,) for k in keys], schema)
 
@@ -74,7 +75,8 @@ def find_by_columns(table: DataFrame, keys: DataFrame) -> DataFrame:
     unknown = [c for c in cols if c not in types]
     if not cols or unknown:
         raise ValueError(f"key columns must be columns of the table: {cols}")
-    typed = keys.select(*[F.col(c).cast(types[c]).alias(c) for c in cols])
+    given = {f.name: f.dataType for f in keys.schema.fields}
+    typed = keys.select(*[typed_key(c, given[c], types[c]).alias(c) for c in cols])
     return table.join(typed, cols, "left_semi").select(*table.columns)
 
 

@@ -194,3 +194,12 @@ def test_liker_author_pairs_and_unanswered(spark):
     assert pairs == {(1, 1): 1, (1, 2): 8, (2, 2): 2, (2, 1): 2}
     un = relations.unanswered_questions(t["questions"], t["replies"])
     assert [r.id for r in un.collect()] == [5]
+
+
+def test_keys_of_another_type_match_nothing(spark):
+    t = frames(spark)
+    keys = spark.createDataFrame([(2.0, "2"), (1.5, "x")], "question_id double, body string")
+    got = lookups.find_by_columns(t["replies"], keys.select("question_id"))
+    assert sorted(r.id for r in got.collect()) == [2, 3]
+    texts = spark.createDataFrame([("1",), ("abc",)], "id string")
+    assert lookups.find_by_id(t["questions"], texts).count() == 0
