@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StringType
 
@@ -84,25 +84,29 @@ def typed_key(column: str, source: DataType, target: DataType) -> Column:
     return F.lit(None).cast(target)
 
 
+# Largest n ranked in one task; beyond it ranking is distributed.
+TOP_N_IN_ONE_TASK = 100_000
+
+
 def rank_top(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
     """The first ``n`` rows by ``order`` with a 1-based ``rank``; negative ``n`` keeps all.
 
-    A non-negative ``n`` plans as a per-partition top-n followed by one merge
-    of at most n rows per partition (``TakeOrderedAndProject``), so no global
-    sort runs. The rank is then numbered over those at most n rows. Keeping
-    all rows needs a true global order: a range-partitioned sort, then ranks
-    from per-partition offsets.
+    ``order`` must be a total order (end it with a unique column). A small
+    ``n`` plans as a per-partition top-n followed by one merge of at most n
+    rows per partition (``TakeOrderedAndProject``), with no global sort; the
+    rank is numbered over those n rows. A large or negative ``n`` uses a
+    range-partitioned sort and ranks from per-partition offsets, so no task
+    ever holds more than its share of the rows.
     """
     if n == 0:
         return df.limit(0).withColumn("rank", F.lit(None).cast("long"))
-    if n > 0:
+    if 0 < n <= TOP_N_IN_ONE_TASK:
         top = df.orderBy(*order).limit(n)
         # At most n rows: a single-partition window over them is bounded.
-        from pyspark.sql import Window
-
         return top.withColumn(
             "rank", F.row_number().over(Window.orderBy(*order)).cast("long")
         )
     from quorum.functions.numbering import number_in_order
 
-    return number_in_order(df, order, "rank", start=1)
+    ranked = number_in_order(df, order, "rank", start=1)
+    return ranked if n < 0 else ranked.filter(F.col("rank") <= n)

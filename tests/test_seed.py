@@ -131,6 +131,7 @@ def test_nested_reply_counts_for_its_question(spark):
 
 
 def test_values_are_data_not_sql(spark):
+    # Names made up for the test, one shaped like an injection attempt.
     users = spark.createDataFrame(
         [(1, "O'Neil", "x"), (2, "x' OR '1'='1", "y"), (3, "o'neil", "z")], "id bigint, fname string, lname string"
     )
@@ -203,3 +204,12 @@ def test_keys_of_another_type_match_nothing(spark):
     assert sorted(r.id for r in got.collect()) == [2, 3]
     texts = spark.createDataFrame([("1",), ("abc",)], "id string")
     assert lookups.find_by_id(t["questions"], texts).count() == 0
+
+
+def test_large_n_ranks_without_one_task(spark, monkeypatch):
+    from quorum.functions import exprs
+
+    t = frames(spark)
+    monkeypatch.setattr(exprs, "TOP_N_IN_ONE_TASK", 2)
+    ml = engagement.most_liked(t["questions"], t["question_likes"], 3)
+    assert [(r.rank, r.id) for r in ml.orderBy("rank").collect()] == [(1, 3), (2, 4), (3, 2)]
