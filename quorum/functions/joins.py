@@ -30,3 +30,55 @@ def join_measured(
     if right.count() <= max_rows:
         right = F.broadcast(right)
     return left.join(right, on, how)
+
+
+# A key is hot when it holds more than one shuffle partition's share of the
+# rows (and at least this many rows).
+HOT_KEY_MIN_ROWS = 10_000
+
+
+def join_dimension(
+    edges: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """Join edge rows to a table keyed by ``key``, splitting out hot keys.
+
+    One key (a popular question, a prolific user) may hold a large share of
+    the edges. A key is hot when it holds more than ``total / P`` rows, P
+    being the shuffle partition count, so there are at most P hot keys and
+    they can be brought to the driver. Hot keys are counted on ``probe``
+    (default: the edges themselves), a cheap scan whose key counts bound
+    those of the edges. The ``dim`` rows of the hot keys are measured and
+    broadcast, so hot edges join where they lie, spread over all tasks; the
+    other edges (null keys included) take an ordinary shuffled join.
+    """
+    spark = edges.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    probe = edges if probe is None else probe
+    total = probe.count()
+    threshold = max(total // partitions, HOT_KEY_MIN_ROWS)
+    if total <= threshold:
+        return edges.join(dim, key, how)
+    hot_keys = [
+        row[0]
+        for row in probe.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > threshold)
+        .select(key)
+        .collect()
+    ]
+    if not hot_keys:
+        return edges.join(dim, key, how)
+    is_hot = F.col(key).isin(hot_keys)
+    hot_dim = dim.filter(is_hot)
+    if hot_dim.count() > BROADCAST_MAX_ROWS:
+        return edges.join(dim, key, how)
+    hot_edges = edges.filter(is_hot)
+    cold_edges = edges.filter(F.col(key).isNull() | ~is_hot)
+    return hot_edges.join(F.broadcast(hot_dim), key, how).unionByName(
+        cold_edges.join(dim, key, how)
+    )

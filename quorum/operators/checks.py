@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorum.functions.joins import join_measured
+from quorum.functions.joins import join_dimension, join_measured
 from quorum.schema import FOREIGN_KEYS, FORUM_TABLES, REQUIRED_COLUMNS
 
 
@@ -74,8 +74,8 @@ def check_primary_key(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def dangling(tables: Mapping[str, DataFrame], child: str, column: str, parent: str) -> DataFrame:
     """Rows of ``child`` whose non-null ``column`` matches no id of ``parent``."""
-    ids = tables[parent].filter(F.col("id").isNotNull()).select(F.col("id").alias(column))
-    return tables[child].filter(F.col(column).isNotNull()).join(ids, column, "left_anti")
+    ids = tables[parent].filter(F.col("id").isNotNull()).select(F.col("id").alias(column)).distinct()
+    return join_dimension(tables[child].filter(F.col(column).isNotNull()), ids, column, "left_anti")
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -106,8 +106,9 @@ def flag_violations(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
 
     The table is read once: repeated ids and each referenced id set are
     joined on as flags (the id sets are de-duplicated, so a repeated parent
-    id cannot multiply rows), the broken rules of each row are gathered in
-    an array, and the array is exploded. Adds ``check`` and ``column_name``.
+    id cannot multiply rows, and a much-referenced parent is split out as a
+    hot key), the broken rules of each row are gathered in an array, and the
+    array is exploded. Adds ``check`` and ``column_name``.
     """
     t = tables[name]
     flagged = join_measured(
@@ -128,7 +129,7 @@ def flag_violations(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
             .distinct()
             .withColumn(flag, F.lit(True))
         )
-        flagged = flagged.join(ids, column, "left")
+        flagged = join_dimension(flagged, ids, column, "left", probe=t.select(column))
         tests.append((("foreign_key", column), F.col(column).isNotNull() & F.col(flag).isNull()))
     broken = F.array(
         *[

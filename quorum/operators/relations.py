@@ -5,8 +5,9 @@ left joins that keep every row of the driving table, with nulls where the
 reference is null or dangling. Edge traversals (followers, likers) are inner
 joins, one output row per edge row. Popular questions make the edge tables
 skewed on ``question_id``; where the edges are counted, they are
-pre-aggregated before the join, and plain traversals rely on adaptive
-execution splitting oversized join partitions.
+pre-aggregated before the join, and traversals that must keep every edge
+split hot keys out and join them against a broadcast of their few
+dimension rows (``join_dimension``).
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quorum.functions.joins import join_dimension
+
 
 def _names(users: DataFrame, id_as: str, fname_as: str = "fname", lname_as: str = "lname"):
     return users.select(
@@ -67,11 +70,11 @@ def parent_reply(replies: DataFrame) -> DataFrame:
 
 
 def _edge_users(edges: DataFrame, users: DataFrame) -> DataFrame:
-    return edges.filter(F.col("question_id").isNotNull()).select(
-        "question_id", "user_id"
-    ).join(_names(users, "user_id"), "user_id", "inner").select(
-        "question_id", "user_id", "fname", "lname"
-    )
+    return join_dimension(
+        edges.filter(F.col("question_id").isNotNull()).select("question_id", "user_id"),
+        _names(users, "user_id"),
+        "user_id",
+    ).select("question_id", "user_id", "fname", "lname")
 
 
 def question_followers(follows: DataFrame, users: DataFrame) -> DataFrame:
@@ -92,11 +95,11 @@ def _question_cols(questions: DataFrame) -> DataFrame:
 
 def followed_questions(follows: DataFrame, questions: DataFrame) -> DataFrame:
     """The question behind every follow row, with the question's own author."""
-    return follows.filter(F.col("user_id").isNotNull()).select(
-        "user_id", "question_id"
-    ).join(_question_cols(questions), "question_id", "inner").select(
-        "user_id", "question_id", "title", "body", "author_id"
-    )
+    return join_dimension(
+        follows.filter(F.col("user_id").isNotNull()).select("user_id", "question_id"),
+        _question_cols(questions),
+        "question_id",
+    ).select("user_id", "question_id", "title", "body", "author_id")
 
 
 def liked_questions(likes: DataFrame, questions: DataFrame) -> DataFrame:
@@ -105,8 +108,9 @@ def liked_questions(likes: DataFrame, questions: DataFrame) -> DataFrame:
     Pairs are de-duplicated before the join, so repeated likes never reach it.
     """
     pairs = likes.filter(F.col("user_id").isNotNull() & F.col("question_id").isNotNull())
+    probe = pairs.select("question_id")
     pairs = pairs.select("user_id", "question_id").dropDuplicates()
-    return pairs.join(_question_cols(questions), "question_id", "inner").select(
+    return join_dimension(pairs, _question_cols(questions), "question_id", probe=probe).select(
         "user_id", "question_id", "title", "body", "author_id"
     )
 
@@ -126,7 +130,9 @@ def liker_author_pairs(likes: DataFrame, questions: DataFrame) -> DataFrame:
         F.col("id").alias("question_id"), F.col("user_id").alias("author_id")
     )
     return (
-        per_question.join(authored, "question_id", "inner")
+        join_dimension(
+            per_question, authored, "question_id", probe=likes.select("question_id")
+        )
         .groupBy("liker_id", "author_id")
         .agg(F.sum("n").cast("long").alias("num_likes"))
     )

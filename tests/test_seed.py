@@ -213,3 +213,16 @@ def test_large_n_ranks_without_one_task(spark, monkeypatch):
     monkeypatch.setattr(exprs, "TOP_N_IN_ONE_TASK", 2)
     ml = engagement.most_liked(t["questions"], t["question_likes"], 3)
     assert [(r.rank, r.id) for r in ml.orderBy("rank").collect()] == [(1, 3), (2, 4), (3, 2)]
+
+
+def test_hot_keys_join_like_cold_ones(spark, monkeypatch):
+    from quorum.functions import joins
+
+    t = frames(spark, question_likes=lambda l: l + [(100 + i, 1 + i % 2, 3) for i in range(40)])
+    expect = sorted(map(tuple, relations.question_likers(t["question_likes"], t["users"]).collect()))
+    expect_q = sorted(map(tuple, relations.liked_questions(t["question_likes"], t["questions"]).collect()))
+    monkeypatch.setattr(joins, "HOT_KEY_MIN_ROWS", 1)
+    got = sorted(map(tuple, relations.question_likers(t["question_likes"], t["users"]).collect()))
+    got_q = sorted(map(tuple, relations.liked_questions(t["question_likes"], t["questions"]).collect()))
+    assert got == expect and got_q == expect_q
+    assert len(got) == 53
