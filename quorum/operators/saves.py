@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quorum.functions.joins import join_measured
 from quorum.functions.numbering import number_in_order
@@ -52,37 +53,119 @@ def max_id(table: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
-def apply_saves(table: DataFrame, saves: DataFrame, table_name: str) -> SaveResult:
+def _sort_saves(known: DataFrame, saves: DataFrame, table_name: str):
+    """Split saves into (updates of known ids, inserts, quarantined failures).
+
+    Replays are counted once; an update naming an id outside ``known`` fails
+    with the reason "unknown id".
+    """
     values, required = SAVE_RULES[table_name]
-    cols = ["id", *values]
-    distinct = saves.dropDuplicates()
-    tagged = distinct.withColumn("reason", _reason(required))
+    tagged = saves.dropDuplicates().withColumn("reason", _reason(required))
     failed = tagged.filter(F.col("reason") != "")
     ok = tagged.filter(F.col("reason") == "").drop("reason")
-
-    known = table.select("id")
     updates = ok.filter(F.col("id").isNotNull())
     unknown = updates.join(known, "id", "left_anti").withColumn("reason", F.lit("unknown id"))
-    winners = (
-        updates.join(known, "id", "left_semi")
-        .groupBy("id")
+    known_updates = updates.join(known, "id", "left_semi").select("id", "seq", *values)
+    inserts = ok.filter(F.col("id").isNull()).drop("id")
+    return known_updates, inserts, failed.unionByName(unknown.select(*tagged.columns))
+
+
+def _winners(updates: DataFrame, values: list[str]) -> DataFrame:
+    """The largest-seq update of each id: id, seq, values (map-side combined)."""
+    return (
+        updates.groupBy("id")
         .agg(F.max(F.struct("seq", *values)).alias("w"))
-        .select("id", *[F.col(f"w.{c}").alias(c) for c in values])
+        .select("id", *[F.col(f"w.{c}").alias(c) for c in ["seq", *values]])
     )
 
-    inserts = ok.filter(F.col("id").isNull()).drop("id")
-    numbered = number_in_order(inserts, [F.col("seq").asc()], "id", start=max_id(table) + 1)
 
-    winners = cut_lineage(winners)
-    new_table = (
+def _assemble(table: DataFrame, winners: DataFrame, numbered: DataFrame, values: list[str]) -> DataFrame:
+    """The table with the winning updates written over their rows and the inserts appended.
+
+    ``winners`` should be materialised: it is both measured and unioned.
+    """
+    cols = ["id", *values]
+    return (
         join_measured(table.select(*cols), winners.select("id"), "id", "left_anti")
         .unionByName(winners.select(*cols))
         .unionByName(numbered.select(*cols))
     )
-    quarantine = failed.unionByName(unknown.select(*tagged.columns))
+
+
+def apply_saves(table: DataFrame, saves: DataFrame, table_name: str) -> SaveResult:
+    values, _ = SAVE_RULES[table_name]
+    updates, inserts, quarantine = _sort_saves(table.select("id"), saves, table_name)
+    numbered = number_in_order(inserts, [F.col("seq").asc()], "id", start=max_id(table) + 1)
+    new_table = _assemble(table, cut_lineage(_winners(updates, values)), numbered, values)
     return SaveResult(new_table, numbered.select("seq", "id"), quarantine)
 
 
+@dataclass
+class SaveState:
+    """What the saves received so far have established over a fixed base table.
+
+    Its size is bounded by the table (one row per updated id, one per
+    insert) plus the failures, not by the number of saves received, so
+    folding in one more batch costs the same however long the stream runs.
+    """
+
+    updates: DataFrame
+    """id, seq, values: the winning update of each id of the base table."""
+    inserts: DataFrame
+    """seq, values, id: every successful insert with its id."""
+    quarantine: DataFrame
+    """Failed saves as received, one row per save, with a ``reason``."""
+
+
+def empty_save_state(spark, saves_schema: StructType, table_name: str) -> SaveState:
+    values, _ = SAVE_RULES[table_name]
+    saves = spark.createDataFrame([], saves_schema)
+    return SaveState(
+        saves.select("id", "seq", *values),
+        saves.select("seq", *values, "id"),
+        saves.withColumn("reason", F.lit(None).cast("string")),
+    )
+
+
+def fold_saves(
+    base: DataFrame, state: SaveState, saves: DataFrame, table_name: str, start: int
+) -> tuple[SaveState, DataFrame]:
+    """Fold a batch of saves into ``state``; returns the new state and table.
+
+    The result equals ``apply_saves`` of ``base`` and every save folded in so
+    far, whatever order the batches came in. Saves with one seq are one save
+    delivered more than once, so a save already folded in is recognised by
+    its seq. Update winners merge by the same max as in a batch. Inserts
+    keep their ids below the smallest seq among the new inserts; only the
+    inserts from that seq on are renumbered, starting after the ids kept, so
+    saves arriving in seq order number only themselves. ``start`` is one
+    more than the largest id of ``base``.
+    """
+    values, _ = SAVE_RULES[table_name]
+    updates, inserts, failed = _sort_saves(base.select("id"), saves, table_name)
+
+    winners = cut_lineage(_winners(state.updates.unionByName(updates), values))
+    quarantine = state.quarantine.unionByName(
+        failed.join(state.quarantine.select("seq"), "seq", "left_anti")
+    )
+
+    fresh = cut_lineage(
+        inserts.select("seq", *values).join(state.inserts.select("seq"), "seq", "left_anti")
+    )
+    lowest = fresh.agg(F.min("seq")).first()[0]
+    if lowest is None:
+        numbered = state.inserts
+    else:
+        kept = state.inserts.filter(F.col("seq") < lowest)
+        moved = state.inserts.filter(F.col("seq") >= lowest).drop("id").unionByName(fresh)
+        renumbered = number_in_order(
+            moved, [F.col("seq").asc()], "id", start=start + kept.count()
+        )
+        numbered = kept.unionByName(renumbered.select(*kept.columns))
+    new_state = SaveState(winners, numbered, quarantine)
+    return new_state, _assemble(base, winners, numbered, values)
+
+
 @dataclass
 class BulkLoad:
     table: DataFrame | None

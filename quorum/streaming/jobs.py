@@ -332,22 +332,45 @@ def saves_stream(
     """Apply streaming saves to ``base``, publishing a new snapshot after each batch.
 
     Saves may arrive late, replayed or out of seq order, and a late insert
-    moves the ids of inserts with larger seqs. So each batch is appended to
-    a log of saves, and the snapshot is the batch result of ``base`` and
-    every save logged so far: exactly the batch job's answer once all saves
-    are in. Snapshots and quarantines go to new folders via the store.
+    moves the ids of inserts with larger seqs. The stream keeps a save state
+    (winning update per id, numbered inserts, quarantine) whose size is
+    bounded by the table, not by the saves received; each batch is folded
+    into it with ``fold_saves`` and the new state and table snapshot are
+    published together. A batch replayed after its state was published
+    finds every save already folded in and changes nothing, so the final
+    table is exactly the batch job's answer once all saves are in.
     """
     store = SnapshotStore(spark, out_dir)
-    log_dir = f"{out_dir}/saves_log"
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ALL_TABLES[saves_table].fields)
+    schema = ALL_TABLES[saves_table]
+    state_schema = save_ops.empty_save_state(spark, schema, table_name)
+    parts = {
+        "updates": f"{saves_table}_updates",
+        "inserts": f"{saves_table}_inserts",
+        "quarantine": f"{saves_table}_quarantine",
+    }
+    start_id = save_ops.max_id(base) + 1
     saves = stream_table(spark, source, saves_table, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log_dir, batch_id)
-        seen = read_versions(spark, log_dir, schema).filter(F.col(BATCH) <= batch_id).drop(BATCH)
-        result = save_ops.apply_saves(base, seen, table_name)
-        store.write(table_name, result.table)
-        store.write(f"{saves_table}_quarantine", result.quarantine)
+        paths = {part: store.latest_path(name) for part, name in parts.items()}
+        if paths["updates"] is None:
+            state = state_schema
+        else:
+            state = save_ops.SaveState(
+                **{
+                    part: spark.read.schema(getattr(state_schema, part).schema).parquet(paths[part])
+                    for part in parts
+                }
+            )
+        new_state, table = save_ops.fold_saves(base, state, batch, table_name, start_id)
+        versions = {table_name: store.write(table_name, table, publish=False)}
+        for part, name in parts.items():
+            df = getattr(new_state, part)
+            if df is getattr(state, part) and paths[part] is not None:
+                versions[name] = paths[part]
+            else:
+                versions[name] = store.write(name, df, publish=False)
+        store.publish(versions)
 
     return start(saves, handle, _ckpt(out_dir, saves_table), "append", trigger)
 

@@ -103,3 +103,36 @@ def test_bulk_load_is_all_or_nothing(spark):
     rejected = saves.bulk_load(base, spark.createDataFrame(bad, QUESTION_SAVES), "questions")
     assert rejected.table is None
     assert tuple(rejected.summary.first()) == (3, 0, True, None, None)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_folding_chunks_matches_simulation(spark, seed):
+    """Saves folded in shuffled chunks, replays across chunks, end where one batch ends."""
+    base = [(3, "Ada", "Quill"), (7, "Bo", "Reed"), (10, "Cy", "Sol")]
+    batch = user_batch(seed, [3, 7, 10])
+    rng = random.Random(seed)
+    # Deliver a few saves a second time in a later chunk.
+    arrivals = batch + rng.sample(batch, 15)
+    chunks = [arrivals[i::5] for i in range(5)]
+    expect_table, expect_ins, expect_q = simulate(base, batch, ["fname", "lname"], ["fname", "lname"])
+    table = spark.createDataFrame(base, USERS)
+    state = saves.empty_save_state(spark, USER_SAVES, "users")
+    start = saves.max_id(table) + 1
+    for chunk in chunks:
+        state, result = saves.fold_saves(table, state, spark.createDataFrame(chunk, USER_SAVES), "users", start)
+        # Stored state is read back from files between batches.
+        state = saves.SaveState(*(saves.cut_lineage(df) for df in (state.updates, state.inserts, state.quarantine)))
+    assert sorted(tuple(r) for r in result.collect()) == expect_table
+    assert sorted((r.seq, r.id) for r in state.inserts.collect()) == expect_ins
+    assert sorted(r.seq for r in state.quarantine.collect()) == expect_q
+
+
+def test_folding_nothing_new_keeps_the_inserts(spark):
+    t0 = dt.datetime(2026, 3, 1)
+    table = spark.createDataFrame([(1, "a", "b")], USERS)
+    state = saves.empty_save_state(spark, USER_SAVES, "users")
+    batch = spark.createDataFrame([(4, t0, None, "c", "d"), (9, t0, 1, "e", "f")], USER_SAVES)
+    state, _ = saves.fold_saves(table, state, batch, "users", 2)
+    again, result = saves.fold_saves(table, state, batch, "users", 2)
+    assert again.inserts is state.inserts
+    assert sorted(tuple(r) for r in result.collect()) == [(1, "e", "f"), (2, "c", "d")]
