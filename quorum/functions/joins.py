@@ -35,6 +35,34 @@ def join_measured(
 # A key is hot when it holds more than one shuffle partition's share of the
 # rows (and at least this many rows).
 HOT_KEY_MIN_ROWS = 10_000
+# Hot keys are found from a sample of about this many probe rows.
+HOT_KEY_SAMPLE_ROWS = 1_000_000
+
+
+def hot_keys(probe: DataFrame, key: str, total: int, threshold: int) -> list:
+    """Keys of ``probe`` likely to hold more than ``threshold`` of its ``total`` rows.
+
+    The keys are counted on a Bernoulli sample of about
+    ``HOT_KEY_SAMPLE_ROWS`` rows rather than a full grouped count. A key
+    holding more than ``threshold`` rows is expected to appear at least
+    ``threshold * fraction`` times in the sample; any key seen half that
+    often is taken, so at most ``2 * total / threshold`` keys come back.
+    Being hot only chooses how a key's rows are joined, never which rows
+    are kept, so a key the sample misses is still joined correctly.
+    """
+    fraction = min(1.0, HOT_KEY_SAMPLE_ROWS / max(total, 1))
+    rows = probe.filter(F.col(key).isNotNull())
+    if fraction < 1.0:
+        rows = rows.sample(fraction=fraction, seed=17)
+    cutoff = threshold * fraction if fraction == 1.0 else threshold * fraction / 2
+    return [
+        row[0]
+        for row in rows.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > cutoff)
+        .select(key)
+        .collect()
+    ]
 
 
 def join_dimension(
@@ -48,12 +76,13 @@ def join_dimension(
 
     One key (a popular question, a prolific user) may hold a large share of
     the edges. A key is hot when it holds more than ``total / P`` rows, P
-    being the shuffle partition count, so there are at most P hot keys and
-    they can be brought to the driver. Hot keys are counted on ``probe``
-    (default: the edges themselves), a cheap scan whose key counts bound
-    those of the edges. The ``dim`` rows of the hot keys are measured and
-    broadcast, so hot edges join where they lie, spread over all tasks; the
-    other edges (null keys included) take an ordinary shuffled join.
+    being the shuffle partition count, so there are few hot keys and they
+    can be brought to the driver. Hot keys are found on a sample of
+    ``probe`` (default: the edges themselves), a cheap scan whose key
+    counts bound those of the edges. The ``dim`` rows of the hot keys are
+    measured and broadcast, so hot edges join where they lie, spread over
+    all tasks; the other edges (null keys included) take an ordinary
+    shuffled join.
     """
     spark = edges.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
@@ -62,18 +91,10 @@ def join_dimension(
     threshold = max(total // partitions, HOT_KEY_MIN_ROWS)
     if total <= threshold:
         return edges.join(dim, key, how)
-    hot_keys = [
-        row[0]
-        for row in probe.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > threshold)
-        .select(key)
-        .collect()
-    ]
-    if not hot_keys:
+    hot = hot_keys(probe, key, total, threshold)
+    if not hot:
         return edges.join(dim, key, how)
-    is_hot = F.col(key).isin(hot_keys)
+    is_hot = F.col(key).isin(hot)
     hot_dim = dim.filter(is_hot)
     if hot_dim.count() > BROADCAST_MAX_ROWS:
         return edges.join(dim, key, how)

@@ -226,3 +226,16 @@ def test_hot_keys_join_like_cold_ones(spark, monkeypatch):
     got_q = sorted(map(tuple, relations.liked_questions(t["question_likes"], t["questions"]).collect()))
     assert got == expect and got_q == expect_q
     assert len(got) == 53
+
+
+def test_hot_keys_found_from_a_sample(spark, monkeypatch):
+    from quorum.functions import joins
+
+    # One key holds a third of the rows; the rest are spread thinly.
+    rows = [(1,)] * 3000 + [(2 + i % 3000,) for i in range(6000)] + [(None,)] * 50
+    probe = spark.createDataFrame(rows, "k bigint")
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE_ROWS", 900)
+    assert joins.hot_keys(probe, "k", len(rows), 1000) == [1]
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE_ROWS", 10**9)
+    assert joins.hot_keys(probe, "k", len(rows), 1000) == [1]
+    assert joins.hot_keys(probe, "k", len(rows), 3000) == []
