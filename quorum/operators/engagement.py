@@ -25,8 +25,39 @@ def follow_counts(follows: DataFrame) -> DataFrame:
     return edge_counts(follows, "question_id", "question_id", "num_follows")
 
 
-def reply_counts(replies: DataFrame) -> DataFrame:
-    return edge_counts(replies, "question_id", "question_id", "num_replies")
+# Count columns of the engagement rows, in output order.
+ENGAGEMENT_COUNTS = ("num_likes", "num_follows", "num_replies")
+
+
+def all_counts(likes: DataFrame, follows: DataFrame, replies: DataFrame) -> DataFrame:
+    """(question_id, num_likes, num_follows, num_replies) for every question_id named by any edge.
+
+    The three edge tables are narrowed to their question_id, tagged and
+    unioned, then counted in one aggregate: one shuffle of partial counts
+    (one row per question per map task) instead of one per table, and one
+    join to the questions afterwards instead of three.
+    """
+    tagged = None
+    for tag, edges in enumerate((likes, follows, replies)):
+        part = edges.filter(F.col("question_id").isNotNull()).select(
+            "question_id", F.lit(tag).alias("_edge")
+        )
+        tagged = part if tagged is None else tagged.unionByName(part)
+    return tagged.groupBy("question_id").agg(
+        *[
+            F.count(F.when(F.col("_edge") == tag, F.lit(1))).alias(name)
+            for tag, name in enumerate(ENGAGEMENT_COUNTS)
+        ]
+    )
+
+
+def _with_all_counts(
+    base: DataFrame, likes: DataFrame, follows: DataFrame, replies: DataFrame
+) -> DataFrame:
+    out = base.join(all_counts(likes, follows, replies), "question_id", "left")
+    for name in ENGAGEMENT_COUNTS:
+        out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long"))
+    return out
 
 
 def _with_counts(base: DataFrame, *counts: DataFrame) -> DataFrame:
@@ -50,9 +81,9 @@ def engagement_counts(
 ) -> DataFrame:
     """question_id, num_likes, num_follows, num_replies for every question (0 when none)."""
     base = questions.select(F.col("id").alias("question_id"))
-    return _with_counts(
-        base, like_counts(likes), follow_counts(follows), reply_counts(replies)
-    ).select("question_id", "num_likes", "num_follows", "num_replies")
+    return _with_all_counts(base, likes, follows, replies).select(
+        "question_id", *ENGAGEMENT_COUNTS
+    )
 
 
 def question_page(
@@ -68,9 +99,7 @@ def question_page(
     ).join(
         users.select(F.col("id").alias("author_id"), "fname", "lname"), "author_id", "left"
     )
-    return _with_counts(
-        base, like_counts(likes), follow_counts(follows), reply_counts(replies)
-    ).select(
+    return _with_all_counts(base, likes, follows, replies).select(
         "question_id",
         "title",
         "author_id",

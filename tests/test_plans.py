@@ -39,3 +39,18 @@ def test_no_python_or_cartesian(spark, data_dir):
         text = plan(df)
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert bad not in text
+
+
+def test_engagement_counts_shuffle_once(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.01")
+    t = {n: read_table(spark, tables, n) for n in ["questions", "question_likes", "question_follows", "replies"]}
+    text = plan(
+        engagement.engagement_counts(
+            t["questions"], t["question_likes"], t["question_follows"], t["replies"]
+        )
+    )
+    # Likes, follows and replies are counted together: one partial aggregate,
+    # one shuffle on question_id.
+    assert text.count("Exchange hashpartitioning(question_id") == 1
+    assert "partial_count" in text
+    assert "Union" in text
