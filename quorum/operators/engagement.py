@@ -213,42 +213,49 @@ def author_stats(
     num_follows counts follow rows on existing questions; num_liked counts
     distinct existing questions liked; likes_received counts every like row
     on the user's questions; average is null for a user without questions.
-    Edge rows are aggregated before they meet the question ids, and those
-    joins are inner joins on the unique ids so Catalyst keeps them above the
-    aggregates.
+    Every part is pre-aggregated before it is shuffled further. Follow and
+    like rows share one aggregate on (user, question), which counts follows
+    and marks a liked question once, and one inner join on the unique
+    question ids. Question counts and likes received come from one pass over
+    the questions. The parts are unioned and summed per user in one
+    aggregate, which meets the users once.
     """
     qids = questions.select(F.col("id").alias("question_id"))
-    asked = questions.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("num_questions")
+    zero = F.lit(0).cast("long")
+    one = F.lit(1).cast("long")
+    edge_pairs = follows.select("user_id", "question_id", one.alias("_f"), zero.alias("_l")).unionByName(
+        likes.select("user_id", "question_id", zero.alias("_f"), one.alias("_l"))
     )
-    answered = replies.groupBy("user_id").agg(F.count(F.lit(1)).alias("num_replies"))
-    following = (
-        follows.filter(F.col("user_id").isNotNull())
+    pairs = (
+        edge_pairs.filter(F.col("user_id").isNotNull() & F.col("question_id").isNotNull())
         .groupBy("user_id", "question_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("_f").alias("_f"), F.max("_l").alias("_l"))
         .join(qids, "question_id", "inner")
-        .groupBy("user_id")
-        .agg(F.sum("n").cast("long").alias("num_follows"))
     )
-    liking = (
-        likes.filter(F.col("user_id").isNotNull() & F.col("question_id").isNotNull())
-        .select("user_id", "question_id")
-        .dropDuplicates()
-        .join(qids, "question_id", "inner")
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("num_liked"))
-    )
-    received = (
+    authored = (
         questions.filter(F.col("user_id").isNotNull())
         .select(F.col("id").alias("question_id"), "user_id")
-        .join(like_counts(likes), "question_id", "inner")
+        .join(like_counts(likes), "question_id", "left")
+    )
+    parts = [
+        pairs.select("user_id", zero.alias("num_questions"), zero.alias("num_replies"),
+                     F.col("_f").alias("num_follows"), F.col("_l").alias("num_liked"),
+                     zero.alias("likes_received")),
+        authored.select("user_id", one.alias("num_questions"), zero.alias("num_replies"),
+                        zero.alias("num_follows"), zero.alias("num_liked"),
+                        F.coalesce(F.col("num_likes"), zero).alias("likes_received")),
+        replies.filter(F.col("user_id").isNotNull()).select(
+            "user_id", zero.alias("num_questions"), one.alias("num_replies"),
+            zero.alias("num_follows"), zero.alias("num_liked"), zero.alias("likes_received")),
+    ]
+    columns = ("num_questions", "num_replies", "num_follows", "num_liked", "likes_received")
+    per_user = (
+        parts[0].unionByName(parts[1]).unionByName(parts[2])
         .groupBy("user_id")
-        .agg(F.sum("num_likes").cast("long").alias("likes_received"))
+        .agg(*[F.sum(c).cast("long").alias(c) for c in columns])
     )
-    out = users.select(F.col("id").alias("user_id"))
-    for part in (asked, answered, following, liking, received):
-        out = out.join(part, "user_id", "left")
-    for c in ("num_questions", "num_replies", "num_follows", "num_liked", "likes_received"):
+    out = users.select(F.col("id").alias("user_id")).join(per_user, "user_id", "left")
+    for c in columns:
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
     return out.withColumn(
         "average", truncated_div("likes_received", "num_questions").cast("long")
