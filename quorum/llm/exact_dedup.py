@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from quorum.session import new_run_dir
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Else each of the many small stores reserves megabytes that it never fills.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def digest_state(arrivals: DataFrame) -> DataFrame:
@@ -43,8 +48,9 @@ def run_dedup_stream(spark: SparkSession, arrivals_path: str, schema, out: str)
     def save(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{out}/changes/batch={batch}")
 
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _STATE_STORE}
+    for name, value in _STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         (
             digest_state(spark.readStream.schema(schema).parquet(arrivals_path))
@@ -56,10 +62,11 @@ def run_dedup_stream(spark: SparkSession, arrivals_path: str, schema, out: str)
             .awaitTermination()
         )
     finally:
-        if before is None:
-            spark.conf.unset(_PROVIDER)
-        else:
-            spark.conf.set(_PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     changes = spark.read.schema(
         "digest binary, keeper struct<doc_id: long, row_no: long, locator: string>, group_size long, batch int"
     ).parquet(f"{out}/changes")
@@ -74,7 +81,8 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     Columns: doc_id, row_no (numbers the input rows), keep_id, group_size,
     kept, text_sha256. Texts are equal when their bytes are; null counts as
     empty. The largest ``doc_id`` stays, a null id loses to any other, and of
-    rows that share an id one stays. An empty table gives no rows.
+    rows that share an id one stays. Should different texts ever share a digest,
+    all of them stay. An empty table gives no rows.
     """
     spark = docs.sparkSession
     work = new_run_dir(spark, "exact-dedup")
@@ -90,23 +98,18 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     found = arrivals.drop("locator").join(state, "digest", "left")
     keep_id, keep_row = F.col("keeper.doc_id"), F.col("keeper.row_no")
 
-    # Compare the bytes of every hit with those of the row that stays. Only
-    # hits carry text beyond the first join; a large group is one to many, so
-    # adaptive execution can split it.
-    hits = found.filter("group_size > 1").select("doc_id", keep_id.alias("keep_id"))
-    bodies = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), body.alias("body"))
-    hit_bodies = bodies.join(hits.distinct(), "doc_id")
-    keeper_bodies = hit_bodies.filter(F.col("doc_id") == F.col("keep_id")).select(
-        "keep_id", F.col("body").alias("keeper_body")
-    )
+    # Compare the bytes of all texts behind a digest: they are equal when the
+    # smallest is the largest. Each task reduces its copies first, so a large
+    # group sends one text from each task.
     differing = (
-        hit_bodies.join(keeper_bodies, "keep_id")
-        .filter((F.col("body") != F.col("keeper_body")) & (F.sha2("body", 256) == F.sha2("keeper_body", 256)))
-        .select("doc_id", F.lit(True).alias("differs"))
-        .distinct()
+        docs.select(F.unhex(F.sha2(body, 256)).alias("digest"), body.alias("body"))
+        .groupBy("digest")
+        .agg(F.min("body").alias("low"), F.max("body").alias("high"))
+        .filter("low <> high")
+        .select("digest", F.lit(True).alias("differs"))
     )
     own = F.col("differs").isNotNull()
-    return found.join(differing, "doc_id", "left").select(
+    return found.join(differing, "digest", "left").select(
         "doc_id",
         "row_no",
         F.when(own, F.col("doc_id")).otherwise(keep_id).alias("keep_id"),

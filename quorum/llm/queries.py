@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from quorum.llm.bpe import encode_documents
 from quorum.llm.exact_dedup import find_copies
+from quorum.llm.language_id import fit_languages, identify_languages
+from quorum.llm.text import id_remainder
 from quorum.llm.token_counts import count_tokens
+from quorum.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 CONTEXT_TOKENS = 1024
+TOXIC_FROM = 0.7
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -43,3 +47,36 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and whether it exceeds the model's context."""
     counted = count_tokens(documents(spark, tables_dir).select("doc_id", "text"), tokenizer_file())
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> ToxicityModel:
+    """Learn toxicity from the labelled two thirds of the documents."""
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
+    learned = docs.select("doc_id", "text").filter(id_remainder(F.col("doc_id"), 3) != 1)
+    return fit_toxicity(learned.join(labels, "doc_id"))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; a third of them is held out from learning."""
+    docs = documents(spark, tables_dir)
+    scored = score_toxicity(docs.select("doc_id", "text"), toxicity_model(spark, docs, tables_dir))
+    return scored.select(
+        "doc_id",
+        F.coalesce(id_remainder(F.col("doc_id"), 3) == 1, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main language of every document; a fifth of them is held out from learning."""
+    docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
+    held_out = F.coalesce(id_remainder(F.col("doc_id"), 5) == 0, F.lit(False))
+    found = identify_languages(docs.drop("lang"), fit_languages(docs.filter(~held_out)))
+    return found.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        F.col("lang_share").alias("score"),
+        F.size("lang_spans").alias("n_spans"),
+    )

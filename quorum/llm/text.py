@@ -8,12 +8,15 @@ no Python object is made per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Bytes handled at once; a longer text is handled alone.
 SLICE_BYTES = 1 << 20
@@ -143,3 +146,34 @@ def runs_within(bounds: np.ndarray, length: int) -> np.ndarray:
         at = bounds[1:-1] - back
         inside[at[(at >= 0) & (at < last)]] = False
     return np.flatnonzero(inside)
+
+
+def row_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` between each start and end."""
+    sums = np.zeros((len(values) + 1, *values.shape[1:]))
+    np.cumsum(values, axis=0, out=sums[1:])
+    return sums[ends] - sums[starts]
+
+
+def add_text_columns(
+    docs: DataFrame, text: str, new: StructType, compute: Callable[[pa.Array], list[pa.Array]]
+) -> DataFrame:
+    """All columns of ``docs`` and the new ones that ``compute`` makes from its texts.
+
+    A column that is called like a new one is replaced.
+    """
+    kept = [c for c in docs.columns if c not in new.names]
+    source = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").cast("string").alias("_body"))
+    schema = StructType([*source.schema.fields[:-1], *new.fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [*batch.columns[:-1], *compute(batch.column(len(kept)))]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return source.mapInArrow(run, schema)
+
+
+def id_remainder(doc_id: Column, folds: int) -> Column:
+    """A fixed fold for each document: the CRC-32 of its id as text, modulo ``folds``."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % folds
