@@ -1,10 +1,11 @@
 """Toxicity scores from two character models that share their backoff.
 
 One Kneser-Ney model learns how toxic documents are written, the other how
-ordinary ones are. The score of a text is the difference of its log-likelihoods
-under both, divided by its length and turned into a probability. Both models
-back off to the same continuation counts, so a string that is rare in either
-class says little, however it is spelled.
+ordinary ones are. A passage is scored by the difference of its log-likelihoods
+under both models, divided by its length. A text is as toxic as its worst
+passage, so that insults in a long text are not averaged away. Both models back
+off to the same continuation counts: where neither has seen enough, they agree
+and the text says nothing, however it is spelled.
 """
 
 from __future__ import annotations
@@ -18,69 +19,85 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from quorum.llm.text import add_text_columns, row_sums, text_slices
+from quorum.llm.text import add_text_columns, text_slices
 
 ORDER = 4
 DISCOUNT = 0.75
+# Characters of a passage.
+PASSAGE = 12
 # Labelled documents on which scores are turned into probabilities.
 CALIBRATION_ROWS = 20_000
 
-# Letters regardless of case, any byte of a non-ASCII character, and the rest.
-_SYMBOLS = 28
+# A symbol is a letter regardless of case, one of five groups of non-ASCII
+# characters, or 0 for anything else. N-grams are codes of five bits a symbol.
+_BITS = 5
 _symbol = np.zeros(256, np.int32)
 _symbol[ord("A") : ord("Z") + 1] = _symbol[ord("a") : ord("z") + 1] = np.arange(1, 27)
-_symbol[128:] = 27
-N_GRAMS = _SYMBOLS**ORDER
+_symbol[128:] = 27 + np.arange(128, 256) % 5
+N_CONTEXTS = 1 << _BITS * (ORDER - 1)
+# Log ratios are kept in steps of a sixteenth.
+_STEPS = 16
 
 
-def _grams(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For some texts at once: the first row, n-gram codes, and where each text starts and ends.
+class Grams(NamedTuple):
+    """The n-gram that ends at each symbol of some texts, with blanks between the texts."""
 
-    Every byte has one n-gram; texts are kept apart by blanks.
-    """
-    blanks = ORDER - 1
+    first: int  # row of the first text
+    codes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def read_grams(column: pa.Array) -> Iterator[Grams]:
+    """N-grams of a string column; a run of other characters counts as one blank."""
+    blanks = max(ORDER - 1, PASSAGE)
     for texts in text_slices(column):
-        symbols = np.insert(_symbol[texts.data], np.repeat(texts.offsets, blanks), 0)
-        codes = symbols[:-blanks].copy()
+        symbols = _symbol[texts.data]
+        counts = texts.data < 0xC0  # the first byte of a longer character says little
+        counts[1:] &= (symbols[1:] > 0) | (symbols[:-1] > 0)
+        ends = np.concatenate([[0], np.cumsum(counts)])[texts.offsets]
+        symbols = np.insert(symbols[counts], np.repeat(ends, blanks), 0)
+        codes = symbols[: len(symbols) - ORDER + 1].copy()
         for i in range(1, ORDER):
-            codes *= _SYMBOLS
-            codes += symbols[i : len(codes) + i]
-        shift = blanks * np.arange(1, texts.count + 1) - 2
-        yield texts.first, codes, texts.offsets[:-1] + shift, texts.offsets[1:] + shift
+            codes <<= _BITS
+            codes |= symbols[i : len(codes) + i]
+        shift = blanks * np.arange(1, texts.count + 1) - ORDER + 1
+        yield Grams(texts.first, codes, ends[:-1] + shift, ends[1:] + shift)
 
 
-def count_grams(labelled: DataFrame) -> np.ndarray:
-    """N-gram counts of all labelled texts, by half and class: shape (2, 2, N_GRAMS).
+class GramCounts(NamedTuple):
+    """N-grams seen in labelled texts; counts by half and class, shape (2, 2, n-grams)."""
+
+    codes: np.ndarray
+    counts: np.ndarray
 
-    ``labelled`` has the columns half (0 or 1), toxic (0 or 1) and text.
-    """
+
+def count_grams(labelled: DataFrame) -> GramCounts:
+    """Count the n-grams of all labelled texts (columns half and toxic, each 0 or 1, and text)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((4, N_GRAMS), np.int64)
         for batch in batches:
             kind = 2 * batch.column(0).to_numpy(zero_copy_only=False) + batch.column(1).to_numpy(zero_copy_only=False)
-            for first, codes, starts, ends in _grams(batch.column(2)):
-                own = np.repeat(kind[first : first + len(starts)], ends - starts)
-                inside = codes[row_positions(starts, ends)]
-                for k in range(4):
-                    found, n = np.unique(inside[own == k], return_counts=True)
-                    counts[k, found] += n
-        seen = np.flatnonzero(counts.any(0)).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(seen), *(pa.array(c[seen]) for c in counts)], names=["gram", "n0", "n1", "n2", "n3"]
-        )
+            parts = []
+            for grams in read_grams(batch.column(2)):
+                own = np.repeat(kind[grams.first : grams.first + len(grams.starts)], grams.ends - grams.starts)
+                parts.append(grams.codes[row_positions(grams.starts, grams.ends)].astype(np.int64) << 2 | own)
+            found, n = np.unique(np.concatenate(parts or [np.zeros(0, np.int64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((found >> 2).astype(np.int32)), pa.array((found & 3).astype(np.int32)), pa.array(n)],
+                names=["gram", "kind", "n"],
+            )
 
     summed = (
         labelled.select(F.col("half").cast("int"), F.col("toxic").cast("int"), "text")
-        .mapInArrow(count, "gram int, n0 long, n1 long, n2 long, n3 long")
+        .mapInArrow(count, "gram int, kind int, n long")
         .groupBy("gram")
-        .agg(*[F.sum(f"n{k}").alias(f"n{k}") for k in range(4)])
-        .toArrow()  # N_GRAMS rows at most
+        .agg(*[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(4)])
+        .toArrow()  # at most one row for each of the 2 ** 20 codes
     )
-    out = np.zeros((4, N_GRAMS))
-    for k in range(4):
-        out[k, summed["gram"].to_numpy()] = summed[f"n{k}"].to_numpy()
-    return out.reshape(2, 2, N_GRAMS)
+    order = np.argsort(summed["gram"].to_numpy())
+    counts = np.stack([summed[f"n{k}"].to_numpy()[order] for k in range(4)]).astype(float)
+    return GramCounts(summed["gram"].to_numpy()[order], counts.reshape(2, 2, len(order)))
 
 
 def row_positions(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -89,44 +106,66 @@ def row_positions(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def _interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Discounted shares of each context's counts; what the discount frees follows ``lower``."""
-    counts = counts.reshape(-1, _SYMBOLS)
-    lower = np.tile(lower.reshape(-1, _SYMBOLS), (len(counts) // (lower.size // _SYMBOLS), 1))
-    total = counts.sum(1, keepdims=True)
-    freed = DISCOUNT * (counts > 0).sum(1, keepdims=True)
-    known = (np.maximum(counts - DISCOUNT, 0) + freed * lower) / np.maximum(total, 1)
-    return np.where(total > 0, known, lower).ravel()
+class LogRatios(NamedTuple):
+    """What an n-gram's last symbol says for toxicity: by n-gram, else by its context alone."""
+
+    codes: np.ndarray
+    of_code: np.ndarray
+    of_context: np.ndarray
+
+    def table(self) -> np.ndarray:
+        """The ratio of every possible code."""
+        out = np.repeat(self.of_context, 1 << _BITS)
+        out[self.codes] = self.of_code
+        return out
 
 
-def log_ratios(counts: np.ndarray) -> np.ndarray:
-    """Log-likelihood ratio of each n-gram's last character, from counts of both classes."""
-    seen, orders = counts.sum(0), []
-    for _ in range(ORDER - 1):  # in how many longer n-grams of either class does each one occur?
-        seen = (seen > 0).reshape(_SYMBOLS, -1).sum(0)
-        orders.append(seen)
-    shared = np.full(_SYMBOLS, 1 / _SYMBOLS)
-    for seen in reversed(orders):
-        shared = _interpolate(seen, shared)
-    ordinary, toxic = (np.log(_interpolate(c, shared)) for c in counts)
-    return (toxic - ordinary).astype(np.float32)
+def _in_steps(ratio: np.ndarray) -> np.ndarray:
+    return np.clip(np.rint(ratio * _STEPS), -127, 127).astype(np.int8)
+
+
+def log_ratios(codes: np.ndarray, counts: np.ndarray) -> LogRatios:
+    """Kneser-Ney log-likelihood ratios from the counts of ordinary and toxic texts (shape (2, n-grams))."""
+    seen = counts.any(0)
+    codes, counts = codes[seen], counts[:, seen]
+    context = codes >> _BITS
+    total = np.stack([np.bincount(context, n, N_CONTEXTS) for n in counts])
+    kinds = np.stack([np.bincount(context, n > 0, N_CONTEXTS) for n in counts])
+    # After how many different symbols does the shorter n-gram occur, in texts of either class?
+    shorter = codes & (N_CONTEXTS - 1)
+    after = np.bincount(shorter, minlength=N_CONTEXTS)
+    shared = (after / np.maximum(np.repeat(after.reshape(-1, 1 << _BITS).sum(1), 1 << _BITS), 1))[shorter]
+    freed = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1)
+    own = np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)[:, context] + freed[:, context] * shared
+    return LogRatios(codes, _in_steps(np.log(own[1] / own[0])), _in_steps(np.log(freed[1] / freed[0])))
 
 
 class ToxicityModel(NamedTuple):
-    ratios: np.ndarray
+    ratios: LogRatios
     points: np.ndarray
     probabilities: np.ndarray
 
     def probability(self, x: np.ndarray) -> np.ndarray:
-        """Probability for each mean log ratio; a slight slope keeps equal probabilities in order."""
-        return 0.99 * np.interp(x, self.points, self.probabilities) + 0.01 / (1 + np.exp(-np.clip(10 * x, -99, 99)))
+        """Probability for each passage score; a slight slope keeps equal probabilities in order."""
+        return 0.99 * np.interp(x, self.points, self.probabilities) + 0.01 / (1 + np.exp(-np.clip(x, -99, 99)))
 
 
-def _mean_ratios(column: pa.Array, ratios: np.ndarray) -> np.ndarray:
-    """Length-normalised log-likelihood ratio of each text; 0 for an empty one."""
+def worst_passages(column: pa.Array, table: np.ndarray) -> np.ndarray:
+    """Mean log ratio of each text's most toxic passage; 0 if it speaks for neither class."""
     out = np.zeros(len(column))
-    for first, codes, starts, ends in _grams(column):
-        out[first : first + len(starts)] = row_sums(ratios[codes], starts, ends) / np.maximum(ends - starts, 1)
+    for grams in read_grams(column):
+        inside = np.zeros(len(grams.codes) + 1, np.int32)
+        np.add.at(inside, grams.starts, 1)
+        np.add.at(inside, grams.ends, -1)
+        sums = np.zeros(len(grams.codes) + PASSAGE + 1, np.int32)
+        np.cumsum(np.where(np.cumsum(inside[:-1]) > 0, table[grams.codes], np.int8(0)), out=sums[PASSAGE + 1 :])
+        passages = sums[PASSAGE:] - sums[:-PASSAGE]  # by the position after the last symbol
+        full = np.flatnonzero(grams.ends > grams.starts)
+        if len(full):
+            bounds = np.stack([grams.starts[full] + 1, grams.ends[full] + 1], 1).ravel()
+            bounds[-1] = min(bounds[-1], len(passages))
+            worst = np.maximum.reduceat(np.append(passages, np.int32(0)), bounds)[::2]
+            out[grams.first + full] = worst / (PASSAGE * _STEPS)
     return out
 
 
@@ -142,6 +181,19 @@ def fit_probabilities(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndar
     return total / rows, toxic / rows
 
 
+_tables: dict[int, np.ndarray] = {}
+
+
+def _table_in_worker(ratios: LogRatios) -> np.ndarray:
+    """The full table of these ratios, built once in each worker process."""
+    key = hash(ratios.of_code.tobytes())
+    if key not in _tables:
+        while len(_tables) > 1:
+            _tables.pop(next(iter(_tables)))
+        _tables[key] = ratios.table()
+    return _tables[key]
+
+
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn from all rows of ``labelled`` (columns doc_id, text, toxic).
 
@@ -153,24 +205,33 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     halves = labelled.filter("toxic in (0, 1)").select(
         (F.xxhash64("doc_id") % 2 != 0).cast("int").alias("half"), "toxic", "text", F.xxhash64("text").alias("order")
     )
-    counts = count_grams(halves)
-    if not counts.sum((0, 2)).all():
-        return ToxicityModel(np.zeros(N_GRAMS, np.float32), np.zeros(1), np.zeros(1))
-    sent = labelled.sparkSession.sparkContext.broadcast([log_ratios(counts[1]), log_ratios(counts[0])])
+    codes, counts = count_grams(halves)
+    if not len(codes) or not counts.sum((0, 2)).all():
+        nothing = np.zeros(0, np.int32)
+        return ToxicityModel(
+            LogRatios(nothing, nothing.astype(np.int8), np.zeros(N_CONTEXTS, np.int8)), np.zeros(1), np.zeros(1)
+        )
+    context = labelled.sparkSession.sparkContext
+    sent = [context.broadcast(log_ratios(codes, counts[1 - half])) for half in (0, 1)]
 
-    def cross_score(column: pa.Array) -> list[pa.Array]:
-        return [pa.array(_mean_ratios(column, ratios)) for ratios in sent.value]
+    def cross_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            half = batch.column(2).to_numpy(zero_copy_only=False)
+            x = np.zeros(len(half))
+            for k in np.unique(half):
+                table = _table_in_worker(sent[k].value)
+                x[half == k] = worst_passages(batch.column(3).filter(pa.array(half == k)), table)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(x)], names=["order", "toxic", "x"])
 
-    pair = StructType([StructField("by_second", DoubleType()), StructField("by_first", DoubleType())])
     sample = (
-        add_text_columns(halves, "text", pair, cross_score)
-        .select("order", "toxic", F.when(F.col("half") == 0, F.col("by_second")).otherwise(F.col("by_first")).alias("x"))
+        halves.select("order", F.col("toxic").cast("int"), "half", "text")
+        .mapInArrow(cross_score, "order long, toxic int, x double")
         .orderBy("order")
         .limit(CALIBRATION_ROWS)
         .toArrow()
     )
     curve = fit_probabilities(sample["x"].to_numpy(), sample["toxic"].to_numpy().astype(float))
-    return ToxicityModel(log_ratios(counts.sum(0)), *curve)
+    return ToxicityModel(log_ratios(codes, counts.sum(0)), *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
@@ -182,6 +243,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute(column: pa.Array) -> list[pa.Array]:
-        return [pa.array(sent.value.probability(_mean_ratios(column, sent.value.ratios)))]
+        table = _table_in_worker(sent.value.ratios)
+        return [pa.array(sent.value.probability(worst_passages(column, table)))]
 
     return add_text_columns(docs, text, StructType([StructField(score, DoubleType())]), compute)
