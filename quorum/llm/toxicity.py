@@ -2,10 +2,11 @@
 
 One Kneser-Ney model learns how toxic documents are written, the other how
 ordinary ones are. A passage is scored by the difference of its log-likelihoods
-under both models, divided by its length. A text is as toxic as its worst
-passage, so that insults in a long text are not averaged away. Both models back
-off to the same continuation counts: where neither has seen enough, they agree
-and the text says nothing, however it is spelled.
+under both models. A toxic text is ordinary for the most part, with some toxic
+passages: its likelihood is that of such a mixture, and the log ratio to an
+ordinary text is normalised by length. Both models back off to the same
+continuation counts: where neither has seen enough, they agree and the text
+says nothing, however it is spelled.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from quorum.llm.text import add_text_columns, text_slices
+from quorum.llm.text import add_text_columns, row_sums, text_slices
 
 ORDER = 4
 DISCOUNT = 0.75
-# Characters of a passage.
-PASSAGE = 12
+# Characters of a passage, and the share of toxic passages in a toxic text.
+PASSAGE = 8
+TOXIC_SHARE = 0.01
 # Labelled documents on which scores are turned into probabilities.
 CALIBRATION_ROWS = 20_000
 
@@ -35,8 +37,11 @@ _symbol = np.zeros(256, np.int32)
 _symbol[ord("A") : ord("Z") + 1] = _symbol[ord("a") : ord("z") + 1] = np.arange(1, 27)
 _symbol[128:] = 27 + np.arange(128, 256) % 5
 N_CONTEXTS = 1 << _BITS * (ORDER - 1)
-# Log ratios are kept in steps of a sixteenth.
+# Log ratios are kept in steps of a sixteenth; their sum over a passage decides
+# what the passage adds to the mixture's log ratio.
 _STEPS = 16
+_LARGEST = 127 * PASSAGE
+_added = np.log1p(TOXIC_SHARE * np.expm1(np.minimum(np.arange(-_LARGEST, _LARGEST + 1) / _STEPS, 12))) / PASSAGE
 
 
 class Grams(NamedTuple):
@@ -146,26 +151,21 @@ class ToxicityModel(NamedTuple):
     probabilities: np.ndarray
 
     def probability(self, x: np.ndarray) -> np.ndarray:
-        """Probability for each passage score; a slight slope keeps equal probabilities in order."""
-        return 0.99 * np.interp(x, self.points, self.probabilities) + 0.01 / (1 + np.exp(-np.clip(x, -99, 99)))
+        """Probability for each log ratio; a slight slope keeps equal probabilities in order."""
+        return 0.99 * np.interp(x, self.points, self.probabilities) + 0.01 / (1 + np.exp(-np.clip(10 * x, -99, 99)))
 
 
-def worst_passages(column: pa.Array, table: np.ndarray) -> np.ndarray:
-    """Mean log ratio of each text's most toxic passage; 0 if it speaks for neither class."""
+def text_ratios(column: pa.Array, table: np.ndarray) -> np.ndarray:
+    """Length-normalised log ratio of each text; 0 if it speaks for neither class."""
     out = np.zeros(len(column))
     for grams in read_grams(column):
-        inside = np.zeros(len(grams.codes) + 1, np.int32)
-        np.add.at(inside, grams.starts, 1)
-        np.add.at(inside, grams.ends, -1)
-        sums = np.zeros(len(grams.codes) + PASSAGE + 1, np.int32)
-        np.cumsum(np.where(np.cumsum(inside[:-1]) > 0, table[grams.codes], np.int8(0)), out=sums[PASSAGE + 1 :])
-        passages = sums[PASSAGE:] - sums[:-PASSAGE]  # by the position after the last symbol
-        full = np.flatnonzero(grams.ends > grams.starts)
-        if len(full):
-            bounds = np.stack([grams.starts[full] + 1, grams.ends[full] + 1], 1).ravel()
-            bounds[-1] = min(bounds[-1], len(passages))
-            worst = np.maximum.reduceat(np.append(passages, np.int32(0)), bounds)[::2]
-            out[grams.first + full] = worst / (PASSAGE * _STEPS)
+        sizes = grams.ends - grams.starts
+        inside = np.zeros(len(grams.codes), bool)
+        inside[row_positions(grams.starts, grams.ends)] = True
+        sums = np.zeros(len(grams.codes) + PASSAGE, np.int32)
+        np.cumsum(np.where(inside, table[grams.codes], np.int8(0)), out=sums[PASSAGE:])
+        added = _added[sums[PASSAGE:] - sums[:-PASSAGE] + _LARGEST]  # by the last symbol of each passage
+        out[grams.first : grams.first + len(sizes)] = row_sums(added, grams.starts, grams.ends) / np.sqrt(sizes + 50)
     return out
 
 
@@ -220,7 +220,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
             x = np.zeros(len(half))
             for k in np.unique(half):
                 table = _table_in_worker(sent[k].value)
-                x[half == k] = worst_passages(batch.column(3).filter(pa.array(half == k)), table)
+                x[half == k] = text_ratios(batch.column(3).filter(pa.array(half == k)), table)
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(x)], names=["order", "toxic", "x"])
 
     sample = (
@@ -244,6 +244,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
 
     def compute(column: pa.Array) -> list[pa.Array]:
         table = _table_in_worker(sent.value.ratios)
-        return [pa.array(sent.value.probability(worst_passages(column, table)))]
+        return [pa.array(sent.value.probability(text_ratios(column, table)))]
 
     return add_text_columns(docs, text, StructType([StructField(score, DoubleType())]), compute)
