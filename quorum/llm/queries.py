@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorum.llm.bpe import encode_documents
+from quorum.llm.decontamination import find_benchmark_items
 from quorum.llm.exact_dedup import find_copies
+from quorum.llm.html import extract_text
 from quorum.llm.language_id import fit_languages, identify_languages
 from quorum.llm.text import id_remainder
 from quorum.llm.token_counts import count_tokens
@@ -80,3 +82,15 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("lang_share").alias("score"),
         F.size("lang_spans").alias("n_spans"),
     )
+
+
+def benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, and which."""
+    benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    return find_benchmark_items(documents(spark, tables_dir), benchmark)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet").select("page_id", "url", "html")
+    return extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))

@@ -71,10 +71,12 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def find_words(texts: Texts) -> Words:
+def find_words(texts: Texts, word: np.ndarray | None = None) -> Words:
+    """Words of all texts: runs of bytes marked in ``word``, by default all but white space."""
     data, offsets = texts.data, texts.offsets
-    space = (data == 32) | ((data - np.uint8(9)) < 5)
-    word = ~space
+    if word is None:
+        word = ~((data == 32) | ((data - np.uint8(9)) < 5))
+    space = ~word
     starts, ends = word.copy(), word.copy()
     if len(data):
         starts[1:] &= space[:-1]
