@@ -12,6 +12,7 @@ from quorum.llm.decontamination import find_benchmark_items
 from quorum.llm.exact_dedup import find_copies
 from quorum.llm.html import extract_text
 from quorum.llm.language_id import fit_languages, identify_languages
+from quorum.llm.near_dedup import group_near_copies
 from quorum.llm.text import id_remainder
 from quorum.llm.token_counts import count_tokens
 from quorum.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -94,3 +95,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet").select("page_id", "url", "html")
     return extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return group_near_copies(documents(spark, tables_dir)).drop("text_key")
