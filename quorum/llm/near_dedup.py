@@ -3,10 +3,13 @@
 A document is a set of five-word shingles, weighted by how often each occurs in
 it and how rare it is in the corpus. Improved consistent weighted sampling draws
 samples such that two documents share each one with a probability equal to
-their weighted Jaccard similarity. Samples are banded; documents that share a
-band are compared with that band's first document, and those that turn out
-different are compared among themselves, until nothing is left to compare. The
-weighted Jaccard similarity itself, from whole texts, decides.
+their weighted Jaccard similarity. Samples are banded, and every document is
+compared with the first and the last one of each of its bands. Large families
+of loosely similar documents would hide close copies in their bands, so each
+band comes in several depths: the deeper, the more samples it takes, and the
+closer are the documents that still meet. Work grows with the number of
+documents, not with the pairs in a family. The weighted Jaccard similarity
+itself, from whole texts, decides.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from quorum.session import cut_lineage, new_run_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
+# Each band is also joined with one, and with two, of its neighbours.
+DEPTHS = 3
 SAMPLES = BANDS * ROWS
 # Pairs whose samples agree less often than this are not compared; at a
 # similarity of 0.8 that is four standard deviations below the mean.
@@ -154,6 +159,17 @@ def draw_samples(shingles: Shingles, rarity: np.ndarray) -> np.ndarray:
     return out
 
 
+def band_keys(samples: np.ndarray) -> np.ndarray:
+    """Keys that documents share when all samples of a band, at some depth, are equal."""
+    keys = np.zeros((len(samples), BANDS), np.uint64)
+    for i in range(ROWS):
+        keys = mix(keys * np.uint64(31) + samples[:, i::ROWS] + np.arange(BANDS, dtype=np.uint64))
+    depths = [keys]
+    for depth in range(1, DEPTHS):
+        depths.append(mix(depths[-1] * np.uint64(31) + np.roll(keys, -depth, 1)))
+    return np.concatenate(depths, 1)
+
+
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard similarity of two documents, each sorted hashes and weights."""
     at = np.minimum(np.searchsorted(b[0], a[0]), len(b[0]) - 1) if len(b[0]) else np.zeros(len(a[0]), np.int64)
@@ -192,47 +208,37 @@ def _similar_pairs(docs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
     ``docs`` has doc_id, node and text; ``texts`` has one row for each node, with doc_id, samples and bands.
     """
     bands = texts.select(F.explode("bands").alias("band"), "node")
-    one_each = texts.select("node", "doc_id")
-    links = None
-    while True:
-        firsts = bands.groupBy("band").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("size"))
-        # Written out, so that Spark may split the rows of a large band in the join.
-        firsts = cut_lineage(firsts.filter("size > 1").drop("size"))
-        members = cut_lineage(bands.join(firsts, "band").filter("node <> leader"))
-        agreement = F.aggregate(
-            F.zip_with("own", "other", lambda x, y: (x == y).cast("int")), F.lit(0), lambda total, x: total + x
-        )
-        likely = cut_lineage(
-            members.select("leader", "node")
-            .distinct()
-            .join(texts.select("node", F.col("samples").alias("own")), "node")
-            .join(texts.select(F.col("node").alias("leader"), F.col("samples").alias("other")), "leader")
-            .filter(agreement >= LEAST_AGREEMENT * SAMPLES)
-            .select("leader", "node")
-        )
-        # Large groups are compared in parts, each with its own copy of the first text.
-        sizes = likely.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / GROUP_PART).cast("int").alias("parts"))
-        roles = likely.join(sizes, "leader").select(
-            "leader", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"), "node"
-        )
-        leaders = sizes.select(
-            "leader", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("leader").alias("node")
-        )
-        roles = cut_lineage(roles.union(leaders).join(one_each, "node"))
-        same = docs["node"].eqNullSafe(roles["node"]) & docs["doc_id"].eqNullSafe(roles["doc_id"])
-        met = docs.join(roles, same).select("leader", "part", roles["node"], "text")
-        met = met.repartition("leader", "part").sortWithinPartitions("leader", "part", F.col("node") != F.col("leader"))
-        similar = cut_lineage(
-            _compare(met, rarity)
-            .filter((F.col("similarity") >= SIMILARITY) & (F.col("node") != F.col("leader")))
-            .select("leader", "node")
-            .distinct()
-        )
-        found = similar.select(F.col("leader").alias("a"), F.col("node").alias("b"))
-        links = found if links is None else links.union(found)
-        bands = cut_lineage(members.join(similar, ["leader", "node"], "left_anti").select("band", "node"))
-        if bands.isEmpty():
-            return links
+    ends = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
+    # Written out, so that Spark may split the rows of a large band in the join.
+    members = bands.join(cut_lineage(ends), "band")
+    pairs = members.select(F.explode(F.array("low", "high")).alias("leader"), "node").filter("leader <> node").distinct()
+    agreement = F.aggregate(
+        F.zip_with("own", "other", lambda x, y: (x == y).cast("int")), F.lit(0), lambda total, x: total + x
+    )
+    likely = cut_lineage(
+        cut_lineage(pairs)
+        .join(texts.select("node", F.col("samples").alias("own")), "node")
+        .join(texts.select(F.col("node").alias("leader"), F.col("samples").alias("other")), "leader")
+        .filter(agreement >= LEAST_AGREEMENT * SAMPLES)
+        .select("leader", "node")
+    )
+    # Large groups are compared in parts, each with its own copy of the first text.
+    sizes = likely.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / GROUP_PART).cast("int").alias("parts"))
+    roles = likely.join(sizes, "leader").select(
+        "leader", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"), "node"
+    )
+    leaders = sizes.select(
+        "leader", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("leader").alias("node")
+    )
+    roles = cut_lineage(roles.union(leaders).join(texts.select("node", "doc_id"), "node"))
+    same = docs["node"].eqNullSafe(roles["node"]) & docs["doc_id"].eqNullSafe(roles["doc_id"])
+    met = docs.join(roles, same).select("leader", "part", roles["node"], "text")
+    met = met.repartition("leader", "part").sortWithinPartitions("leader", "part", F.col("node") != F.col("leader"))
+    return (
+        _compare(met, rarity)
+        .filter((F.col("similarity") >= SIMILARITY) & (F.col("node") != F.col("leader")))
+        .select(F.col("leader").alias("a"), F.col("node").alias("b"))
+    )
 
 
 def _text_key(text: str) -> Column:
@@ -263,14 +269,11 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             for shingles in read_shingles(batch.column(2)):
                 samples = draw_samples(shingles, rarity.value)
                 known = np.diff(shingles.bounds) > 0
-                bands = np.zeros((len(samples), BANDS), np.uint64)
-                for i in range(ROWS):
-                    bands = mix(bands * np.uint64(31) + samples[:, i::ROWS] + np.arange(BANDS, dtype=np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [
                         *(batch.column(i).slice(at, len(samples)) for i in range(2)),
                         _lists(mix(samples).astype(np.uint16).view(np.int16), known),
-                        _lists(bands.view(np.int64), known),
+                        _lists(band_keys(samples).view(np.int64), known),
                     ],
                     names=["doc_id", "node", "samples", "bands"],
                 )
