@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorum.llm.bpe import encode_documents
@@ -13,6 +13,8 @@ from quorum.llm.exact_dedup import find_copies
 from quorum.llm.html import extract_text
 from quorum.llm.language_id import fit_languages, identify_languages
 from quorum.llm.near_dedup import group_near_copies
+from quorum.llm.personal_data import KINDS, find_personal_data, fit_tagger, label_by_pattern
+from quorum.llm.repeats import remove_repeats
 from quorum.llm.text import id_remainder
 from quorum.llm.token_counts import count_tokens
 from quorum.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -100,3 +102,29 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return group_near_copies(documents(spark, tables_dir)).drop("text_key")
+
+
+def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without passages that an earlier one has."""
+    return remove_repeats(documents(spark, tables_dir).select("doc_id", "text")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, as a list of spans."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    found = find_personal_data(docs, fit_tagger(label_by_pattern(docs))).drop("text")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *map(of_kind, KINDS),
+        F.sha2(listed(F.filter("spans", lambda s: s["by_pattern"])), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
