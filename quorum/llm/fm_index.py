@@ -19,7 +19,7 @@ class BitRanks:
         self.words = np.packbits(padded, bitorder="little").view(np.uint64)
         self.before = np.zeros(len(self.words) + 1, np.int32)
         np.cumsum(np.bitwise_count(self.words), out=self.before[1:])
-        self.zeros = len(bits) - int(self.before[-1])
+        self.zeros = np.int32(len(bits) - int(self.before[-1]))
 
     def ones(self, at: np.ndarray) -> np.ndarray:
         """Number of ones before each position."""
@@ -32,16 +32,16 @@ class FmIndex:
     """Index over ``symbols`` (0 separates passages) for runs of up to ``length`` symbols."""
 
     def __init__(self, symbols: np.ndarray, length: int):
-        symbols = symbols.astype(np.int64)
+        self.symbols = symbols = symbols.astype(np.int32)
         self.suffixes = _sort_suffixes(symbols, length)
-        self.starts = np.concatenate([[0], np.cumsum(np.bincount(symbols))])
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(symbols))]).astype(np.int32)
         level = symbols[self.suffixes - 1]  # what precedes each suffix
         self.levels = []
         for bit in range(max(int(symbols.max(initial=0)).bit_length(), 1) - 1, -1, -1):
             bits = (level >> bit & 1).astype(np.uint8)
             self.levels.append((bit, BitRanks(bits)))
             level = np.concatenate([level[bits == 0], level[bits == 1]])
-        self.first = self._descend(np.arange(len(self.starts) - 1), np.zeros(len(self.starts) - 1, np.int64))
+        self.first = self._descend(np.arange(len(self.starts) - 1, dtype=np.int32), np.zeros(len(self.starts) - 1, np.int32))
 
     def _descend(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
         for bit, ranks in self.levels:
@@ -49,38 +49,43 @@ class FmIndex:
             at = np.where(symbol >> bit & 1, ranks.zeros + ones, at - ones)
         return at
 
-    def search(self, runs: np.ndarray, least: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Find runs of symbols, one in each row, that occur ``least`` times or more.
+    def search(self, starts: np.ndarray, length: int, least: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Find the runs of ``length`` symbols at ``starts`` that occur ``least`` times or more.
 
-        Returns their rows and the ranges of ``suffixes`` that start with them.
-        A run is given up as soon as its last words occur less often.
+        Returns which they are, and the ranges of ``suffixes`` that start with
+        them. A run is given up as soon as its last symbols occur less often.
         """
-        rows = np.arange(len(runs))
-        last = runs[:, -1]
-        low, high = self.starts[last], self.starts[last + 1]
-        for column in range(runs.shape[1] - 2, -1, -1):
+        rows, at = np.arange(len(starts)), starts + length - 1
+        symbol = self.symbols[at]
+        low, high = self.starts[symbol], self.starts[symbol + 1]
+        for _ in range(length - 1):
             often = high - low >= least
-            rows, low, high = rows[often], low[often], high[often]
-            symbol = runs[rows, column]
+            rows, at, low, high = rows[often], at[often] - 1, low[often], high[often]
+            symbol = self.symbols[at]
             start = self.starts[symbol] - self.first[symbol]
             low, high = start + self._descend(symbol, low), start + self._descend(symbol, high)
         often = high - low >= least
         return rows[often], low[often], high[often]
 
 
+def rank_values(values: np.ndarray) -> np.ndarray:
+    """The place of each value among the distinct ones."""
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.zeros(len(values), np.int32)
+    new[1:] = ordered[1:] != ordered[:-1]
+    ranks = np.empty(len(values), np.int32)
+    ranks[order] = np.cumsum(new, dtype=np.int32)
+    return ranks
+
+
 def _sort_suffixes(symbols: np.ndarray, length: int) -> np.ndarray:
     """Positions ordered by the ``length`` symbols from each on."""
     ranks, known = symbols, 1
     while known < length:
         step = min(known, length - known)
-        after = np.zeros_like(ranks)
-        after[:-step] = ranks[step:]
-        pairs = ranks * (int(ranks.max(initial=0)) + 1) + after
+        pairs = ranks.astype(np.int64) << 32
+        pairs[:-step] |= ranks[step:]
         known += step
-        if known < length:
-            ordered = np.sort(pairs)
-            distinct = ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])] if len(ordered) else ordered
-            ranks = np.searchsorted(distinct, pairs)
-        else:
-            ranks = pairs
-    return np.argsort(ranks, kind="stable")
+        ranks = rank_values(pairs) if known < length else pairs
+    return np.argsort(ranks).astype(np.int32)

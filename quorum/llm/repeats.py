@@ -10,6 +10,8 @@ the windows that also start in a document with a smaller id.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from quorum.llm.fm_index import FmIndex
+from quorum.llm.fm_index import FmIndex, rank_values
 from quorum.llm.text import Texts, find_words, hash_spans, mix, runs_within, text_slices
 from quorum.llm.toxicity import row_positions
 from quorum.session import cut_lineage
 
 WINDOW = 13
-# Bits of the table in which a shard counts its windows' seeds.
-_SEED_BITS = 24
+# Shards that one task indexes, one after the other.
+SHARDS_PER_TASK = 8
 _CODEC = "zstd"
 
 
@@ -99,9 +101,8 @@ def _seeds_recur(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarr
     seed = np.zeros(len(starts), np.uint64)
     for i in range(0, window, 4):
         seed = seed * np.uint64(0x9E3779B97F4A7C15) + words[starts + i]
-    slot = (mix(seed) >> np.uint64(64 - _SEED_BITS)).astype(np.int64)
-    counts = np.bincount(slot, minlength=1 << _SEED_BITS)
-    return counts[slot] > 1
+    slot = (mix(seed) >> np.uint64(62 - len(starts).bit_length())).astype(np.int64)
+    return np.bincount(slot)[slot] > 1
 
 
 def _repeated_runs(rows: list[tuple[int, int, bytes, bytes]], window: int) -> tuple[np.ndarray, ...]:
@@ -134,17 +135,16 @@ def _repeated_runs(rows: list[tuple[int, int, bytes, bytes]], window: int) -> tu
     new = np.concatenate([[True], (passage[1:] != passage[:-1]) | (starts[1:] > starts[:-1] + window)])
     begin = np.flatnonzero(new)
     low, high = starts[begin], starts[np.append(begin[1:], len(starts)) - 1] + window
-    distinct = np.unique(words[row_positions(low, high)])
     ends = np.cumsum(high - low + 1)
-    symbols = np.zeros(ends[-1], np.int64)
+    symbols = np.zeros(ends[-1], np.int32)
     inside = np.ones(ends[-1], bool)
     inside[ends - 1] = False
-    symbols[inside] = np.searchsorted(distinct, words[row_positions(low, high)]) + 1
+    symbols[inside] = rank_values(words[row_positions(low, high)]) + 1
     index = FmIndex(symbols, window)
 
     piece = np.cumsum(new) - 1
     at = starts - low[piece] + ends[piece] - (high - low + 1)[piece]  # where each window starts in the index
-    found, lower, upper = index.search(symbols[at[:, None] + np.arange(window)], 2)
+    found, lower, upper = index.search(at, window, 2)
     if not len(found):
         return empty
     # The smallest document of each distinct range of suffixes.
@@ -169,16 +169,16 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     ``docs`` has doc_id, text_key and text. One row for each run of such words:
     doc_id, text_key, first_word, end_word (exclusive).
     """
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = _deal(docs, window, shards).repartitionById(shards, F.col("shard"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = _deal(docs, window, tasks * SHARDS_PER_TASK)
+    dealt = dealt.repartitionById(tasks, (F.col("shard") % tasks).cast("int")).sortWithinPartitions("shard")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple[int, int, bytes, bytes]] = []
-        for batch in batches:
-            rows += zip(*(batch.column(i).to_pylist() for i in range(1, 5)))
-        if rows:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for _, own in groupby(rows, itemgetter(0)):
+            found = _repeated_runs([row[1:] for row in own], window)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in _repeated_runs(rows, window)], names=["doc_id", "text_key", "first_word", "end_word"]
+                [pa.array(c) for c in found], names=["doc_id", "text_key", "first_word", "end_word"]
             )
 
     return dealt.mapInArrow(run, "doc_id long, text_key long, first_word long, end_word long")
