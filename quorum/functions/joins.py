@@ -1,105 +1,15 @@
-"""Joins against a side that is usually small but has no size bound in advance."""
+"""Joins on keys that many rows lack."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorum.session import cut_lineage
 
-# Rows of a few narrow columns each, a few tens of megabytes at most per executor.
-BROADCAST_MAX_ROWS = 2_000_000
+def left_join_known(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left join in which rows without a key go past the join.
 
-
-def join_measured(
-    left: DataFrame,
-    right: DataFrame,
-    on: str | list[str],
-    how: str,
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join, broadcasting ``right`` only when it is measured to be small.
-
-    ``right`` (for example the repeated ids of a table, or the winning
-    updates of a save batch) is materialised in the checkpoint folder and
-    counted. Up to ``max_rows`` rows it is broadcast, so the wide ``left``
-    table is joined where it lies without a shuffle; above that the join is
-    an ordinary shuffled join.
-    """
-    right = cut_lineage(right)
-    if right.count() <= max_rows:
-        right = F.broadcast(right)
-    return left.join(right, on, how)
-
-
-# A key is hot when it holds more than one shuffle partition's share of the
-# rows (and at least this many rows).
-HOT_KEY_MIN_ROWS = 10_000
-# Hot keys are found from a sample of about this many probe rows.
-HOT_KEY_SAMPLE_ROWS = 1_000_000
-
-
-def hot_keys(probe: DataFrame, key: str, total: int, threshold: int) -> list:
-    """Keys of ``probe`` likely to hold more than ``threshold`` of its ``total`` rows.
-
-    The keys are counted on a Bernoulli sample of about
-    ``HOT_KEY_SAMPLE_ROWS`` rows rather than a full grouped count. A key
-    holding more than ``threshold`` rows is expected to appear at least
-    ``threshold * fraction`` times in the sample; any key seen half that
-    often is taken, so at most ``2 * total / threshold`` keys come back.
-    Being hot only chooses how a key's rows are joined, never which rows
-    are kept, so a key the sample misses is still joined correctly.
-    """
-    fraction = min(1.0, HOT_KEY_SAMPLE_ROWS / max(total, 1))
-    rows = probe.filter(F.col(key).isNotNull())
-    if fraction < 1.0:
-        rows = rows.sample(fraction=fraction, seed=17)
-    cutoff = threshold * fraction if fraction == 1.0 else threshold * fraction / 2
-    return [
-        row[0]
-        for row in rows.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > cutoff)
-        .select(key)
-        .collect()
-    ]
-
-
-def join_dimension(
-    edges: DataFrame,
-    dim: DataFrame,
-    key: str,
-    how: str = "inner",
-    probe: DataFrame | None = None,
-) -> DataFrame:
-    """Join edge rows to a table keyed by ``key``, splitting out hot keys.
-
-    One key (a popular question, a prolific user) may hold a large share of
-    the edges. A key is hot when it holds more than ``total / P`` rows, P
-    being the shuffle partition count, so there are few hot keys and they
-    can be brought to the driver. Hot keys are found on a sample of
-    ``probe`` (default: the edges themselves), a cheap scan whose key
-    counts bound those of the edges. The ``dim`` rows of the hot keys are
-    measured and broadcast, so hot edges join where they lie, spread over
-    all tasks; the other edges (null keys included) take an ordinary
-    shuffled join.
+    They match nothing, and a shuffle on the key would send them all to one task.
     """
-    spark = edges.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    probe = edges if probe is None else probe
-    total = probe.count()
-    threshold = max(total // partitions, HOT_KEY_MIN_ROWS)
-    if total <= threshold:
-        return edges.join(dim, key, how)
-    hot = hot_keys(probe, key, total, threshold)
-    if not hot:
-        return edges.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_dim = dim.filter(is_hot)
-    if hot_dim.count() > BROADCAST_MAX_ROWS:
-        return edges.join(dim, key, how)
-    hot_edges = edges.filter(is_hot)
-    cold_edges = edges.filter(F.col(key).isNull() | ~is_hot)
-    return hot_edges.join(F.broadcast(hot_dim), key, how).unionByName(
-        cold_edges.join(dim, key, how)
-    )
+    known = left.filter(F.col(key).isNotNull()).join(right, key, "left")
+    return known.unionByName(left.filter(F.col(key).isNull()), allowMissingColumns=True)

@@ -29,18 +29,15 @@ QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
 def _approx_distinct_users(edges: DataFrame, questions: DataFrame, name: str) -> DataFrame:
     existing = questions.select(F.col("id").alias("question_id"))
-    pairs = (
+    # Pairs are counted before they meet the questions: each task sends one row for a question.
+    counts = (
         edges.filter(F.col("user_id").isNotNull() & F.col("question_id").isNotNull())
         .select("question_id", "user_id")
         .dropDuplicates()
-    )
-    # Inner join on unique ids after de-duplication: a semi join would be
-    # pushed below the de-duplication and shuffle every edge row by question.
-    return (
-        pairs.join(existing, "question_id", "inner")
         .groupBy("question_id")
         .agg(F.count(F.lit(1)).cast("double").alias(name))
     )
+    return counts.join(existing, "question_id")
 
 
 def approx_distinct_likers(likes: DataFrame, questions: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorum.functions.joins import join_dimension, join_measured
+from quorum.functions.joins import left_join_known
 from quorum.schema import FOREIGN_KEYS, FORUM_TABLES, REQUIRED_COLUMNS
 
 
@@ -72,10 +72,30 @@ def check_primary_key(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def missing_ids(tables: Mapping[str, DataFrame], child: str, column: str, parent: str) -> DataFrame:
+    """Distinct non-null values of ``column`` that are no id of ``parent``."""
+    named = tables[child].filter(F.col(column).isNotNull()).select(column).distinct()
+    return named.join(tables[parent].select(F.col("id").alias(column)), column, "left_anti")
+
+
 def dangling(tables: Mapping[str, DataFrame], child: str, column: str, parent: str) -> DataFrame:
     """Rows of ``child`` whose non-null ``column`` matches no id of ``parent``."""
-    ids = tables[parent].filter(F.col("id").isNotNull()).select(F.col("id").alias(column)).distinct()
-    return join_dimension(tables[child].filter(F.col(column).isNotNull()), ids, column, "left_anti")
+    return tables[child].join(missing_ids(tables, child, column, parent), column)
+
+
+class InvalidRows(ValueError):
+    """A write was refused because some of its rows break a rule of the table."""
+
+
+def require_valid(rows: DataFrame, name: str) -> None:
+    """Raise ``InvalidRows`` if a required value of table ``name`` is null or an id is repeated."""
+    nulls = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required_columns(name)]).first().asDict()
+    found = [f"{n} rows without {c}" for c, n in nulls.items() if n]
+    repeated = repeated_ids(rows).count()
+    if repeated:
+        found.append(f"{repeated} repeated ids")
+    if found:
+        raise InvalidRows(f"{name}: {', '.join(found)}")
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -104,16 +124,12 @@ def rules() -> list[tuple[str, str, str]]:
 def flag_violations(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     """Every row of one table that breaks a rule, once per rule it breaks.
 
-    The table is read once: repeated ids and each referenced id set are
-    joined on as flags (the id sets are de-duplicated, so a repeated parent
-    id cannot multiply rows, and a much-referenced parent is split out as a
-    hot key), the broken rules of each row are gathered in an array, and the
-    array is exploded. Adds ``check`` and ``column_name``.
+    Repeated ids and the ids that each reference misses are found first and
+    joined on as flags; both are few. The broken rules of each row are gathered
+    in an array, and the array is exploded. Adds ``check`` and ``column_name``.
     """
     t = tables[name]
-    flagged = join_measured(
-        t, repeated_ids(t).select("id", F.lit(True).alias("_dup_id")), "id", "left"
-    )
+    flagged = t.join(repeated_ids(t).select("id", F.lit(True).alias("_dup_id")), "id", "left")
     tests = [
         (("not_null", c), F.col(c).isNull()) for c in REQUIRED_COLUMNS[name]
     ]
@@ -121,16 +137,10 @@ def flag_violations(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     for child, column, parent in FOREIGN_KEYS:
         if child != name:
             continue
-        flag = f"_has_{column}"
-        ids = (
-            tables[parent]
-            .filter(F.col("id").isNotNull())
-            .select(F.col("id").alias(column))
-            .distinct()
-            .withColumn(flag, F.lit(True))
-        )
-        flagged = join_dimension(flagged, ids, column, "left", probe=t.select(column))
-        tests.append((("foreign_key", column), F.col(column).isNotNull() & F.col(flag).isNull()))
+        flag = f"_no_{column}"
+        missing = missing_ids(tables, child, column, parent).withColumn(flag, F.lit(True))
+        flagged = left_join_known(flagged, missing, column)
+        tests.append((("foreign_key", column), F.col(flag).isNotNull()))
     broken = F.array(
         *[
             F.when(cond, F.struct(F.lit(check).alias("check"), F.lit(col).alias("column_name")))

@@ -268,3 +268,22 @@ def author_stats(
         "likes_received",
         "average",
     )
+
+
+def activity_by_day(likes: DataFrame, follows: DataFrame) -> DataFrame:
+    """How many newly recorded likes and follows each user made on each UTC day.
+
+    A row delivered more than once (the same ``seq``) counts once.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("created_at") / 86_400_000_000).cast("int"))
+
+    def made(rows: DataFrame, is_like: int) -> DataFrame:
+        known = rows.filter(F.col("user_id").isNotNull()).select("seq", "user_id", day.alias("day")).dropDuplicates(["seq"])
+        return known.select("user_id", "day", F.lit(is_like).alias("is_like"))
+
+    return (
+        made(likes, 1)
+        .unionByName(made(follows, 0))
+        .groupBy("user_id", "day")
+        .agg(F.sum("is_like").cast("long").alias("num_likes"), F.sum(1 - F.col("is_like")).cast("long").alias("num_follows"))
+    )

@@ -30,8 +30,11 @@ def key_frame(table: DataFrame, keys: KeyInput, column: str) -> DataFrame:
 
 
 def restrict(table: DataFrame, column: str, keys: KeyInput) -> DataFrame:
-    """Rows of ``table`` whose ``column`` equals some key, each once, columns unchanged."""
-    return table.join(key_frame(table, keys, column), column, "left_semi").select(
+    """Rows of ``table`` whose ``column`` equals some key, each once, columns unchanged.
+
+    Keys are reduced to distinct ones first, so that a much-repeated key is shuffled once for each task.
+    """
+    return table.join(key_frame(table, keys, column).distinct(), column, "left_semi").select(
         *table.columns
     )
 

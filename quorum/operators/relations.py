@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorum.functions.joins import join_dimension
+from quorum.functions.joins import left_join_known
 
 
 def _names(users: DataFrame, id_as: str, fname_as: str = "fname", lname_as: str = "lname"):
@@ -57,9 +57,8 @@ def parent_reply(replies: DataFrame) -> DataFrame:
         F.col("user_id").alias("parent_user_id"),
         F.col("body").alias("parent_body"),
     )
-    return replies.select(F.col("id").alias("reply_id"), "parent_id").join(
-        parents, "parent_id", "left"
-    ).select(
+    children = replies.select(F.col("id").alias("reply_id"), "parent_id")
+    return left_join_known(children, parents, "parent_id").select(
         "reply_id",
         "parent_id",
         "grandparent_id",
@@ -70,11 +69,8 @@ def parent_reply(replies: DataFrame) -> DataFrame:
 
 
 def _edge_users(edges: DataFrame, users: DataFrame) -> DataFrame:
-    return join_dimension(
-        edges.filter(F.col("question_id").isNotNull()).select("question_id", "user_id"),
-        _names(users, "user_id"),
-        "user_id",
-    ).select("question_id", "user_id", "fname", "lname")
+    known = edges.filter(F.col("question_id").isNotNull()).select("question_id", "user_id")
+    return known.join(_names(users, "user_id"), "user_id").select("question_id", "user_id", "fname", "lname")
 
 
 def question_followers(follows: DataFrame, users: DataFrame) -> DataFrame:
@@ -95,11 +91,8 @@ def _question_cols(questions: DataFrame) -> DataFrame:
 
 def followed_questions(follows: DataFrame, questions: DataFrame) -> DataFrame:
     """The question behind every follow row, with the question's own author."""
-    return join_dimension(
-        follows.filter(F.col("user_id").isNotNull()).select("user_id", "question_id"),
-        _question_cols(questions),
-        "question_id",
-    ).select("user_id", "question_id", "title", "body", "author_id")
+    known = follows.filter(F.col("user_id").isNotNull()).select("user_id", "question_id")
+    return known.join(_question_cols(questions), "question_id").select("user_id", "question_id", "title", "body", "author_id")
 
 
 def liked_questions(likes: DataFrame, questions: DataFrame) -> DataFrame:
@@ -108,9 +101,8 @@ def liked_questions(likes: DataFrame, questions: DataFrame) -> DataFrame:
     Pairs are de-duplicated before the join, so repeated likes never reach it.
     """
     pairs = likes.filter(F.col("user_id").isNotNull() & F.col("question_id").isNotNull())
-    probe = pairs.select("question_id")
     pairs = pairs.select("user_id", "question_id").dropDuplicates()
-    return join_dimension(pairs, _question_cols(questions), "question_id", probe=probe).select(
+    return pairs.join(_question_cols(questions), "question_id").select(
         "user_id", "question_id", "title", "body", "author_id"
     )
 
@@ -130,9 +122,7 @@ def liker_author_pairs(likes: DataFrame, questions: DataFrame) -> DataFrame:
         F.col("id").alias("question_id"), F.col("user_id").alias("author_id")
     )
     return (
-        join_dimension(
-            per_question, authored, "question_id", probe=likes.select("question_id")
-        )
+        per_question.join(authored, "question_id")
         .groupBy("liker_id", "author_id")
         .agg(F.sum("n").cast("long").alias("num_likes"))
     )
@@ -154,10 +144,9 @@ def reply_thread_view(replies: DataFrame, users: DataFrame, questions: DataFrame
     ).select("parent_id", "parent_fname", "parent_lname")
     titles = questions.select(F.col("id").alias("question_id"), F.col("title").alias("question_title"))
     bodies = replies.select(F.col("id").alias("reply_id"), "body")
+    named = links.join(_names(users, "user_id", "author_fname", "author_lname"), "user_id", "left")
     return (
-        links.join(_names(users, "user_id", "author_fname", "author_lname"), "user_id", "left")
-        .join(titles, "question_id", "left")
-        .join(parent_author, "parent_id", "left")
+        left_join_known(left_join_known(named, titles, "question_id"), parent_author, "parent_id")
         .join(bodies, "reply_id", "inner")
         .select(
             "reply_id",
@@ -177,5 +166,5 @@ def unanswered_questions(questions: DataFrame, replies: DataFrame) -> DataFrame:
     """Questions no reply names; replies with a null or dangling question answer nothing."""
     answered = replies.filter(F.col("question_id").isNotNull()).select(
         F.col("question_id").alias("id")
-    )
+    ).distinct()
     return questions.join(answered, "id", "left_anti").select(*questions.columns)

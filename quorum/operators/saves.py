@@ -1,8 +1,8 @@
 """Applying batches of record saves to a table, as if made one at a time.
 
 A save with a null id inserts a record; a save with an id overwrites every
-value column of that record. Saves act in ascending ``seq``. Rows equal in
-every column are one save delivered twice. The batch result is:
+value column of that record. Saves act in ascending ``seq``. Rows with one
+``seq`` are one save delivered more than once. The batch result is:
 
 * failed saves (a required value is null) change nothing and are
   quarantined with the reason; so are updates naming an id the table did
@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quorum.functions.joins import join_measured
 from quorum.functions.numbering import number_in_order
 from quorum.session import cut_lineage
 
@@ -29,6 +28,7 @@ from quorum.session import cut_lineage
 SAVE_RULES = {
     "users": (["fname", "lname"], ["fname", "lname"]),
     "questions": (["title", "body", "user_id"], ["title", "body"]),
+    "replies": (["parent_id", "question_id", "user_id", "body"], ["user_id", "body"]),
 }
 
 
@@ -60,7 +60,7 @@ def _sort_saves(known: DataFrame, saves: DataFrame, table_name: str):
     with the reason "unknown id".
     """
     values, required = SAVE_RULES[table_name]
-    tagged = saves.dropDuplicates().withColumn("reason", _reason(required))
+    tagged = saves.dropDuplicates(["seq"]).withColumn("reason", _reason(required))
     failed = tagged.filter(F.col("reason") != "")
     ok = tagged.filter(F.col("reason") == "").drop("reason")
     updates = ok.filter(F.col("id").isNotNull())
@@ -82,11 +82,11 @@ def _winners(updates: DataFrame, values: list[str]) -> DataFrame:
 def _assemble(table: DataFrame, winners: DataFrame, numbered: DataFrame, values: list[str]) -> DataFrame:
     """The table with the winning updates written over their rows and the inserts appended.
 
-    ``winners`` should be materialised: it is both measured and unioned.
+    ``winners`` should be materialised, as it is read twice.
     """
     cols = ["id", *values]
     return (
-        join_measured(table.select(*cols), winners.select("id"), "id", "left_anti")
+        table.select(*cols).join(winners.select("id"), "id", "left_anti")
         .unionByName(winners.select(*cols))
         .unionByName(numbered.select(*cols))
     )
@@ -100,6 +100,13 @@ def apply_saves(table: DataFrame, saves: DataFrame, table_name: str) -> SaveResu
     return SaveResult(new_table, numbered.select("seq", "id"), quarantine)
 
 
+def inserted_ids(table: DataFrame, saves: DataFrame, table_name: str) -> DataFrame:
+    """(seq, id) for every successful insert of a batch, without applying its updates."""
+    _, required = SAVE_RULES[table_name]
+    inserts = saves.select("seq", "id", *required).filter("id is null").dropna(subset=required).dropDuplicates(["seq"])
+    return number_in_order(inserts.select("seq"), [F.col("seq").asc()], "id", start=max_id(table) + 1).select("seq", "id")
+
+
 @dataclass
 class SaveState:
     """What the saves received so far have established over a fixed base table.
@@ -182,7 +189,7 @@ def bulk_load(table: DataFrame, saves: DataFrame, table_name: str) -> BulkLoad:
     otherwise ids follow seq order after the table's largest id.
     """
     values, required = SAVE_RULES[table_name]
-    source = saves.filter(F.col("id").isNull()).drop("id").dropDuplicates()
+    source = saves.filter(F.col("id").isNull()).drop("id").dropDuplicates(["seq"])
     bad = F.lit(False)
     for c in required:
         bad = bad | F.col(c).isNull()

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quorum.functions.joins import left_join_known
 from quorum.session import cut_lineage
 
 # 2**64 exceeds any possible depth; more steps than this means a cycle.
@@ -29,7 +30,7 @@ def _links(replies: DataFrame) -> DataFrame:
     existing = replies.select(F.col("id").alias("parent_id")).withColumn(
         "has_parent", F.lit(True)
     )
-    return nodes.join(existing, "parent_id", "left").select(
+    return left_join_known(nodes, existing, "parent_id").select(
         "id", "parent_id", F.coalesce("has_parent", F.lit(False)).alias("has_parent")
     )
 

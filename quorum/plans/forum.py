@@ -276,3 +276,9 @@ def approx_like_count_quantiles(spark, tables_dir):
 
 def approx_most_liked(spark, tables_dir, n=10):
     return approx.approx_most_liked(_t(spark, tables_dir, "questions"), _t(spark, tables_dir, "question_likes"), n)
+
+
+def user_activity_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likes and follows that each user made on each day (UTC)."""
+    likes, follows = _t(spark, tables_dir, "new_likes"), _t(spark, tables_dir, "new_follows")
+    return engagement.activity_by_day(likes, follows)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorum.operators import checks, engagement, saves
-from quorum.functions.joins import join_measured
+from quorum.functions.numbering import number_in_order
 from quorum.operators.checks import repeated_ids, required_columns
 from quorum.plans.forum import forum_tables
 from quorum.schema import ALL_TABLES, FORUM_TABLES
@@ -44,17 +44,17 @@ def for_each_table(work):
 
 
 def classify_rows(table: DataFrame, name: str) -> DataFrame:
-    """Add ``reason``: empty for a row that may be stored, else why it is rejected.
+    """Add ``reason``: null for a row that may be stored, else why it is rejected.
 
     A row is rejected for a null required column, or when its id is held by
     more than one row (then every row with that id goes). Repeated ids are
     found by a grouped count and joined back, so a hot id is combined map-side.
     """
     dup = repeated_ids(table).select("id", F.lit(True).alias("_repeated"))
-    flagged = join_measured(table, dup, "id", "left")
+    flagged = table.join(dup, "id", "left")
     reasons = [F.when(F.col(c).isNull(), F.lit(f"null {c}")) for c in required_columns(name)]
     reasons.append(F.when(F.col("_repeated"), F.lit("repeated id")))
-    return flagged.withColumn("reason", F.concat_ws(", ", *reasons)).select(
+    return flagged.withColumn("reason", F.nullif(F.concat_ws(", ", *reasons), F.lit(""))).select(
         *table.columns, "reason"
     )
 
@@ -67,18 +67,10 @@ def load_forum_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
     store = _store(spark, "load_forum_tables", out_dir)
 
     def load(name: str):
-        classified = classify_rows(read_table(spark, tables_dir, name), name).withColumn(
-            "status", F.when(F.col("reason") == "", "loaded").otherwise("rejected")
-        )
         # One pass writes both the loaded rows and the quarantine.
-        paths = store.write_split(
-            classified,
-            "status",
-            {"loaded": (name, [c for c in classified.columns if c not in ("reason", "status")]),
-             "rejected": (f"{name}_quarantine", [c for c in classified.columns if c != "status"])},
-        )
+        _, rejected_path = store.write_split(classify_rows(read_table(spark, tables_dir, name), name), name)
         loaded = store.read(name, ALL_TABLES[name]).count()
-        rejected = spark.read.parquet(paths["rejected"]).count() if paths["rejected"] else 0
+        rejected = spark.read.parquet(rejected_path).count() if rejected_path else 0
         return (name, loaded + rejected, loaded, rejected)
 
     rows = for_each_table(load)
@@ -118,11 +110,53 @@ def apply_question_saves(
     return spark.read.schema(ALL_TABLES["questions"]).parquet(path)
 
 
+def apply_reply_saves(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the batch of reply saves; returns the new replies table as stored."""
+    store = _store(spark, "apply_reply_saves", out_dir)
+    path = _apply(spark, tables_dir, store, "replies", "reply_saves")
+    return spark.read.schema(ALL_TABLES["replies"]).parquet(path)
+
+
+def write_table(spark: SparkSession, rows: DataFrame, table_name: str, out_dir: str) -> DataFrame:
+    """Store ``rows`` as the new version of a forum table, or refuse them all.
+
+    The rows are written first and checked as stored. A null in a required column
+    or a repeated id raises ``InvalidRows``; nothing is published then and the
+    previous version stays the current one.
+    """
+    store = SnapshotStore(spark, out_dir)
+    schema = ALL_TABLES[table_name]
+    path = store.write(table_name, rows.select(*schema.fieldNames()), publish=False)
+    stored = spark.read.schema(schema).parquet(path)
+    checks.require_valid(stored, table_name)
+    store.publish({table_name: path})
+    return stored
+
+
+def load_likes_and_follows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append newly recorded likes and follows under new ids that follow the order of recording.
+
+    Returns the added rows: table_name, id, seq, user_id, question_id.
+    """
+    store = _store(spark, "load_likes_and_follows", out_dir)
+    versions, added = {}, []
+    for target, source in (("question_likes", "new_likes"), ("question_follows", "new_follows")):
+        table = read_table(spark, tables_dir, target)
+        fresh = read_table(spark, tables_dir, source).select("seq", "user_id", "question_id").dropDuplicates(["seq"])
+        numbered = number_in_order(fresh, [F.col("seq").asc()], "id", start=saves.max_id(table) + 1)
+        path = store.write(f"{target}_added", numbered.select("id", "seq", "user_id", "question_id"), publish=False)
+        rows = spark.read.schema("id long, seq long, user_id long, question_id long").parquet(path)
+        versions[target] = store.write(target, table.unionByName(rows.drop("seq")), publish=False)
+        added.append(rows.select(F.lit(target).alias("table_name"), "id", "seq", "user_id", "question_id"))
+    store.publish(versions)
+    return added[0].unionByName(added[1])
+
+
 def insert_user_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(seq, id) of every successful insert in the batch of user saves."""
     users = read_table(spark, tables_dir, "users")
     batch = read_table(spark, tables_dir, "user_saves")
-    return saves.apply_saves(users, batch, "users").inserted
+    return saves.inserted_ids(users, batch, "users")
 
 
 def bulk_load_questions(

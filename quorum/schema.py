@@ -49,6 +49,23 @@ QUESTION_SAVES = _fields(
     ("user_id", LongType()),
 )
 
+REPLY_SAVES = _fields(
+    ("seq", LongType()),
+    ("saved_at", TimestampType()),
+    ("id", LongType()),
+    ("parent_id", LongType()),
+    ("question_id", LongType()),
+    ("user_id", LongType()),
+    ("body", StringType()),
+)
+# Likes and follows as recorded, before they have an id.
+NEW_EDGES = _fields(
+    ("seq", LongType()),
+    ("created_at", TimestampType()),
+    ("user_id", LongType()),
+    ("question_id", LongType()),
+)
+
 # The five store tables, in the order the forum declares them.
 FORUM_TABLES = {
     "users": USERS,
@@ -58,9 +75,10 @@ FORUM_TABLES = {
     "question_likes": QUESTION_LIKES,
 }
 
-SAVE_BATCHES = {"user_saves": USER_SAVES, "question_saves": QUESTION_SAVES}
+SAVE_BATCHES = {"user_saves": USER_SAVES, "question_saves": QUESTION_SAVES, "reply_saves": REPLY_SAVES}
+NEW_ROWS = {"new_likes": NEW_EDGES, "new_follows": NEW_EDGES}
 
-ALL_TABLES = {**FORUM_TABLES, **SAVE_BATCHES}
+ALL_TABLES = {**FORUM_TABLES, **SAVE_BATCHES, **NEW_ROWS}
 
 # Columns declared NOT NULL besides each table's primary key `id`.
 REQUIRED_COLUMNS = {

@@ -2,28 +2,28 @@
 
 Tables are immutable Parquet folders. Writing a new version of a table never
 touches the folder being read; once the new folder is complete, a row naming
-it is appended to the store's manifest (itself a Parquet table). Readers take
-the newest manifest row, so a half-written version is never visible and the
-previous one stays readable until then. The manifest also records finished
+it is appended to the store's manifest (itself a Parquet table). Rows are
+numbered, and readers take the highest number: a half-written version is never
+visible, and no clock decides which version is the newest. The manifest also records finished
 steps of multi-step jobs, so a restarted job can skip them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from quorum.sources.tables import if_written
 
 _MANIFEST = StructType(
     [
         StructField("kind", StringType(), False),
         StructField("name", StringType(), False),
         StructField("path", StringType(), True),
-        StructField("written_at", TimestampType(), False),
+        StructField("version", LongType(), False),
     ]
 )
 
@@ -42,8 +42,9 @@ class SnapshotStore:
 
     def _record_many(self, entries: list[tuple[str, str, str | None]]) -> None:
         """Append manifest rows in one small write; readers see all of them or none."""
-        now = dt.datetime.now(dt.timezone.utc)
-        rows = [(kind, name, path, now) for kind, name, path in entries]
+        manifest = self._manifest()
+        last = manifest.agg(F.max("version")).first()[0] if manifest is not None else None
+        rows = [(kind, name, path, (last or 0) + 1) for kind, name, path in entries]
         # Each record is its own folder, so concurrent writers never share a
         # temporary output folder.
         self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode(
@@ -51,10 +52,7 @@ class SnapshotStore:
         ).parquet(f"{self.manifest_path}/{uuid.uuid4().hex}")
 
     def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_MANIFEST).parquet(f"{self.manifest_path}/*")
-        except AnalysisException:
-            return None
+        return if_written(lambda: self.spark.read.schema(_MANIFEST).parquet(f"{self.manifest_path}/*"))
 
     def _latest(self, kind: str, name: str):
         manifest = self._manifest()
@@ -62,7 +60,7 @@ class SnapshotStore:
             return None
         rows = (
             manifest.filter((F.col("kind") == kind) & (F.col("name") == name))
-            .orderBy(F.col("written_at").desc())
+            .orderBy(F.col("version").desc())
             .limit(1)
             .collect()
         )
@@ -94,32 +92,21 @@ class SnapshotStore:
         if versions:
             self._record_many([("table", t, p) for t, p in versions.items()])
 
-    def write_split(
-        self, df: DataFrame, column: str, tables: dict[str, tuple[str, list[str]]]
-    ) -> dict[str, str | None]:
-        """Write ``df`` once, split by the values of ``column`` into several tables.
+    def write_split(self, df: DataFrame, table: str, reason: str = "reason") -> tuple[str | None, str | None]:
+        """Write ``df`` once, as a version of ``table`` and one of ``<table>_quarantine``.
 
-        ``tables`` maps each value to (table name, columns kept). Each part is
-        published as a version of its table; a value with no rows gets an
-        empty version. Returns the folder of each value (None when empty).
+        Rows without a ``reason`` are the table's; they are stored under its own
+        columns only. Returns both folders, None for one that got no rows.
         """
         path = f"{self.root}/_split/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").partitionBy(column).parquet(path)
-        out: dict[str, str | None] = {}
-        versions: dict[str, str] = {}
-        for value, (table, cols) in tables.items():
-            part = f"{path}/{column}={value}"
-            try:
-                self.spark.read.parquet(part).limit(0).collect()
-            except AnalysisException:
-                empty = self.spark.createDataFrame([], df.select(*cols).schema)
-                versions[table] = self.write(table, empty, publish=False)
-                out[value] = None
-                continue
-            versions[table] = part
-            out[value] = part
-        self.publish(versions)
-        return out
+        split = df.withColumn("status", F.when(F.col(reason).isNull(), "loaded").otherwise("rejected"))
+        split.write.mode("errorifexists").partitionBy("status", reason).parquet(path)
+        # Spark's name for the folder of rows whose partition column is null.
+        parts = {table: f"{path}/status=loaded/{reason}=__HIVE_DEFAULT_PARTITION__", f"{table}_quarantine": f"{path}/status=rejected"}
+        found = {name: part for name, part in parts.items() if if_written(lambda: self.spark.read.schema(df.schema).parquet(part)) is not None}
+        empty = {table: df.drop(reason), f"{table}_quarantine": df}
+        self.publish({name: found.get(name) or self.write(name, empty[name].limit(0), publish=False) for name in parts})
+        return found.get(table), found.get(f"{table}_quarantine")
 
     def latest_path(self, table: str) -> str | None:
         row = self._latest("table", table)

@@ -7,8 +7,9 @@ inferred, so a column written with another type fails loudly at read time.
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quorum.schema import ALL_TABLES
@@ -26,9 +27,22 @@ def read_tables(spark: SparkSession, tables_dir: str, *tables: str) -> list[Data
     return [read_table(spark, tables_dir, t) for t in tables]
 
 
-def _stream_glob(path: str) -> str:
+def if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None when its path does not exist; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _stream_glob(spark: SparkSession, path: str) -> str:
     """A file source needs a folder or a glob; a single file becomes a glob matching it."""
-    if os.path.isfile(path):
+    context = spark.sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(context._jsc.hadoopConfiguration())
+    if files.exists(location) and files.getFileStatus(location).isFile():
         head, tail = path[:-1], path[-1]
         return f"{head}[{tail}]"
     return path
@@ -41,4 +55,4 @@ def stream_table(
     reader = spark.readStream.schema(ALL_TABLES[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_stream_glob(path))
+    return reader.parquet(_stream_glob(spark, path))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quorum.sources.tables import if_written
+
 BATCH = "batch_id"
 
 
@@ -18,13 +19,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_versions(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read
-        if schema:
-            reader = reader.schema(f"{schema}, {BATCH} bigint")
-        return reader.option("basePath", path).parquet(path)
-    except AnalysisException:
-        return None
+    """All versions written to ``path``, or None when there is none yet."""
+    reader = spark.read.schema(f"{schema}, {BATCH} bigint") if schema else spark.read
+    return if_written(lambda: reader.option("basePath", path).parquet(path))
 
 
 def latest_per_key(versions: DataFrame, keys: list[str], upto: int | None = None) -> DataFrame:
@@ -47,7 +44,7 @@ def latest_version(versions: DataFrame | None, before: int | None = None) -> Dat
         versions = versions.filter(F.col(BATCH) < before)
     newest = versions.agg(F.max(BATCH)).first()[0]
     if newest is None:
-        return None
+        return versions.limit(0).drop(BATCH)
     return versions.filter(F.col(BATCH) == newest).drop(BATCH)
 
 

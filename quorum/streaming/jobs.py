@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quorum.functions.exprs import rank_top, truncated_div
-from quorum.functions.joins import join_measured
 from quorum.operators import saves as save_ops
 from quorum.schema import ALL_TABLES
 from quorum.session import new_run_dir
@@ -204,7 +203,7 @@ def author_karma_stream(
             "average", truncated_div("num_likes", "num_questions").cast("long")
         ).select("user_id", "num_likes", "num_questions", "average")
 
-    if read_versions(spark, karma_dir) is None:
+    if read_versions(spark, karma_dir, schema) is None:
         write_batch(with_average(authors.withColumn("num_likes", F.lit(0).cast("long"))), karma_dir, -1)
 
     likes = stream_table(spark, source, "question_likes", max_files_per_trigger).select("question_id")
@@ -219,7 +218,7 @@ def author_karma_stream(
             .groupBy("user_id")
             .agg(F.sum("n").cast("long").alias("_added"))
         )
-        current = join_measured(previous, received, "user_id", "left").withColumn(
+        current = previous.join(received, "user_id", "left").withColumn(
             "num_likes", F.col("num_likes") + F.coalesce(F.col("_added"), F.lit(0))
         )
         write_batch(with_average(current), karma_dir, batch_id)

@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorum.functions.joins import join_measured
 from quorum.operators.threads import resolve_pointers
 
 STATE_SCHEMA = "reply_id bigint, parent_id bigint, root_id bigint, depth bigint, root_parent bigint"
@@ -92,7 +91,7 @@ def add_replies(roots: DataFrame, replies: DataFrame) -> DataFrame:
         F.col("dist").alias("_shift"),
         F.col("root_parent").alias("_new_root_parent"),
     )
-    updated = join_measured(roots, moved, "root_id", "left").select(
+    updated = roots.join(moved, "root_id", "left").select(
         "reply_id",
         "parent_id",
         F.coalesce("_new_root", "root_id").alias("root_id"),

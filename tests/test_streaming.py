@@ -2,6 +2,7 @@
 
 import os
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -118,3 +119,15 @@ def test_thread_roots_with_children_first(spark, data_dir, scratch):
     got = streams.read_thread_roots(spark, out)
     expect = threads.reply_thread_roots(replies)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expect.collect()))
+
+
+def test_one_file_behind_a_uri_and_no_questions(spark, scratch):
+    from quorum.schema import ALL_TABLES
+
+    for name, rows in (("users", [(1, "Ines", "Moor")]), ("questions", []), ("question_likes", [(1, 1, 5), (2, 1, 5)])):
+        folder = f"{scratch}/parts/{name}"
+        spark.createDataFrame(rows, ALL_TABLES[name]).coalesce(1).write.parquet(folder)
+        (part,) = Path(folder).glob("part-*.parquet")
+        part.rename(f"{scratch}/{name}.parquet")
+    assert streams.stream_author_karma(spark, f"file:{scratch}", f"{scratch}/out").count() == 0
+    assert streams.stream_like_counts(spark, f"file:{scratch}", f"{scratch}/likes").count() == 0
