@@ -21,6 +21,8 @@ from quorum.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 CONTEXT_TOKENS = 1024
 TOXIC_FROM = 0.7
+# Labels that the toxicity model learns from, chosen by a hash of their doc_id.
+LEARNING_ROWS = 50_000
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -55,10 +57,18 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> ToxicityModel:
-    """Learn toxicity from the labelled two thirds of the documents."""
-    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    learned = docs.select("doc_id", "text").filter(id_remainder(F.col("doc_id"), 3) != 1)
-    return fit_toxicity(learned.join(labels, "doc_id"))
+    """Learn toxicity from up to ``LEARNING_ROWS`` labels, two thirds of the documents at most.
+
+    The labels are few enough to be sent to every task, so the texts are read where they lie.
+    """
+    labels = (
+        spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+        .filter((id_remainder(F.col("doc_id"), 3) != 1) & F.col("toxic").isin(0, 1))
+        .select("doc_id", "toxic")
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
+        .limit(LEARNING_ROWS)
+    )
+    return fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
 
 
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
