@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quorum.operators import approx, checks, engagement, lookups, relations, threads
 from quorum.schema import FORUM_TABLES
