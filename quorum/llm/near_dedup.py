@@ -3,18 +3,19 @@
 A document is a set of five-word shingles, weighted by how often each occurs in
 it and how rare it is in the corpus. Improved consistent weighted sampling draws
 samples such that two documents share each one with a probability equal to
-their weighted Jaccard similarity. Samples are banded, and every document is
-compared with the first and the last one of each of its bands. Large families
-of loosely similar documents would hide close copies in their bands, so each
-band comes in several depths: the deeper, the more samples it takes, and the
-closer are the documents that still meet. Work grows with the number of
-documents, not with the pairs in a family. The weighted Jaccard similarity
-itself, from whole texts, decides.
+their weighted Jaccard similarity. Samples are banded, each band in several
+depths: the deeper, the more samples it takes, and the closer are the documents
+that still meet. Every document is first compared with the first and the last
+one of each of its bands, which links most copies. Documents of a band that are
+still apart are then compared with each other, unless their samples differ too
+much: they are gathered in families, and a matrix product gives all similarities
+of a family at once. The weighted Jaccard similarity itself, from whole texts,
+decides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +43,10 @@ FREQUENCY_BUCKETS = 1 << 18
 RARITY = 0.25
 # Documents that one task compares with the same first document.
 GROUP_PART = 2_000
+# Larger bands and families are split in blocks, and every two blocks meet in a task: so many
+# documents of a band (samples only), and so many documents or shingles of a family (whole texts).
+BAND_BLOCK = 4_000
+FAMILY_BLOCK, FAMILY_SHINGLES = 1_000, 2_000_000
 
 # Weights are rounded to steps of 2 ** (1 / 8), up to 2 ** 24.
 _STEPS, _LEVELS = 8, 192
@@ -202,15 +207,163 @@ def _compare(texts: DataFrame, rarity) -> DataFrame:
     return texts.select("leader", "part", "node", "text").mapInArrow(run, "leader long, node long, similarity double")
 
 
-def _similar_pairs(docs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
-    """Links (a, b) between texts that share a band and are similar.
+def similarities(texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Weighted Jaccard similarity of every two documents, each hashes and weights."""
+    count = len(texts)
+    row = np.repeat(np.arange(count), [len(hashes) for hashes, _ in texts])
+    column = np.unique(np.concatenate([hashes for hashes, _ in texts]), return_inverse=True)[1]
+    weight = np.concatenate([weights for _, weights in texts])
+    total = np.bincount(row, weight, count)
+    shared = np.zeros((count, count))
+    order = np.argsort(column, kind="stable")
+    row, column, weight = row[order], column[order], weight[order]
+    while True:
+        # What all holders of a shingle have of it is shared by any two of them; the rest is left for the next turn.
+        times = np.bincount(column) if len(column) else np.zeros(0, np.int64)
+        own = times[column] > 1
+        row, column, weight = row[own], column[own], weight[own]
+        if not len(row):
+            break
+        starts = np.flatnonzero(np.concatenate([[True], column[1:] != column[:-1]]))
+        least = np.minimum.reduceat(weight, starts)
+        bounds = np.append(starts, len(column))
+        for low in range(0, len(starts), 1024):
+            high = min(low + 1024, len(starts))
+            span = slice(bounds[low], bounds[high])
+            held = np.zeros((count, high - low))
+            held[row[span], np.repeat(np.arange(high - low), np.diff(bounds[low : high + 1]))] = 1
+            shared += (held * least[low:high]) @ held.T
+        weight = weight - np.repeat(least, np.diff(bounds))
+        left = weight > 0
+        row, column, weight = row[left], column[left], weight[left]
+    union = total[:, None] + total - shared
+    return np.divide(shared, union, out=np.ones_like(shared), where=union > 0)
+
+
+def _spanning_links(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all that ``near`` (an item, other items: which of them are near it) connects."""
+    left, stack, a, b = np.arange(count), [], [], []
+    while len(left):
+        if not stack:
+            stack, left = [left[0]], left[1:]
+            continue
+        item = stack.pop()
+        chosen = near(item, left)
+        found, left = left[chosen], left[~chosen]
+        a.append(np.full(len(found), item))
+        b.append(found)
+        stack.extend(found)
+    return tuple(np.concatenate([np.zeros(0, np.int64), *part]) for part in (a, b))
+
+
+def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """Rows that are equal in the first ``keys`` columns, which must follow each other."""
+    open_key, parts = None, []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(keys)], 1)
+        edges = np.flatnonzero((values[1:] != values[:-1]).any(1)) + 1
+        for low, high in zip([0, *edges], [*edges, len(values)]):
+            key = tuple(values[low])
+            if parts and key != open_key:
+                yield pa.Table.from_batches(parts)
+                parts = []
+            open_key = key
+            parts.append(batch.slice(low, high - low))
+    if parts:
+        yield pa.Table.from_batches(parts)
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Deal the rows of each group to pairs (i, j) of its ``blocks``, such that every two rows meet."""
+    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("other")
+    met = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.withColumns({"i": F.least("own", other), "j": F.greatest("own", other)}).drop("own", "other", "blocks")
+
+
+def _band_ends(texts: DataFrame) -> DataFrame:
+    """Of each band that several texts share: its first and last text, and how many there are."""
+    bands = texts.select(F.explode("bands").alias("band"), "node").groupBy("band")
+    ends = bands.agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("members"))
+    return cut_lineage(ends.filter("low < high"))
+
+
+def _undecided_families(texts: DataFrame, ends: DataFrame, connected: DataFrame) -> DataFrame:
+    """Texts that may be similar to one that they are not connected to (columns node, family).
+
+    Two texts are in question when they share a band, neither is its first or
+    last one, and their samples agree often enough.
+    """
+    inner = texts.select(F.explode("bands").alias("band"), "node").join(ends.filter("members > 3"), "band")
+    inner = inner.filter("node <> low and node <> high").join(connected, "node", "left")
+    inner = cut_lineage(inner.select("band", "node", F.coalesce("component", "node").alias("component")))
+    parted = inner.groupBy("band").agg(
+        F.ceil(F.count(F.lit(1)) / BAND_BLOCK).cast("int").alias("blocks"),
+        F.min("component").alias("least"),
+        F.max("component").alias("most"),
+    )
+    members = inner.join(parted.filter("least < most").select("band", "blocks"), "band")
+    met = _in_blocks(members).join(texts.select("node", "samples"), "node")
+    met = met.select("band", "i", "j", "node", "component", "samples")
+    met = met.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches, 3):
+            node, component = (group.column(c).to_numpy() for c in ("node", "component"))
+            if (component == component[0]).all():
+                continue
+            samples = group.column("samples").combine_chunks().flatten().to_numpy().reshape(-1, SAMPLES)
+
+            def near(item: int, others: np.ndarray) -> np.ndarray:
+                apart = component[others] != component[item]
+                apart[apart] = (samples[others[apart]] == samples[item]).sum(1) >= LEAST_AGREEMENT * SAMPLES
+                return apart
+
+            a, b = _spanning_links(len(node), near)
+            first = ~np.isin(a, b)  # every other text is the second one of a link
+            own, other = np.append(b, a[first]), np.append(a, b[first])
+            columns = [pa.array(node[own]), pa.array(component[own]), pa.array(component[other])]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "a", "b"])
+
+    links = cut_lineage(met.mapInArrow(run, "node long, a long, b long").distinct())
+    # Components that may belong together make a family; only their texts in question are compared.
+    joined = connected_components(links.select("a", "b")).select(F.col("node").alias("a"), F.col("component").alias("family"))
+    found = links.select("node", "a").distinct().join(joined, "a", "left")
+    return cut_lineage(found.select("node", F.coalesce("family", "a").alias("family")))
+
+
+def _links_within(families: DataFrame, docs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
+    """Links (a, b) that connect the similar texts of each family, after comparing every two of them."""
+    known = families.join(texts.select("node", "doc_id", "shingles"), "node")
+    blocks = F.greatest(F.count(F.lit(1)) / FAMILY_BLOCK, F.sum("shingles") / FAMILY_SHINGLES)
+    sizes = known.groupBy("family").agg(F.greatest(F.ceil(blocks), F.lit(1)).cast("int").alias("blocks"))
+    roles = cut_lineage(_in_blocks(known.join(sizes, "family")).select("family", "i", "j", "node", "doc_id"))
+    same = docs["node"].eqNullSafe(roles["node"]) & docs["doc_id"].eqNullSafe(roles["doc_id"])
+    met = docs.join(roles, same).select("family", "i", "j", roles["node"], "text")
+    met = met.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches, 3):
+            node, own = group.column("node").to_numpy(), []
+            for shingles in read_shingles(group.column("text")):
+                weights = np.exp2(_levels(shingles, rarity.value) / _STEPS)
+                own += [(shingles.hashes[x:y], weights[x:y]) for x, y in zip(shingles.bounds, shingles.bounds[1:])]
+            similar = similarities(own) >= SIMILARITY
+            a, b = _spanning_links(len(node), lambda item, others: similar[item, others])
+            yield pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b])], names=["a", "b"])
+
+    return met.mapInArrow(run, "a long, b long")
+
+
+def _similar_pairs(docs: DataFrame, texts: DataFrame, ends: DataFrame, rarity) -> DataFrame:
+    """Links (a, b) between texts and the first and last text of their bands, where these are similar.
 
     ``docs`` has doc_id, node and text; ``texts`` has one row for each node, with doc_id, samples and bands.
     """
     bands = texts.select(F.explode("bands").alias("band"), "node")
-    ends = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    # Written out, so that Spark may split the rows of a large band in the join.
-    members = bands.join(cut_lineage(ends), "band")
+    # The ends are written out, so that Spark may split the rows of a large band in the join.
+    members = bands.join(ends, "band")
     pairs = members.select(F.explode(F.array("low", "high")).alias("leader"), "node").filter("leader <> node").distinct()
     agreement = F.aggregate(
         F.zip_with("own", "other", lambda x, y: (x == y).cast("int")), F.lit(0), lambda total, x: total + x
@@ -274,22 +427,28 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                         *(batch.column(i).slice(at, len(samples)) for i in range(2)),
                         _lists(mix(samples).astype(np.uint16).view(np.int16), known),
                         _lists(band_keys(samples).view(np.int64), known),
+                        pa.array(np.diff(shingles.bounds)),
                     ],
-                    names=["doc_id", "node", "samples", "bands"],
+                    names=["doc_id", "node", "samples", "bands", "shingles"],
                 )
                 at += len(samples)
 
-    source.mapInArrow(sample, "doc_id long, node long, samples array<short>, bands array<long>").write.parquet(
+    source.mapInArrow(sample, "doc_id long, node long, samples array<short>, bands array<long>, shingles long").write.parquet(
         f"{work}/samples"
     )
     sampled = spark.read.parquet(f"{work}/samples")
     # The smallest id speaks for equal texts.
     texts = cut_lineage(
         sampled.groupBy("node").agg(
-            F.min("doc_id").alias("doc_id"), F.first("samples").alias("samples"), F.first("bands").alias("bands")
+            F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("samples", "bands", "shingles")]
         )
     )
-    connected = connected_components(_similar_pairs(source, texts, rarity))
+    ends = _band_ends(texts)
+    connected = connected_components(_similar_pairs(source, texts, ends, rarity))
+    families = _undecided_families(texts, ends, connected)
+    if not families.isEmpty():
+        links = _links_within(families, source, texts, rarity)
+        connected = connected_components(links.union(connected.select("node", "component")))
     members = sampled.select("doc_id", "node").join(connected, "node", "left")
     members = cut_lineage(members.withColumn("component", F.coalesce("component", "node")))
     groups = cut_lineage(

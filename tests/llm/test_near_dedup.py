@@ -2,8 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from quorum.llm.components import connected_components
-from quorum.llm.near_dedup import drop_near_copies, group_near_copies
+from quorum.llm import near_dedup
+from quorum.llm.near_dedup import drop_near_copies, group_near_copies, rarity_levels, read_shingles, similarity
 
 from .conftest import prose
 
@@ -31,6 +36,42 @@ def test_loosely_similar_documents_stay_apart(spark):
     assert drop_near_copies(docs).count() == 20
 
 
+@pytest.fixture(scope="module")
+def large_family(spark):
+    """Pairs of near copies amid a family of texts that are just not similar enough, and the groups by brute force."""
+    rng = random.Random(11)
+    base = prose(77, 300).split()
+
+    def edited(words, times):
+        words = list(words)
+        for _ in range(times):
+            words[rng.randrange(len(words))] = f"w{rng.random()}"
+        return words
+
+    texts = []
+    for _ in range(300):
+        one = edited(base, 5)
+        texts += [" ".join(one), " ".join(edited(one, 5))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    rarity = rarity_levels(docs)
+    (shingles,) = read_shingles(pa.array(texts))
+    weights = np.exp2(near_dedup._levels(shingles, rarity) / near_dedup._STEPS)
+    own = [(shingles.hashes[a:b], weights[a:b]) for a, b in zip(shingles.bounds, shingles.bounds[1:])]
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if group[a] != group[b] and similarity(own[a], own[b]) >= near_dedup.SIMILARITY:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 100
+    return docs, dict(enumerate(group))
+
+
+def test_large_family_matches_brute_force(large_family):
+    docs, expected = large_family
+    assert {r.doc_id: r.group_id for r in group_near_copies(docs).collect()} == expected
+
+
 def test_odd_documents(odd_docs, no_docs):
     groups = group_near_copies(odd_docs).collect()
     assert len(groups) == odd_docs.count()
