@@ -1,15 +1,17 @@
 """Finding benchmark questions in documents, re-parameterised ones included.
 
 Texts are reduced to templates: numbers, names and units become typed
-placeholders. Windows of template words are hash-joined between documents and
-benchmark items. A document holds an item when enough of the item's windows
-line up, and when what fills the placeholders changed consistently: a question
+placeholders. Texts are read twice: word by word, and with numbers such as 1,500
+and names of several words as one placeholder each. Windows of template words are
+hash-joined between documents and benchmark items. A document holds an item when
+enough of the item's windows line up, give or take a few words, and when what fills the placeholders changed consistently: a question
 whose every 5 became a 7 is the same question, one with unrelated fillers is not.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quorum.llm.text import Texts, find_words, hash_runs, hash_spans, runs_within, text_slices
+from quorum.llm.text import Texts, Words, find_words, hash_runs, hash_spans, mix, runs_within, text_slices
 
 # Template words in a window, and the least of them that are no placeholders.
 WINDOW = 8
 PLAIN_WORDS = 3
 # Share of an item's windows that must line up in a document.
 ITEM_SHARE = 0.5
+# Windows line up when their offsets differ by no more than half of this many words.
+DRIFT = 32
 # Share of placeholders that must be filled consistently.
 CONSISTENT_SHARE = 0.8
 
@@ -55,8 +59,26 @@ def _hash_words(words: list[str]) -> np.ndarray:
 _unit_hashes = np.sort(_hash_words(UNITS))
 
 
-def _windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of each template window: its text, its first word, its hash; and the filler of every word (0: none)."""
+def _joined(texts: Texts, words: Words, number: np.ndarray, name: np.ndarray) -> np.ndarray:
+    """Whether each word continues the number or name before it, as in 1,500 or Van Dyke."""
+    joined = np.zeros(len(number), bool)
+    if len(number) > 1:
+        low, high = words.ends[:-1], words.starts[1:]
+        blanks = np.concatenate([[0], np.cumsum((texts.data == 32) | ((texts.data - np.uint8(9)) < 5))])
+        between = np.where(high - low == 1, texts.data[low.clip(max=len(texts.data) - 1)], 0)
+        figures = number[:-1] & number[1:] & np.isin(between, [ord("."), ord(",")])
+        names = name[:-1] & name[1:] & ((blanks[high] - blanks[low] == high - low) | np.isin(between, [ord(c) for c in ".-'"]))
+        joined[1:] = figures | names
+        firsts = words.bounds[:-1]
+        joined[firsts[firsts < len(joined)]] = False
+    return joined
+
+
+def _windows(texts: Texts, join: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each template window: its text, its first word, its hash; and the filler of every word (0: none).
+
+    With ``join``, numbers and names of several words count as one word.
+    """
     words = find_words(texts, _in_word[texts.data])
     values = hash_spans(_lower[texts.data], words.starts, words.ends)
     first = texts.data[words.starts] if len(values) else np.zeros(0, np.uint8)
@@ -67,24 +89,31 @@ def _windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     unit = _unit_hashes[np.minimum(np.searchsorted(_unit_hashes, values), len(_unit_hashes) - 1)] == values
     template = np.where(number, _NUMBER, np.where(name, _NAME, np.where(unit, _UNIT, values)))
     slot = number | name | unit
-    starts = runs_within(words.bounds, WINDOW)
+    bounds = words.bounds
+    if join and len(values):
+        joined = _joined(texts, words, number, name)
+        begin = np.flatnonzero(~joined)
+        place = np.arange(len(values)) - np.repeat(begin, np.diff(np.append(begin, len(values))))
+        values = np.add.reduceat(mix(values + place.astype(np.uint64)), begin)
+        template, slot, bounds = template[begin], slot[begin], np.searchsorted(begin, bounds)
+    starts = runs_within(bounds, WINDOW)
     plain = np.concatenate([[0], np.cumsum(~slot)])
     starts = starts[plain[starts + WINDOW] - plain[starts] >= PLAIN_WORDS]
-    text = np.searchsorted(words.bounds, starts, "right") - 1
+    text = np.searchsorted(bounds, starts, "right") - 1
     fillers = np.where(slot, (values >> np.uint64(33)).astype(np.int64) + 1, 0).astype(np.int64)
     return text, starts, hash_runs(template, WINDOW)[starts] if len(starts) else np.zeros(0, np.uint64), fillers
 
 
 def _template_windows(rows: DataFrame, key: str, wanted) -> DataFrame:
-    """Windows of all texts (columns ``key``, a struct, and text): key, window, at, fillers, total."""
-    found = StructType.fromDDL("window long, at int, fillers array<int>, total int")
+    """Windows of all texts (columns ``key``, a struct, and text): key, joined, window, at, fillers, total."""
+    found = StructType.fromDDL("joined boolean, window long, at int, fillers array<int>, total int")
     schema = StructType([*rows.select(key).schema.fields, *found.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = wanted.value if wanted is not None else None
         for batch in batches:
-            for texts in text_slices(batch.column(1)):
-                text, starts, hashes, fillers = _windows(texts)
+            for texts, join in product(text_slices(batch.column(1)), (False, True)):
+                text, starts, hashes, fillers = _windows(texts, join)
                 total = np.bincount(text, minlength=texts.count)
                 at = starts
                 if bits is not None:
@@ -97,6 +126,7 @@ def _template_windows(rows: DataFrame, key: str, wanted) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(texts.first + text)),
+                        pa.array(np.full(len(at), join)),
                         pa.array(hashes.view(np.int64)),
                         pa.array(at.astype(np.int32)),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(inside.ravel().astype(np.int32))),
@@ -140,14 +170,32 @@ def find_benchmark_items(
         F.col(f"`{text}`").alias("text"),
     )
     doc_windows = _template_windows(rows, "doc", spark.sparkContext.broadcast(bits))
-    matched = doc_windows.select("doc", "window", F.col("at").alias("doc_at"), F.col("fillers").alias("found")).join(
-        item_windows.select("item", "window", "at", "fillers", "total"), "window"
+    matched = doc_windows.select("doc", "joined", "window", F.col("at").alias("doc_at"), F.col("fillers").alias("found")).join(
+        item_windows.select("item", "joined", "window", "at", "fillers", "total"), ["joined", "window"]
     )
     slots = F.filter(F.arrays_zip("fillers", "found"), lambda s: s["fillers"] != 0)
-    lined_up = matched.groupBy("doc", "item", (F.col("doc_at") - F.col("at")).alias("shift")).agg(
-        F.count_distinct("at").alias("windows"),
+    offsets = matched.groupBy("doc", "item", "joined", (F.col("doc_at") - F.col("at")).alias("shift")).agg(
+        F.max("total").alias("total"), F.collect_set(F.struct("at", slots.alias("slots"))).alias("matches")
+    )
+    # Each offset counts alone and with its neighbours: a filler of more words moves all that follows.
+    near = [F.floor((F.col("shift") + start) / DRIFT) for start in (0, DRIFT // 2)]
+    places = [F.struct(F.lit(i).alias("kind"), at.cast("long").alias("at")) for i, at in enumerate([F.col("shift"), *near])]
+    together = offsets.withColumn("place", F.explode(F.array(*places))).groupBy("doc", "item", "joined", "place").agg(
         F.max("total").alias("total"),
-        F.array_distinct(F.flatten(F.collect_set(slots))).alias("pairs"),
+        F.sort_array(F.collect_list(F.struct(F.size("matches").alias("n"), "shift", "matches")), asc=False).alias("offsets"),
+    )
+    # A window of the item that is found at several offsets counts where most others are.
+    matches = F.aggregate(
+        F.transform("offsets", lambda o: o["matches"]),
+        F.col("offsets")[0]["matches"],
+        lambda all_, own: F.concat(all_, F.filter(own, lambda m: ~F.array_contains(F.transform(all_, lambda k: k["at"]), m["at"]))),
+    )
+    lined_up = together.select("doc", "item", "total", matches.alias("matches")).select(
+        "doc",
+        "item",
+        "total",
+        F.size("matches").alias("windows"),
+        F.array_distinct(F.flatten(F.transform("matches", lambda m: m["slots"]))).alias("pairs"),
     )
     # Every filler of the item should have one counterpart in the document.
     values = F.size(F.array_distinct(F.transform("pairs", lambda p: p["fillers"])))

@@ -25,6 +25,13 @@ def test_other_numbers_names_and_units(spark):
     assert holding(spark, changed) == [(1, 7)]
 
 
+def test_fillers_of_more_words(spark):
+    longer = QUESTION.replace("12", "1,500").replace("3 ", "3.5 ").replace("Miller", "Van Dyke")
+    assert holding(spark, longer) == [(1, 7)]
+    plain = prose(9, 40).split()
+    assert holding(spark, " ".join([*plain[:20], "so", *plain[20:]]), " ".join(plain)) == [(1, 7)]
+
+
 def test_inconsistent_fillers(spark):
     question = " then ".join(f"add 5 to the sum of case {n}" for n in "abcdefgh")
     numbers = iter(range(10, 99))
