@@ -122,8 +122,39 @@ def _digest(value: str) -> int:
     return int.from_bytes(blake2b(value.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
+def _keep_wrappers(root: Element) -> None:
+    """Unmark the elements around the page's article, which a name like right-sidebar would drop.
+
+    The article is the longest element marked as article or main part.
+    """
+    marked: list[tuple[Element, list[Element]]] = []  # with the elements around each
+    sizes: dict[int, int] = {}
+    path: list[Element] = []
+    stack: list[tuple[Element, bool]] = [(root, False)]
+    while stack:
+        element, ready = stack.pop()
+        if ready:
+            path.pop()
+            sizes[id(element)] = sum(len(c) if isinstance(c, str) else sizes[id(c)] for c in element.children)
+            continue
+        if element.tag in ("article", "main") and not element.apart:
+            marked.append((element, list(path)))
+        path.append(element)
+        stack.append((element, True))
+        stack += [(c, False) for c in element.children if isinstance(c, Element)]
+    if not marked:
+        return
+    longest, around = max(marked, key=lambda m: sizes[id(m[0])])
+    if longest.tag == "main":  # most of it may be an article with wrappers of its own
+        inner = [m for m in marked if m[0].tag == "article" and longest in m[1] and 2 * sizes[id(m[0])] >= sizes[id(longest)]]
+        around = max(inner, key=lambda m: sizes[id(m[0])])[1] if inner else around
+    for element in around:
+        element.apart = False
+
+
 def _articles(root: Element) -> list[Element]:
     """The outermost elements marked as article, or else as main part, of a page."""
+    _keep_wrappers(root)
     for tag in ("article", "main"):
         found, stack = [], [root]
         while stack:

@@ -15,6 +15,18 @@ def test_article_text():
     assert main_text("a < b <i", set()) == "a < b <i"
 
 
+def test_wrappers_of_the_article_stay():
+    article = "<article><h1>Title</h1><p>A long enough story</p></article>"
+    teaser = "<aside><article>Other</article></aside>"
+    for page in (
+        f'<body class="right-sidebar">{article}{teaser}</body>',
+        f'<body><div class="content-sidebar-wrap">{article}</div>{teaser}</body>',
+        f'<body><main><div class="has-sidebar">{article}</div></main>{teaser}</body>',
+        f'<body class="search"><main><h1>Title</h1><p>A long enough story</p></main>{teaser}</body>',
+    ):
+        assert main_text(page, set()) == "Title\nA long enough story"
+
+
 def test_recurring_subtrees_are_removed_per_host(spark):
     box = "<div><p>Read more stories</p><p>Contact</p></div>"
     rows = [(i, f"https://Site.example.com/{i}", f"<body>{box}<div><p>Story {i}</p></div></body>") for i in range(30)]
