@@ -15,6 +15,8 @@ from quorum.llm.language_id import fit_languages, identify_languages
 from quorum.llm.near_dedup import group_near_copies
 from quorum.llm.personal_data import KINDS, find_personal_data, fit_tagger, label_by_pattern
 from quorum.llm.repeats import remove_repeats
+from quorum.llm.resampling import draw_documents
+from quorum.llm.simhash import group_by_fingerprint
 from quorum.llm.text import id_remainder
 from quorum.llm.token_counts import count_tokens
 from quorum.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -109,6 +111,18 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def benchmark_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twentieth of all documents that is drawn for its likeness to the benchmark."""
+    benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    drawn = draw_documents(documents(spark, tables_dir).select("doc_id", "text"), benchmark)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and the component that it links the document to."""
+    return group_by_fingerprint(documents(spark, tables_dir))
+
+
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return group_near_copies(documents(spark, tables_dir)).drop("text_key")
