@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quorum.llm.alignment import align_documents
 from quorum.llm.bpe import encode_documents
 from quorum.llm.decontamination import find_benchmark_items
 from quorum.llm.exact_dedup import find_copies
@@ -27,9 +28,9 @@ TOXIC_FROM = 0.7
 LEARNING_ROWS = 50_000
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The byte-level BPE vocabulary in ``folder`` (default: TOKENIZER_DIR)."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary file in ``folder`` (default: TOKENIZER_DIR), by default the byte-level BPE."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,6 +119,13 @@ def benchmark_like(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
 
 
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    aligned = align_documents(docs, tokenizer_file(), tokenizer_file(name="piece_bpe_32k.model"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
 def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of every document and the component that it links the document to."""
     return group_by_fingerprint(documents(spark, tables_dir))
