@@ -18,21 +18,21 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
-from tokenizers import Tokenizer
 
-from quorum.llm.bpe import _byte_letters
+from quorum.llm.bpe import _SPLIT, _byte_letters
 from quorum.llm.text import add_text_columns
 from quorum.session import cut_lineage
 
@@ -108,103 +108,155 @@ class LinkCounts(NamedTuple):
     counts: np.ndarray
     best: np.ndarray  # whether no other id of A is linked to this id of B more often
 
+    def find(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each pair is known, its count and whether it is a best one; zero for others."""
+        if not len(self.pairs):
+            nothing = np.zeros(len(pairs), np.int64)
+            return nothing.astype(bool), nothing, nothing
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        hit = self.pairs[at] == pairs
+        return hit, self.counts[at] * hit, self.best[at] * hit
+
 
 # What is known about each word: tokens of A and B, groups, links, links to a best
 # partner, sum of the links' counts, links within groups, and whether it has no tokens.
 _N_A, _N_B, _GROUPS, _LINKS, _BEST, _SUM, _SHARED, _BAD = range(8)
 
 
+def _pieces(text: str) -> Iterator[str]:
+    """A text divided at certain cuts, into parts of about ``PIECE_CHARS``."""
+    start = 0
+    while cut := _CUT.search(text, start + PIECE_CHARS):
+        yield text[start : cut.start()]
+        start = cut.end()
+    yield text[start:]
+
+
 class Aligner:
     """Both tokenizers, and the alignment of every word they have met."""
 
     def __init__(self, a_definition: str, b_model: bytes, known: LinkCounts | None = None):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process for each core
-        self.a = Tokenizer.from_str(a_definition)
-        self.a.encode_special_tokens = True
+        definition, letters = json.loads(a_definition), _byte_letters()
+        special = {t["content"] for t in definition.get("added_tokens", [])}
+        vocabulary = {t: i for t, i in definition["model"]["vocab"].items() if t not in special}
+        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.a_bytes[i] = bytes(letters[c] for c in token)
+        pattern = _SPLIT.format(L=r"\p{L}", N=r"\p{N}", S=r"\s")
+        ranks = {token: i for i, token in enumerate(self.a_bytes) if token}
+        self.a = tiktoken.Encoding("a", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=b_model)
-        letters = _byte_letters()
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, i in json.loads(a_definition)["model"]["vocab"].items():
-            self.a_bytes[i] = bytes(letters[c] for c in token) if letters.keys() >= set(token) else token.encode()
         pieces = [(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if byte else p.replace("▁", " ").encode() for p, byte in pieces]
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in table]) for table in (self.a_bytes, self.b_bytes))
+        # Every id as text, with each mark that can follow it.
+        self.written = [f"{i}{mark}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for mark in ",|;"]
         self.known = known
         self.forget()
 
     def forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.facts = np.zeros((1024, 8), np.int64)
-        self.pairs: list[np.ndarray] = []
+        self.pairs: list[np.ndarray] = []  # links of all words, in the order of their numbers
         self.spelled: list[str] = []
         self.unknown: dict[int, np.ndarray] = {}
 
-    def read(self, text: str) -> np.ndarray:
-        """The numbers of a text's words, in order. Numbers hold until the next ``forget``."""
-        found, start = [], 0
-        while start <= len(text):
-            cut = _CUT.search(text, start + PIECE_CHARS) if len(text) - start > PIECE_CHARS else None
-            end = cut.start() if cut else len(text)
-            words = _CUT.split(text[start:end])
-            new = [w for w in dict.fromkeys(words) if w not in self.numbers]
-            if new:
-                self._align(new)
-            found.append(np.array([self.numbers[w] for w in words]))
-            start = end + 1
-        return np.concatenate(found)
+    def read(self, texts: list[str]) -> list[np.ndarray]:
+        """The numbers of each text's words, in order. Numbers hold until the next ``forget``."""
+        found: list[list[np.ndarray]] = [[] for _ in texts]
+        held: list[tuple[int, list[str]]] = []
+
+        def look_up() -> None:
+            new = [w for w in dict.fromkeys(chain.from_iterable(words for _, words in held)) if w not in self.numbers]
+            # Words with white space or its sign at an end cannot be read in one go with others.
+            plain = [w for w in new if w and w == w.strip() and "▁" not in w]
+            if plain:
+                self._align(plain)
+            if len(plain) < len(new):
+                for word in new:
+                    if word not in self.numbers:
+                        self._align([word])
+            for row, words in held:
+                found[row].append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
+            held.clear()
+
+        size = 0
+        for row, text in enumerate(texts):
+            for piece in _pieces(text):
+                held.append((row, _CUT.split(piece)))
+                size += len(piece)
+                if size >= PIECE_CHARS:
+                    look_up()
+                    size = 0
+        look_up()
+        return [np.concatenate(parts) for parts in found]
 
     def _align(self, words: list[str]) -> None:
-        a_ids = [e.ids for e in self.a.encode_batch([" " + w for w in words], add_special_tokens=False)]
-        b_ids = self.b.encode(words, num_threads=1)
+        """Tokenize new words, one space apart, and note what is known about each."""
+        joined = " ".join(words)
+        a_ids, b_ids = self.a.encode_ordinary(" " + joined), self.b.encode(joined)
+        spelled = (" " + joined).encode()
+        bad = any(b"".join(map(t.__getitem__, ids)) != spelled for t, ids in ((self.a_bytes, a_ids), (self.b_bytes, b_ids)))
+        if bad and len(words) > 1:
+            self._align(words[: len(words) // 2])
+            self._align(words[len(words) // 2 :])
+            return
         first = len(self.numbers)
+        self.numbers.update(zip(words, range(first, first + len(words))))
         while first + len(words) > len(self.facts):
             self.facts = np.concatenate([self.facts, np.zeros_like(self.facts)])
-        for i, word in enumerate(words):
-            self.numbers[word] = first + i
-            spelled = (" " + word).encode()
-            if any(b"".join(map(t.__getitem__, ids)) != spelled for t, ids in ((self.a_bytes, a_ids[i]), (self.b_bytes, b_ids[i]))):
-                self.facts[first + i, _BAD] = 1
-                a_ids[i], b_ids[i] = [], []
-        # All words lie one after the other on one line of bytes.
-        a_flat, b_flat = (np.array([t for ids in found for t in ids], np.int64) for found in (a_ids, b_ids))
-        a_ends = np.cumsum([len(self.a_bytes[t]) for t in a_flat.tolist()], dtype=np.int64)
-        b_ends = np.cumsum([len(self.b_bytes[t]) for t in b_flat.tolist()], dtype=np.int64)
+        if bad:
+            self.facts[first, _BAD] = 1
+            self.spelled.append("")
+            return
+        a, b = np.array(a_ids, np.int64), np.array(b_ids, np.int64)
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        a_at, b_at = (np.concatenate([[0], np.searchsorted(ends, word_ends) + 1]) for ends in (a_ends, b_ends))
+
         links = overlap_links(a_ends, b_ends)
-        pairs = np.repeat(a_flat, np.diff(links.bounds)) * len(self.b_bytes) + b_flat[links.columns]
-        a_at, b_at = (np.cumsum([0, *map(len, found)]) for found in (a_ids, b_ids))
+        pairs = np.repeat(a, np.diff(links.bounds)) * len(self.b_bytes) + b[links.columns]
         link_at = links.bounds[a_at]
+        self.pairs.append(pairs)
         a_groups, b_groups = token_groups(a_ends, b_ends)
+        # A group can hold very many tokens of both, so its links are counted without making them.
+        shared = np.cumsum(_taken_cells(*_group_matrices(a_groups, b_groups)))
         facts = self.facts[first : first + len(words)]
         facts[:, _N_A], facts[:, _N_B], facts[:, _LINKS] = np.diff(a_at), np.diff(b_at), np.diff(link_at)
-        n_groups = int(a_groups[-1]) + 1 if len(a_groups) else 0
-        first_group = np.append(a_groups, n_groups)[a_at]
-        facts[:, _GROUPS] = np.diff(first_group)
-        # A group can hold very many tokens of both, so these links are counted without making them.
-        shared = np.concatenate([[0], np.cumsum(_taken_cells(*_group_matrices(a_groups, b_groups)))])
-        facts[:, _SHARED] = np.diff(shared[a_at])
-        self.pairs += np.split(pairs, link_at[1:-1])
+        facts[:, _GROUPS] = np.diff(a_groups[a_at[1:] - 1], prepend=-1)
+        facts[:, _SHARED] = np.diff(shared[a_at[1:] - 1], prepend=0)
         if self.known is None:
             return
-        self.spelled += self._spell(a_flat, a_groups, b_flat, b_groups, first_group)
-        at = np.minimum(np.searchsorted(self.known.pairs, pairs), len(self.known.pairs) - 1)
-        hit = self.known.pairs[at] == pairs if len(self.known.pairs) else np.zeros(len(pairs), bool)
-        for column, value in ((_SUM, self.known.counts), (_BEST, self.known.best)):
-            sums = np.zeros(len(pairs) + 1, np.int64)
-            sums[1:][hit] = value[at[hit]]
-            facts[:, column] = np.diff(np.cumsum(sums)[link_at])
+
+        self._spell(a, a_groups, b, b_groups, a_at + b_at)
+        hit, n, best = self.known.find(pairs)
+        facts[:, _SUM] = np.diff(np.cumsum(n)[link_at[1:] - 1], prepend=0)
+        facts[:, _BEST] = np.diff(np.cumsum(best)[link_at[1:] - 1], prepend=0)
         for i in np.unique(np.searchsorted(link_at, np.flatnonzero(~hit), "right") - 1).tolist():
             rest = slice(link_at[i], link_at[i + 1])
             self.unknown[first + i] = pairs[rest][~hit[rest]]
 
-    @staticmethod
-    def _spell(a_flat, a_groups, b_flat, b_groups, first_group) -> list[str]:
-        """The groups of each word, written as ``a1,a2|b1;a3|b2``."""
-        sides = []
-        for ids, groups in ((a_flat, a_groups), (b_flat, b_groups)):
-            at = np.searchsorted(groups, np.arange(first_group[-1] + 1)).tolist()
-            texts = list(map(str, ids.tolist()))
-            sides.append([",".join(texts[i:j]) for i, j in zip(at, at[1:])])
-        written = [f"{a}|{b}" for a, b in zip(*sides)]
-        return [";".join(written[i:j]) for i, j in zip(first_group.tolist(), first_group[1:].tolist())]
+    def _spell(self, a, a_groups, b, b_groups, at) -> None:
+        """Write the groups of each word as ``a1,a2|b1;a3|b2;``."""
+        a_last, b_last = (np.diff(groups, append=groups[-1] + 1) for groups in (a_groups, b_groups))
+        marked = np.concatenate([3 * a + a_last, 3 * b + 2 * b_last])
+        order = np.argsort(np.concatenate([2 * a_groups, 2 * b_groups + 1]), kind="stable")
+        texts = [self.written[i] for i in marked[order].tolist()]
+        bounds = at.tolist()
+        self.spelled += ["".join(texts[i:j]) for i, j in zip(bounds, bounds[1:])]
+
+
+def _row_groups(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Rows of a text column, about ``PIECE_CHARS`` at a time; a null text is empty."""
+    first, texts, size = 0, [], 0
+    for row, value in enumerate(column):
+        text = value.as_py() or ""
+        texts.append(text)
+        size += len(text)
+        if size >= PIECE_CHARS:
+            yield first, texts
+            first, texts, size = row + 1, [], 0
+    yield first, texts
 
 
 def _tokenizers(docs: DataFrame, a_file: str, b_file: str) -> Broadcast:
@@ -223,28 +275,26 @@ def count_links(docs: DataFrame, a_file: str, b_file: str, text: str = "text") -
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*files.value)
-        seen = np.zeros(1024, np.int64)
+        seen = np.zeros(0, np.int64)
 
         def report() -> pa.RecordBatch:
-            used = np.flatnonzero(seen)
-            links = [aligner.pairs[i] for i in used.tolist()]
-            times = np.repeat(seen[used], [len(p) for p in links])
-            pairs, place = np.unique(np.concatenate([*links, np.empty(0, np.int64)]), return_inverse=True)
-            counts = np.zeros(len(pairs), np.int64)
-            np.add.at(counts, place, times)
-            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "n"])
+            times = np.repeat(seen, aligner.facts[: len(seen), _LINKS])
+            pairs, place = np.unique(np.concatenate([*aligner.pairs, np.empty(0, np.int64)]), return_inverse=True)
+            counts = np.bincount(place, times, len(pairs)).astype(np.int64)
+            some = counts > 0
+            return pa.RecordBatch.from_arrays([pa.array(pairs[some]), pa.array(counts[some])], names=["pair", "n"])
 
         for batch in batches:
-            for value in batch.column(0):
-                words = aligner.read(value.as_py() or "")
-                if len(seen) < len(aligner.facts):
-                    seen = np.concatenate([seen, np.zeros(len(aligner.facts) - len(seen), np.int64)])
-                if not aligner.facts[words, _BAD].any() and value.as_py():
-                    np.add.at(seen, words, 1)
-                if len(aligner.numbers) > WORDS_KEPT:
+            for _, texts in _row_groups(batch.column(0)):
+                read = [words for text, words in zip(texts, aligner.read(texts)) if text]
+                good = [words for words in read if not aligner.facts[words, _BAD].any()]
+                seen = np.concatenate([seen, np.zeros(len(aligner.numbers) - len(seen), np.int64)])
+                if good:
+                    seen += np.bincount(np.concatenate(good), minlength=len(seen))
+                if len(seen) > WORDS_KEPT:
                     yield report()
                     aligner.forget()
-                    seen[:] = 0
+                    seen = np.zeros(0, np.int64)
         yield report()
 
     texts = docs.select(F.col(f"`{text}`").cast("string"))
@@ -263,7 +313,7 @@ def align_documents(
 ) -> DataFrame:
     """Replace ``text`` by the alignment of its tokens.
 
-    ``a_file`` is a byte-level BPE (tokenizers, JSON), ``b_file`` a SentencePiece BPE model. A
+    ``a_file`` is a byte-level BPE (JSON) with ids in the order of its merges, ``b_file`` a SentencePiece BPE model. A
     reads the text with a space in front, which B adds itself; special tokens written
     out in a text are plain text. Adds ``n_a`` and ``n_b`` (tokens), ``n_groups``, ``n_links``
     (overlaps of a token of A with one of B), ``n_best`` (links of an id of B to the id of A that
@@ -288,21 +338,19 @@ def align_documents(
         aligner = aligners[0]
         facts = np.zeros((len(column), 8), np.int64)
         groups, rest = [""] * len(column), [[]] * len(column)
-        for row, value in enumerate(column):
-            if not value.as_py():
-                continue
+        for first, texts in _row_groups(column):
             if len(aligner.numbers) > WORDS_KEPT:
                 aligner.forget()
-            words = aligner.read(value.as_py())
-            found = aligner.facts[words].sum(axis=0)
-            if found[_BAD]:
-                continue
-            facts[row] = found
-            numbers = words.tolist()
-            written = ";".join([aligner.spelled[i] for i in numbers])
-            groups[row] = hashlib.sha256(written.encode()).hexdigest() if digest else written
-            if aligner.unknown:
-                rest[row] = [p for i in numbers if i in aligner.unknown for p in aligner.unknown[i].tolist()]
+            for row, words in enumerate(aligner.read(texts), first):
+                found = aligner.facts[words].sum(axis=0)
+                if found[_BAD] or not texts[row - first]:
+                    continue
+                facts[row] = found
+                numbers = words.tolist()
+                written = "".join([aligner.spelled[i] for i in numbers])[:-1]
+                groups[row] = hashlib.sha256(written.encode()).hexdigest() if digest else written
+                if aligner.unknown:
+                    rest[row] = [p for i in numbers if i in aligner.unknown for p in aligner.unknown[i].tolist()]
         sums = [pa.array(facts[:, i]) for i in (_N_A, _N_B, _GROUPS, _LINKS, _BEST, _SUM, _SHARED)]
         return [*sums, pa.array(groups, pa.string()), pa.array(rest, pa.list_(pa.int64()))]
 

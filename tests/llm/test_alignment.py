@@ -106,10 +106,13 @@ def test_cuts_change_no_token(aligner, whole_texts, monkeypatch):
     marks = [" ", "  ", "\n", "\t", "　", "\x1f", "'", "s", "ll", "7", "é", "日", "🙂", "-", "word", "The"]
     for _ in range(300):
         text = "".join(rng.choice(marks) for _ in range(rng.randint(1, 80)))
-        words = aligner.read(text)
+        aligner.forget()
+        (words,) = aligner.read([text])
         a, b, a_ends, b_ends = whole_texts(text)
         assert aligner.facts[words].sum(axis=0)[:2].tolist() == [len(a), len(b)]
-        pairs = np.concatenate([aligner.pairs[i] for i in words.tolist()])
+        ends = np.cumsum(aligner.facts[: len(aligner.numbers), alignment._LINKS])
+        by_word = np.split(np.concatenate(aligner.pairs), ends[:-1])
+        pairs = np.concatenate([by_word[i] for i in words.tolist()])
         links, _ = walk(a, b, a_ends, b_ends)
         assert pairs.tolist() == [x * len(aligner.b_bytes) + y for x, y in links]
 
