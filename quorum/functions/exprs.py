@@ -110,3 +110,23 @@ def rank_top(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
 
     ranked = number_in_order(df, order, "rank", start=1)
     return ranked if n < 0 else ranked.filter(F.col("rank") <= n)
+
+
+def rank_top_within(df: DataFrame, group: str, n: int, order: list[Column]) -> DataFrame:
+    """The first ``n`` rows of each ``group`` by ``order``, with a 1-based ``rank``; negative ``n`` keeps all.
+
+    ``order`` must be a total order within a group. For a small ``n`` every task first cuts
+    its rows of a group to n. Otherwise all rows are numbered by group and order
+    together, and each group counts from its own first number.
+    """
+    if n == 0:
+        return df.limit(0).withColumn("rank", F.lit(None).cast("long"))
+    if 0 < n <= TOP_N_IN_ONE_TASK:
+        number = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+        return df.withColumn("rank", number.cast("long")).filter(F.col("rank") <= n)
+    from quorum.functions.numbering import number_in_order
+
+    numbered = number_in_order(df, [F.col(group), *order], "rank")
+    first = numbered.groupBy(group).agg(F.min("rank").alias("_first"))
+    ranked = numbered.join(first, group).withColumn("rank", F.col("rank") - F.col("_first") + 1).drop("_first")
+    return ranked if n < 0 else ranked.filter(F.col("rank") <= n)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 
 def left_join_known(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A left join in which rows without a key go past the join.
+    """A left join in which rows without a key are spread over all tasks.
 
-    They match nothing, and a shuffle on the key would send them all to one task.
+    They match nothing, and a shuffle on the key alone would send them all to one task.
     """
-    known = left.filter(F.col(key).isNotNull()).join(right, key, "left")
-    return known.unionByName(left.filter(F.col(key).isNull()), allowMissingColumns=True)
+    others = [F.col(c) for c in left.columns if c != key]
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*others)).otherwise(F.lit(0)).cast("long")
+    spread_right = right.withColumn("_spread", F.lit(0).cast("long"))
+    return left.withColumn("_spread", spread).join(spread_right, [key, "_spread"], "left").drop("_spread")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quorum.functions.joins import left_join_known
 from quorum.schema import FOREIGN_KEYS, FORUM_TABLES, REQUIRED_COLUMNS
+from quorum.sources.store import SnapshotStore
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -98,6 +99,17 @@ def require_valid(rows: DataFrame, name: str) -> None:
         raise InvalidRows(f"{name}: {', '.join(found)}")
 
 
+def publish_valid(store: SnapshotStore, versions: Mapping[str, str]) -> None:
+    """Publish written tables together, or raise ``InvalidRows`` and publish none.
+
+    The forum tables among them are checked as stored.
+    """
+    for name, path in versions.items():
+        if name in FORUM_TABLES:
+            require_valid(store.spark.read.schema(FORUM_TABLES[name]).parquet(path), name)
+    store.publish(dict(versions))
+
+
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every row whose declared reference points at no existing row; report only."""
     return _union(

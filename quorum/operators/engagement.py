@@ -111,6 +111,31 @@ def question_page(
     )
 
 
+def follower_digest(users: DataFrame, questions: DataFrame, follows: DataFrame, saves: DataFrame) -> DataFrame:
+    """New replies by others, for each user and question that the user follows.
+
+    New replies are the valid inserts of a batch of reply saves. They are counted by question
+    and by question and author; what others wrote is the difference, so no follower ever
+    meets a single reply.
+    """
+    new = (
+        saves.filter("id is null and user_id is not null and body is not null and question_id is not null")
+        .select("seq", "question_id", "user_id")
+        .dropDuplicates(["seq"])
+    )
+    own = new.groupBy("question_id", "user_id").agg(F.count(F.lit(1)).alias("_own"))
+    total = own.groupBy("question_id").agg(F.sum("_own").alias("_all"))
+    answered = questions.select(F.col("id").alias("question_id"), "title").join(total, "question_id")
+    pairs = follows.filter("user_id is not null").select("user_id", "question_id").distinct()
+    followed = pairs.join(answered, "question_id").join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    others = F.col("_all") - F.coalesce(F.col("_own"), F.lit(0))
+    return (
+        followed.join(own, ["question_id", "user_id"], "left")
+        .select("user_id", "question_id", "title", others.cast("long").alias("num_new_replies"))
+        .filter("num_new_replies > 0")
+    )
+
+
 def average_karma(users: DataFrame, questions: DataFrame, likes: DataFrame) -> DataFrame:
     """Per author: likes received, questions written and their truncated quotient.
 

@@ -30,18 +30,17 @@ def key_frame(table: DataFrame, keys: KeyInput, column: str) -> DataFrame:
 
 
 def restrict(table: DataFrame, column: str, keys: KeyInput) -> DataFrame:
-    """Rows of ``table`` whose ``column`` equals some key, each once, columns unchanged.
-
-    Keys are reduced to distinct ones first, so that a much-repeated key is shuffled once for each task.
-    """
-    return table.join(key_frame(table, keys, column).distinct(), column, "left_semi").select(
-        *table.columns
-    )
+    """Rows of ``table`` whose ``column`` equals some key, each once, columns unchanged."""
+    return table.join(key_frame(table, keys, column), column, "left_semi").select(*table.columns)
 
 
 def find_by_id(table: DataFrame, ids: KeyInput) -> DataFrame:
-    """Primary-key lookup: the rows whose id is in ``ids``."""
-    return restrict(table, "id", ids)
+    """Primary-key lookup: the rows whose id is in ``ids``.
+
+    Ids are often taken from rows that refer to them, where some are repeated very often;
+    they are reduced to distinct ones first, so that each task shuffles such an id once.
+    """
+    return restrict(table, "id", key_frame(table, ids, "id").distinct())
 
 
 def where_equals(table: DataFrame, conditions: Mapping[str, object]) -> DataFrame:

@@ -5,9 +5,8 @@ left joins that keep every row of the driving table, with nulls where the
 reference is null or dangling. Edge traversals (followers, likers) are inner
 joins, one output row per edge row. Popular questions make the edge tables
 skewed on ``question_id``; where the edges are counted, they are
-pre-aggregated before the join, and traversals that must keep every edge
-split hot keys out and join them against a broadcast of their few
-dimension rows (``join_dimension``).
+pre-aggregated before the join, and traversals that must keep every edge are
+plain joins, in which adaptive execution splits an oversized partition.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quorum.operators import approx, checks, engagement, lookups, relations, threads
+from quorum.operators import approx, checks, engagement, lookups, relations, search, threads
 from quorum.schema import FORUM_TABLES
 from quorum.sources.tables import read_table
 
@@ -281,3 +281,18 @@ def user_activity_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Likes and follows that each user made on each day (UTC)."""
     likes, follows = _t(spark, tables_dir, "new_likes"), _t(spark, tables_dir, "new_follows")
     return engagement.activity_by_day(likes, follows)
+
+
+def follower_digest(spark, tables_dir):
+    t = forum_tables(spark, tables_dir)
+    return engagement.follower_digest(
+        t["users"], t["questions"], t["question_follows"], _t(spark, tables_dir, "reply_saves")
+    )
+
+
+def question_search(spark, tables_dir, phrase="don't", index_dir=None):
+    """Questions that contain a phrase. For repeated searches, ``index_dir`` names the
+    folder that ``jobs.build_search_index`` wrote for the same tables."""
+    index = spark.read.schema("gram long, id long").parquet(index_dir) if index_dir else None
+    questions, likes = _t(spark, tables_dir, "questions"), _t(spark, tables_dir, "question_likes")
+    return search.search_questions(questions, likes, phrase, index)

@@ -11,11 +11,12 @@ from where it was stored.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quorum.operators import checks, engagement, saves
+from quorum.operators import batches, checks, engagement, orphans, saves, search
 from quorum.functions.numbering import number_in_order
 from quorum.operators.checks import repeated_ids, required_columns
 from quorum.plans.forum import forum_tables
@@ -68,9 +69,10 @@ def load_forum_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     def load(name: str):
         # One pass writes both the loaded rows and the quarantine.
-        _, rejected_path = store.write_split(classify_rows(read_table(spark, tables_dir, name), name), name)
+        versions = store.write_split(classify_rows(read_table(spark, tables_dir, name), name), name)
+        checks.publish_valid(store, versions)
         loaded = store.read(name, ALL_TABLES[name]).count()
-        rejected = spark.read.parquet(rejected_path).count() if rejected_path else 0
+        rejected = spark.read.parquet(versions[f"{name}_quarantine"]).count()
         return (name, loaded + rejected, loaded, rejected)
 
     rows = for_each_table(load)
@@ -90,7 +92,7 @@ def _apply(spark, tables_dir, store: SnapshotStore, table_name: str, saves_name:
             f"{saves_name}_quarantine", result.quarantine, publish=False
         ),
     }
-    store.publish(versions)
+    checks.publish_valid(store, versions)
     return versions[table_name]
 
 
@@ -127,10 +129,8 @@ def write_table(spark: SparkSession, rows: DataFrame, table_name: str, out_dir:
     store = SnapshotStore(spark, out_dir)
     schema = ALL_TABLES[table_name]
     path = store.write(table_name, rows.select(*schema.fieldNames()), publish=False)
-    stored = spark.read.schema(schema).parquet(path)
-    checks.require_valid(stored, table_name)
-    store.publish({table_name: path})
-    return stored
+    checks.publish_valid(store, {table_name: path})
+    return spark.read.schema(schema).parquet(path)
 
 
 def load_likes_and_follows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -148,10 +148,45 @@ def load_likes_and_follows(spark: SparkSession, tables_dir: str, out_dir: str |
         rows = spark.read.schema("id long, seq long, user_id long, question_id long").parquet(path)
         versions[target] = store.write(target, table.unionByName(rows.drop("seq")), publish=False)
         added.append(rows.select(F.lit(target).alias("table_name"), "id", "seq", "user_id", "question_id"))
-    store.publish(versions)
+    checks.publish_valid(store, versions)
     return added[0].unionByName(added[1])
 
 
+def load_reply_batches(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the batches of replies that have no fault to the replies, each whole.
+
+    Rejected batches are quarantined. Returns one row per batch: batch_id, num_rows,
+    num_nulls, num_taken, accepted.
+    """
+    store = _store(spark, "load_reply_batches", out_dir)
+    replies = read_table(spark, tables_dir, "replies")
+    load = batches.sort_batches(replies, read_table(spark, tables_dir, "reply_batches"))
+    versions = {
+        "replies": store.write("replies", replies.unionByName(load.accepted), publish=False),
+        "reply_batches_quarantine": store.write("reply_batches_quarantine", load.rejected, publish=False),
+    }
+    checks.publish_valid(store, versions)
+    return load.batches
+
+
+def purge_orphans(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the five tables without rows that refer to nothing, to any depth.
+
+    Each removed row goes to its table's quarantine with the reason. The cleaned tables are
+    published together. Returns (table_name, id) of every removed row.
+    """
+    store = _store(spark, "purge_orphans", out_dir)
+    marked = orphans.mark_orphans(forum_tables(spark, tables_dir))
+    written = for_each_table(lambda name: store.write_split(marked[name], name))
+    versions = {name: path for table in written for name, path in table.items()}
+    checks.publish_valid(store, versions)
+    removed = [
+        spark.read.schema("id long").parquet(versions[f"{name}_quarantine"]).select(F.lit(name).alias("table_name"), "id")
+        for name in FORUM_TABLES
+    ]
+    return reduce(DataFrame.unionByName, removed)
+
+
 def insert_user_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(seq, id) of every successful insert in the batch of user saves."""
     users = read_table(spark, tables_dir, "users")
@@ -168,7 +203,7 @@ def bulk_load_questions(
     batch = read_table(spark, tables_dir, "question_saves")
     result = saves.bulk_load(questions, batch, "questions")
     if result.table is not None:
-        store.write("questions", result.table)
+        checks.publish_valid(store, {"questions": store.write("questions", result.table, publish=False)})
     return result.summary
 
 
@@ -225,7 +260,7 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None =
     inputs and published snapshots, never a half-written folder.
     """
     store = _store(spark, "nightly_refresh", out_dir)
-    batches = [("apply_user_saves", "users", "user_saves"), ("apply_question_saves", "questions", "question_saves")]
+    steps = [("apply_user_saves", "users", "user_saves"), ("apply_question_saves", "questions", "question_saves")]
 
     def apply_batch(step):
         name, table, saves_name = step
@@ -233,7 +268,7 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None =
         store.mark_done(name)
 
     # The two save batches touch different tables, so they run side by side.
-    pending = [b for b in batches if not store.is_done(b[0])]
+    pending = [b for b in steps if not store.is_done(b[0])]
     with ThreadPoolExecutor(max_workers=2) as pool:
         list(pool.map(apply_batch, pending))
     if not store.is_done("engagement_refresh"):
@@ -260,3 +295,9 @@ def create_tables(spark: SparkSession, out_dir: str) -> dict[str, str]:
     }
     store.publish(versions)
     return versions
+
+
+def build_search_index(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Store the trigram index of all questions; returns its folder, for ``forum.question_search``."""
+    store = SnapshotStore(spark, out_dir)
+    return store.write("question_trigrams", search.trigram_index(read_table(spark, tables_dir, "questions")))

@@ -66,6 +66,16 @@ NEW_EDGES = _fields(
     ("question_id", LongType()),
 )
 
+# Replies that bring ids of their own, sent in batches.
+REPLY_BATCHES = _fields(
+    ("id", LongType()),
+    ("batch_id", LongType()),
+    ("parent_id", LongType()),
+    ("question_id", LongType()),
+    ("user_id", LongType()),
+    ("body", StringType()),
+)
+
 # The five store tables, in the order the forum declares them.
 FORUM_TABLES = {
     "users": USERS,
@@ -76,7 +86,7 @@ FORUM_TABLES = {
 }
 
 SAVE_BATCHES = {"user_saves": USER_SAVES, "question_saves": QUESTION_SAVES, "reply_saves": REPLY_SAVES}
-NEW_ROWS = {"new_likes": NEW_EDGES, "new_follows": NEW_EDGES}
+NEW_ROWS = {"new_likes": NEW_EDGES, "new_follows": NEW_EDGES, "reply_batches": REPLY_BATCHES}
 
 ALL_TABLES = {**FORUM_TABLES, **SAVE_BATCHES, **NEW_ROWS}
 

@@ -92,11 +92,11 @@ class SnapshotStore:
         if versions:
             self._record_many([("table", t, p) for t, p in versions.items()])
 
-    def write_split(self, df: DataFrame, table: str, reason: str = "reason") -> tuple[str | None, str | None]:
+    def write_split(self, df: DataFrame, table: str, reason: str = "reason") -> dict[str, str]:
         """Write ``df`` once, as a version of ``table`` and one of ``<table>_quarantine``.
 
         Rows without a ``reason`` are the table's; they are stored under its own
-        columns only. Returns both folders, None for one that got no rows.
+        columns only. Returns the folders of both by name, ready to be published.
         """
         path = f"{self.root}/_split/{uuid.uuid4().hex}"
         split = df.withColumn("status", F.when(F.col(reason).isNull(), "loaded").otherwise("rejected"))
@@ -105,8 +105,7 @@ class SnapshotStore:
         parts = {table: f"{path}/status=loaded/{reason}=__HIVE_DEFAULT_PARTITION__", f"{table}_quarantine": f"{path}/status=rejected"}
         found = {name: part for name, part in parts.items() if if_written(lambda: self.spark.read.schema(df.schema).parquet(part)) is not None}
         empty = {table: df.drop(reason), f"{table}_quarantine": df}
-        self.publish({name: found.get(name) or self.write(name, empty[name].limit(0), publish=False) for name in parts})
-        return found.get(table), found.get(f"{table}_quarantine")
+        return {name: found.get(name) or self.write(name, empty[name].limit(0), publish=False) for name in parts}
 
     def latest_path(self, table: str) -> str | None:
         row = self._latest("table", table)

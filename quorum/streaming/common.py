@@ -70,3 +70,9 @@ def start(
 
 def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
+
+
+def drop_version(spark: SparkSession, path: str, batch_id: int) -> None:
+    """Remove one version of ``path``. Call it only for versions that this run has written."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH}={batch_id}")
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

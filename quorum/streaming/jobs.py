@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quorum.functions.exprs import rank_top, truncated_div
 from quorum.operators import saves as save_ops
+from quorum.operators.checks import publish_valid
 from quorum.schema import ALL_TABLES
 from quorum.session import new_run_dir
 from quorum.sources.store import SnapshotStore
@@ -369,7 +370,7 @@ def saves_stream(
                 versions[name] = paths[part]
             else:
                 versions[name] = store.write(name, df, publish=False)
-        store.publish(versions)
+        publish_valid(store, versions)
 
     return start(saves, handle, _ckpt(out_dir, saves_table), "append", trigger)
 

@@ -9,6 +9,7 @@ import duckdb
 from quorum.plans import forum, jobs
 from quorum.schema import ALL_TABLES
 from quorum.streaming import jobs as streams
+from quorum.streaming import trending
 
 SQL_DIR = Path(forum.__file__).parent / "sql"
 
@@ -18,7 +19,7 @@ def reference_names() -> list[str]:
 
 
 def job(name: str):
-    for module in (forum, jobs, streams):
+    for module in (forum, jobs, streams, trending):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
