@@ -4,6 +4,7 @@ import os
 import random
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from quorum.operators import engagement, saves, threads
@@ -11,6 +12,7 @@ from quorum.schema import ALL_TABLES
 from quorum.sources.store import SnapshotStore
 from quorum.sources.tables import read_table
 from quorum.streaming import jobs as streams
+from quorum.streaming import trending
 
 
 def land(spark, df, folder, parts, seed):
@@ -131,3 +133,29 @@ def test_one_file_behind_a_uri_and_no_questions(spark, scratch):
         part.rename(f"{scratch}/{name}.parquet")
     assert streams.stream_author_karma(spark, f"file:{scratch}", f"{scratch}/out").count() == 0
     assert streams.stream_like_counts(spark, f"file:{scratch}", f"{scratch}/likes").count() == 0
+
+
+@pytest.mark.parametrize("n", [2, -1])
+def test_trending_with_late_and_replayed_likes(spark, data_dir, scratch, n):
+    likes = read_table(spark, os.path.join(data_dir, "odd"), "new_likes")
+    questions = read_table(spark, os.path.join(data_dir, "odd"), "questions")
+    watched, release = feed(spark, likes.unionByName(likes.limit(50)), scratch, 5, seed=5)
+    out = f"{scratch}/out"
+    for parts in (2, 5):
+        release(parts)
+        run = trending.trending_stream(spark, watched, questions, out, n, max_files_per_trigger=1)
+        streams.run_to_end(run)
+    once = likes.distinct().withColumn("day", trending.utc_day(F.col("created_at")))
+    counts = {}
+    existing = {r.id for r in questions.collect()}
+    for r in once.collect():
+        if r.question_id in existing:
+            counts[r.day, r.question_id] = counts.get((r.day, r.question_id), 0) + 1
+    want = set()
+    for day in {d for d, _ in counts}:
+        board = sorted((-k, q) for (d, q), k in counts.items() if d == day)
+        want |= {(day, rank, q, -k) for rank, (k, q) in enumerate(board[: n if n >= 0 else None], 1)}
+    got = trending.read_trending(spark, out, questions).drop("title").collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+    # Each run keeps its last two versions.
+    assert len([f for f in os.listdir(f"{out}/trending") if f.startswith("batch_id=")]) <= 4
