@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import uuid
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -40,7 +41,7 @@ from quorum.session import cut_lineage
 # pairs take the join, never what is counted.
 PAIRS_SENT = 1_000_000
 # Distinct words that a worker remembers before it starts afresh.
-WORDS_KEPT = 200_000
+WORDS_KEPT = 400_000
 # Characters of a text that are divided into words at once.
 PIECE_CHARS = 1 << 20
 
@@ -246,6 +247,17 @@ class Aligner:
         self.spelled += ["".join(texts[i:j]) for i, j in zip(bounds, bounds[1:])]
 
 
+_in_worker: dict[str, Aligner] = {}
+
+
+def _aligner(job: str, files: Broadcast, known: Broadcast | None = None) -> Aligner:
+    """The aligner of one job, which a worker process keeps for its later tasks."""
+    if job not in _in_worker:
+        _in_worker.clear()
+        _in_worker[job] = Aligner(*files.value, known and known.value)
+    return _in_worker[job]
+
+
 def _row_groups(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
     """Rows of a text column, about ``PIECE_CHARS`` at a time; a null text is empty."""
     first, texts, size = 0, [], 0
@@ -270,12 +282,12 @@ def count_links(docs: DataFrame, a_file: str, b_file: str, text: str = "text") -
     ``best`` marks the ids of A that an id of B is linked to most often; ``pair`` is one
     number for both ids. Texts that have no tokens (see ``align_documents``) count nothing.
     """
-    files = _tokenizers(docs, a_file, b_file)
+    files, job = _tokenizers(docs, a_file, b_file), uuid.uuid4().hex
     b_size = sentencepiece.SentencePieceProcessor(model_file=b_file).get_piece_size()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*files.value)
-        seen = np.zeros(0, np.int64)
+        aligner = _aligner(job, files)
+        seen = np.zeros(len(aligner.numbers), np.int64)
 
         def report() -> pa.RecordBatch:
             times = np.repeat(seen, aligner.facts[: len(seen), _LINKS])
@@ -328,14 +340,11 @@ def align_documents(
     links = cut_lineage(count_links(docs, a_file, b_file, text))
     sent = links.orderBy(F.col("n").desc(), "pair").limit(PAIRS_SENT).select("pair", "n", "best").toArrow().sort_by("pair")
     known = LinkCounts(*(sent.column(c).to_numpy() for c in ("pair", "n", "best")))
-    files = _tokenizers(docs, a_file, b_file)
+    files, job = _tokenizers(docs, a_file, b_file), uuid.uuid4().hex
     counts = docs.sparkSession.sparkContext.broadcast(known)
-    aligners: list[Aligner] = []
 
     def align(column: pa.Array) -> list[pa.Array]:
-        if not aligners:
-            aligners.append(Aligner(*files.value, counts.value))
-        aligner = aligners[0]
+        aligner = _aligner(job, files, counts)
         facts = np.zeros((len(column), 8), np.int64)
         groups, rest = [""] * len(column), [[]] * len(column)
         for first, texts in _row_groups(column):
