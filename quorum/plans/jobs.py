@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quorum.operators import batches, checks, engagement, orphans, saves, search
+from quorum.operators import batches, checks, engagement, karma, orphans, saves, search
 from quorum.functions.numbering import number_in_order
 from quorum.operators.checks import repeated_ids, required_columns
 from quorum.plans.forum import forum_tables
@@ -301,3 +301,29 @@ def build_search_index(spark: SparkSession, tables_dir: str, out_dir: str) -> st
     """Store the trigram index of all questions; returns its folder, for ``forum.question_search``."""
     store = SnapshotStore(spark, out_dir)
     return store.write("question_trigrams", search.trigram_index(read_table(spark, tables_dir, "questions")))
+
+
+def karma_changes(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch: str = "pending"
+) -> DataFrame:
+    """Apply pending question saves and new likes to the stored karma; returns what changes.
+
+    The karma table lives in ``out_dir``; the first run counts it, later ones only add to it.
+    A ``batch`` is applied once: its changes are published together with the new karma, and
+    a run that finds them there returns them as they are.
+    """
+    store = _store(spark, "karma_changes", out_dir)
+    done = store.latest_path(f"karma_changes/{batch}")
+    if done:
+        return spark.read.parquet(done)
+    t = forum_tables(spark, tables_dir)
+    if store.latest_path("karma") is None:
+        store.write("karma", engagement.average_karma(t["users"], t["questions"], t["question_likes"]))
+    before = spark.read.parquet(store.latest_path("karma"))
+    after = saves.apply_saves(t["questions"], read_table(spark, tables_dir, "question_saves"), "questions").table
+    deltas = karma.karma_deltas(t["questions"], after, t["question_likes"], read_table(spark, tables_dir, "new_likes"))
+    changes = store.write(f"karma_changes/{batch}", karma.changed_karma(t["users"], before, deltas), publish=False)
+    changed = spark.read.parquet(changes)
+    current = store.write("karma", karma.updated_karma(before, changed), publish=False)
+    store.publish({"karma": current, f"karma_changes/{batch}": changes})
+    return changed
