@@ -72,7 +72,28 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
-def drop_version(spark: SparkSession, path: str, batch_id: int) -> None:
-    """Remove one version of ``path``. Call it only for versions that this run has written."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH}={batch_id}")
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+class VersionWriter:
+    """Writes one version of an output for each micro-batch and removes those it outgrew.
+
+    A whole version holds all rows, the others only those that changed. When a micro-batch
+    comes, the ones before it are finished for good, so nothing older than the newest whole
+    version is needed again. Only versions that this run has written are removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.written: list[int] = []
+        self.newest_whole: int | None = None
+
+    def write(self, df: DataFrame, batch_id: int, whole: bool = True) -> None:
+        while self.newest_whole is not None and self.written[0] < self.newest_whole:
+            self._remove(self.written.pop(0))
+        write_batch(df, self.path, batch_id)
+        self.written.append(batch_id)
+        if whole:
+            self.newest_whole = batch_id
+
+    def _remove(self, batch_id: int) -> None:
+        context = self.spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{BATCH}={batch_id}")
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)

@@ -23,6 +23,7 @@ from quorum.sources.tables import read_table, stream_table, table_path
 from quorum.streaming import threads as thread_state
 from quorum.streaming.common import (
     BATCH,
+    VersionWriter,
     latest_per_key,
     latest_version,
     read_versions,
@@ -38,6 +39,9 @@ def _ckpt(out_dir: str, name: str) -> str:
 
 # Running counts per question.
 
+# Micro-batches between two whole versions of the counts.
+WHOLE_EVERY = 20
+
 
 def edge_count_stream(
     spark: SparkSession,
@@ -57,7 +61,8 @@ def edge_count_stream(
     update mode: only questions whose count changed reach the batch handler,
     which keeps those naming an existing question and appends them to
     ``out_dir/counts``. With ``board_n`` it also publishes the leaderboard of
-    the ``board_n`` most counted questions to ``out_dir/leaderboard``.
+    the ``board_n`` most counted questions to ``out_dir/leaderboard``. Every
+    ``WHOLE_EVERY`` micro-batches all counts are written anew, and what came before is removed.
 
     Counts only grow, so a question outside the previous top n that did not
     change cannot enter it: the new board is the top n of the previous board
@@ -72,16 +77,25 @@ def edge_count_stream(
     qcols = questions.select(F.col("id").alias("question_id"), "title", "body", "user_id")
     counts_dir = f"{out_dir}/counts"
     board_dir = f"{out_dir}/leaderboard"
+    counts_schema = f"question_id bigint, {count_name} bigint"
+    written_counts, boards = VersionWriter(spark, counts_dir), VersionWriter(spark, board_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = batch.join(qcols.select("question_id"), "question_id", "left_semi")
-        write_batch(changed, counts_dir, batch_id)
+        whole = batch_id % WHOLE_EVERY == WHOLE_EVERY - 1
+        earlier = read_versions(spark, counts_dir, counts_schema) if whole else None
+        if earlier is not None:
+            before = latest_per_key(earlier, ["question_id"], upto=batch_id - 1)
+            everything = before.join(changed.select("question_id"), "question_id", "left_anti").unionByName(changed)
+            written_counts.write(everything, batch_id)
+        else:
+            written_counts.write(changed, batch_id, whole=False)
         if board_n is None:
             return
         order = [F.col(count_name).desc(), F.col("id").asc()]
         if board_n < 0:
             everything = latest_per_key(
-                read_versions(spark, counts_dir, f"question_id bigint, {count_name} bigint"),
+                read_versions(spark, counts_dir, counts_schema),
                 ["question_id"],
                 upto=batch_id,
             )
@@ -100,7 +114,7 @@ def edge_count_stream(
                     F.col("id").alias("question_id"), count_name
                 ).join(fresh.select("question_id"), "question_id", "left_anti").unionByName(fresh)
         ranked = rank_top(pool.withColumnRenamed("question_id", "id"), board_n, order)
-        write_batch(ranked.select("rank", "id", count_name), board_dir, batch_id)
+        boards.write(ranked.select("rank", "id", count_name), batch_id)
 
     return start(counts, handle, _ckpt(out_dir, "counts"), "update", trigger)
 
@@ -208,6 +222,7 @@ def author_karma_stream(
         write_batch(with_average(authors.withColumn("num_likes", F.lit(0).cast("long"))), karma_dir, -1)
 
     likes = stream_table(spark, source, "question_likes", max_files_per_trigger).select("question_id")
+    tables = VersionWriter(spark, karma_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         previous = latest_version(read_versions(spark, karma_dir, schema), before=batch_id)
@@ -222,7 +237,7 @@ def author_karma_stream(
         current = previous.join(received, "user_id", "left").withColumn(
             "num_likes", F.col("num_likes") + F.coalesce(F.col("_added"), F.lit(0))
         )
-        write_batch(with_average(current), karma_dir, batch_id)
+        tables.write(with_average(current), batch_id)
 
     return start(likes, handle, _ckpt(out_dir, "karma"), "append", trigger)
 

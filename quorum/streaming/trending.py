@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quorum.functions.exprs import rank_top_within
 from quorum.session import new_run_dir
 from quorum.sources.tables import read_table, stream_table, table_path
-from quorum.streaming.common import drop_version, latest_version, read_versions, run_to_end, start, write_batch
+from quorum.streaming.common import VersionWriter, latest_version, read_versions, run_to_end, start
 
 _BOARD = "day date, rank bigint, question_id bigint, num_likes bigint"
 
@@ -48,7 +48,7 @@ def trending_stream(
     )
     board_dir = f"{out_dir}/trending"
     existing = questions.select(F.col("id").alias("question_id"))
-    written: list[int] = []
+    boards = VersionWriter(spark, board_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pool = changed = batch.join(existing, "question_id", "left_semi").select("day", "question_id", "num_likes").persist()
@@ -56,11 +56,8 @@ def trending_stream(
         if previous is not None:
             pool = previous.drop("rank").join(changed, ["day", "question_id"], "left_anti").unionByName(changed)
         board = rank_top_within(pool, "day", n, [F.col("num_likes").desc(), F.col("question_id").asc()])
-        write_batch(board.select("day", "rank", "question_id", "num_likes"), board_dir, batch_id)
+        boards.write(board.select("day", "rank", "question_id", "num_likes"), batch_id)
         changed.unpersist()
-        written.append(batch_id)
-        while len(written) > 2:
-            drop_version(spark, board_dir, written.pop(0))
 
     return start(counts, handle, f"{out_dir}/_checkpoint/trending", "update", trigger)
 

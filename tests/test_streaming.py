@@ -157,5 +157,27 @@ def test_trending_with_late_and_replayed_likes(spark, data_dir, scratch, n):
         want |= {(day, rank, q, -k) for rank, (k, q) in enumerate(board[: n if n >= 0 else None], 1)}
     got = trending.read_trending(spark, out, questions).drop("title").collect()
     assert len(got) == len(want) and set(map(tuple, got)) == want
-    # Each run keeps its last two versions.
+    # Each run leaves its last two versions.
     assert len([f for f in os.listdir(f"{out}/trending") if f.startswith("batch_id=")]) <= 4
+
+
+def test_many_small_batches_leave_few_versions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "WHOLE_EVERY", 4)
+    questions = spark.createDataFrame([(i, "t", "b", 1) for i in range(6)], ALL_TABLES["questions"])
+    users = spark.createDataFrame([(1, "Ines", "Moor")], ALL_TABLES["users"])
+    likes = spark.createDataFrame([(i, 1, i * i % 7) for i in range(60)], ALL_TABLES["question_likes"])
+    watched, release = feed(spark, likes, scratch, 14)
+    for parts in (5, 14):
+        release(parts)
+        for run in (
+            streams.edge_count_stream(spark, watched, "question_likes", questions, f"{scratch}/c", "num_likes", 1, board_n=3),
+            streams.author_karma_stream(spark, watched, users, questions, f"{scratch}/k", 1),
+        ):
+            streams.run_to_end(run)
+    expect = engagement.num_likes(questions, likes).filter("num_likes > 0")
+    assert sorted(streams.read_counts(spark, f"{scratch}/c", "num_likes").collect()) == sorted(expect.collect())
+    board = streams.read_leaderboard(spark, f"{scratch}/c", questions, "num_likes")
+    assert sorted(board.collect()) == sorted(engagement.most_liked(questions, likes, 3).collect())
+    assert sorted(streams.read_karma(spark, f"{scratch}/k").collect()) == sorted(engagement.average_karma(users, questions, likes).collect())
+    for folder, most in (("c/counts", 10), ("c/leaderboard", 4), ("k/karma", 5)):
+        assert len([f for f in os.listdir(f"{scratch}/{folder}") if f.startswith("batch_id=")]) <= most
