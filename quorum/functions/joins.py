@@ -12,6 +12,7 @@ def left_join_known(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     They match nothing, and a shuffle on the key alone would send them all to one task.
     """
     others = [F.col(c) for c in left.columns if c != key]
-    spread = F.when(F.col(key).isNull(), F.xxhash64(*others)).otherwise(F.lit(0)).cast("long")
-    spread_right = right.withColumn("_spread", F.lit(0).cast("long"))
-    return left.withColumn("_spread", spread).join(spread_right, [key, "_spread"], "left").drop("_spread")
+    # A hash of the key on both sides; with a constant instead, only the key would decide the task.
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*others)).otherwise(F.xxhash64(key))
+    keyed = right.withColumn("_spread", F.xxhash64(key))
+    return left.withColumn("_spread", spread).join(keyed, [key, "_spread"], "left").drop("_spread")

@@ -54,3 +54,14 @@ def test_engagement_counts_shuffle_once(spark, data_dir):
     assert text.count("Exchange hashpartitioning(question_id") == 1
     assert "partial_count" in text
     assert "Union" in text
+
+
+def test_rows_without_a_key_are_spread(spark, data_dir):
+    replies = read_table(spark, os.path.join(data_dir, "sf0.01"), "replies")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(relations.parent_reply(replies))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning(parent_id" in line]
+    assert len(exchanges) == 2 and all("_spread" in line for line in exchanges)
