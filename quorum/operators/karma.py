@@ -25,9 +25,8 @@ def karma_deltas(before: DataFrame, after: DataFrame, likes: DataFrame, new_like
     both = after.select("id", F.col("user_id").alias("now")).join(was, "id", "left").join(fresh, "id", "left")
     moved = F.col("existed").isNull() | ~F.col("was").eqNullSafe(F.col("now"))
     touched = cut_lineage(both.filter(moved | F.col("added").isNotNull()))
-    # The likes of other questions are read, but neither counted nor shuffled.
-    old = like_counts(likes.join(touched.select(F.col("id").alias("question_id")), "question_id", "left_semi"))
-    counted = touched.join(old.withColumnRenamed("question_id", "id"), "id", "left")
+    # Counted before the join, so that a task sends one row for a much-liked question.
+    counted = touched.join(like_counts(likes).withColumnRenamed("question_id", "id"), "id", "left")
     likes_before = F.coalesce("num_likes", F.lit(0))
     signed = F.array(
         F.struct(F.col("was").alias("user_id"), (-F.coalesce("existed", F.lit(0))).cast("long").alias("q"), (-likes_before).alias("n")),
