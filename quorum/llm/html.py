@@ -1,27 +1,34 @@
-"""Main text of web pages, without what a site repeats around its articles.
-
-Every element outside an article is hashed with all it contains. Spark counts on
-how many pages of a host each such subtree occurs; those that recur on many
-pages are the site's template and are deleted. What a page marks as its article
-is its content, however often it recurs.
+"""Main text of web pages, without what a site repeats around and inside its articles.
+
+Elements of the text that a page offers are hashed with all they contain. Spark
+counts on how many pages of a host each such subtree occurs, and in how many
+different articles; those that recur in many are the site's template and are
+deleted. An article that is published many times stays: what surrounds its parts
+is always the same. Sentences, headings and anything inside a line are never
+deleted for recurring.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 from hashlib import blake2b
 from html import unescape
+from itertools import accumulate
+from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A subtree belongs to the template from so many pages of a host on, and from this share of them.
-TEMPLATE_PAGES = 10
+from quorum.session import new_run_dir
+
+# A subtree belongs to the template when it occurs in so many different articles of a host,
+# in this share of the host's pages, and mostly not in copies of one article.
+TEMPLATE_ARTICLES = 10
 TEMPLATE_SHARE = 0.02
-# Tasks over which the pages of one host are spread.
-HOST_PARTS = 32
+DIFFERENT_SHARE = 0.5
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set(
@@ -29,6 +36,9 @@ BLOCKS = set(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead "
     "title tr ul".split()
 )
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# Elements that may be a site's box inside an article; outside of articles every block may be one.
+BOXES = set("address details div dl fieldset figure ol section table ul".split())
 # Elements that hold no article text.
 APART = set(
     "aside button canvas datalist dialog footer form head iframe input map menu nav noscript object option script select "
@@ -40,6 +50,11 @@ APART_NAMES = set(
     "contentinfo cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice popup promo promoted "
     "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words beside them that only speak of layout, as in ad-box or comments-list.
+LAYOUT_WORDS = set(
+    "area bar block body bottom box button buttons container content form group holder icons inner item items left link "
+    "links list outer page panel right row section site slot thread top unit wrap wrapper".split()
+)
 # Opening one of these closes an open element of the same group.
 CLOSES = {
     "li": {"li"},
@@ -49,112 +64,148 @@ CLOSES = {
     "td": {"td", "th"},
     "th": {"td", "th"},
 }
+# Elements whose content is no markup.
+RAW = {
+    tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "textarea", "title", "noscript", "iframe", "template")
+}
+# Tags whose quotes do not close before a page is read without regard to quotes.
+_UNBALANCED = 3
 
-_token = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|textarea|title|noscript|iframe|template)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)",
-    re.S | re.I,
-)
-_names = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_tag = re.compile(r"<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>", re.I)
+_tag_without_quotes = re.compile(r"<(/?)([a-z][^\s/>]*)([^>]*)>", re.I)
+_attribute = re.compile(r"([^\s=/\"'>]+)(?:\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 
 class Element:
-    __slots__ = ("tag", "apart", "children")
+    __slots__ = ("tag", "apart", "doubtful", "children", "size", "linked", "begin", "end")
 
-    def __init__(self, tag: str, attributes: str):
+    def __init__(self, tag: str, attributes: str = ""):
         self.tag = tag
-        named = [w for m in _names.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())]
-        self.apart = tag in APART or not APART_NAMES.isdisjoint(named) or bool(re.search(r"\bhidden\b(?!\s*=)", attributes))
+        self.apart = tag in APART
+        self.doubtful = False  # apart if it holds links for the most part
         self.children: list[Element | str] = []
+        if attributes and not self.apart:
+            self._read(attributes)
+
+    def _read(self, attributes: str) -> None:
+        for name, *values in _attribute.findall(attributes):
+            name = name.lower()
+            if name == "hidden":
+                self.apart = True
+            if self.tag in HEADINGS or name not in ("class", "role", "id") or name == "id" and self.tag == "p":
+                continue  # an id on a heading or paragraph is where links lead
+            for value in "".join(values).lower().split():
+                words = set(re.split(r"[^a-z]+", value)) - {""}
+                if not words.isdisjoint(APART_NAMES):
+                    self.doubtful = True
+                    self.apart |= words <= APART_NAMES | LAYOUT_WORDS
+
+
+def _tokens(html: str) -> Iterator[str | re.Match]:
+    """Strings and tags, without comments. Takes time in line with the length, however broken the page."""
+    at, last, unbalanced = 0, html.rfind(">"), 0
+    while at < len(html):
+        if html[at] != "<":
+            end = html.find("<", at)
+            end = len(html) if end < 0 else end
+            yield html[at:end]
+            at = end
+        elif html.startswith("<!--", at):
+            end = html.find("-->", at + 4)
+            at = len(html) if end < 0 else end + 3
+        elif at > last:  # no tag ends from here on
+            end = html.find("<!--", at)
+            yield html[at:] if end < 0 else html[at:end]
+            return
+        else:
+            m = _tag.match(html, at) if unbalanced < _UNBALANCED else None
+            if m is None:
+                m = _tag_without_quotes.match(html, at)
+                unbalanced += m is not None
+            if m is not None:
+                at = m.end()
+                raw = None if m[1] else RAW.get(m[2].lower())
+                if raw is None:
+                    yield m
+                else:
+                    end = raw.search(html, at)
+                    at = end.end() if end else len(html)
+            elif html[at + 1] in "!?/":
+                at = html.find(">", at) + 1
+            else:
+                yield "<"
+                at += 1
 
 
 def parse(html: str) -> Element:
     """A tree of elements and strings; missing end tags are made up for as browsers do."""
-    root = Element("html", "")
-    open_elements = [root]
-    for m in _token.finditer(html):
-        if m[5] is not None:
-            open_elements[-1].children.append(m[5])
-            continue
-        if m[3] is None:  # a comment or an element without article text
+    root = Element("html")
+    open_elements, blocks = [root], [0]  # and the depth of the nearest block around each
+    depths: dict[str, list[int]] = {}  # of the open elements with each tag
+
+    def close(depth: int) -> None:
+        for element in open_elements[depth:]:
+            depths[element.tag].pop()
+        del open_elements[depth:], blocks[depth:]
+
+    for token in _tokens(html):
+        if isinstance(token, str):
+            open_elements[-1].children.append(token)
             continue
-        tag = m[3].lower()
-        if m[2]:
-            for depth in range(len(open_elements) - 1, 0, -1):
-                if open_elements[depth].tag == tag:
-                    del open_elements[depth:]
-                    break
+        tag = token[2].lower()
+        if token[1]:
+            if depths.get(tag):
+                close(depths[tag][-1])
             continue
-        closed = CLOSES.get(tag, {"p"} if tag in BLOCKS else set())
-        for depth in range(len(open_elements) - 1, 0, -1):
-            if open_elements[depth].tag in closed:
-                del open_elements[depth:]
-                break
-            if open_elements[depth].tag in BLOCKS:
-                break
-        element = Element(tag, m[4])
+        if tag in BLOCKS and blocks[-1] and open_elements[blocks[-1]].tag in CLOSES.get(tag, ("p",)):
+            close(blocks[-1])
+        element = Element(tag, token[3])
         open_elements[-1].children.append(element)
-        if tag not in VOID and not m[4].endswith("/"):
+        if tag not in VOID and not token[3].endswith("/"):
+            depths.setdefault(tag, []).append(len(open_elements))
+            blocks.append(len(open_elements) if tag in BLOCKS else blocks[-1])
             open_elements.append(element)
     return root
 
 
-def subtree_hashes(root: Element) -> dict[int, int]:
-    """A hash of each element with all it contains, by the element's ``id()``; articles are left out."""
-    hashes: dict[int, int] = {}
+def _measure(root: Element) -> list[Element]:
+    """Set sizes and places of all elements, and decide on doubtful ones; returns those marked as article or main part."""
+    marked, count = [], 0
     stack: list[tuple[Element, bool]] = [(root, False)]
     while stack:  # children before parents, however deep the tree
         element, ready = stack.pop()
-        if element.tag in ("article", "main"):
-            continue
         if not ready:
+            element.begin = count
+            count += 1
             stack.append((element, True))
-            stack += [(c, False) for c in element.children if isinstance(c, Element)]
+            stack += [(c, False) for c in reversed(element.children) if not isinstance(c, str)]
             continue
-        inner = "\x00".join(
-            " ".join(c.split()) if isinstance(c, str) else f"\x01{hashes.get(id(c), 0):x}" for c in element.children
-        )
-        hashes[id(element)] = _digest(f"{element.tag}\x00{inner}")
-    return hashes
-
-
-def _digest(value: str) -> int:
-    return int.from_bytes(blake2b(value.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+        element.end = count
+        element.size = sum(len(c) if isinstance(c, str) else c.size for c in element.children)
+        inner = (c.linked for c in element.children if not isinstance(c, str))
+        element.linked = element.size if element.tag == "a" else sum(inner)
+        element.apart |= element.doubtful and 2 * element.linked > element.size
+        if element.tag in ("article", "main") and not element.apart:
+            marked.append(element)
+    return marked
 
 
-def _keep_wrappers(root: Element) -> None:
-    """Unmark the elements around the page's article, which a name like right-sidebar would drop.
+def find_articles(root: Element) -> list[Element]:
+    """The outermost elements marked as article, or else as main part, of a page; or the whole page.
 
-    The article is the longest element marked as article or main part.
+    What surrounds the longest of them belongs to it, even under a name like right-sidebar.
     """
-    marked: list[tuple[Element, list[Element]]] = []  # with the elements around each
-    sizes: dict[int, int] = {}
-    path: list[Element] = []
-    stack: list[tuple[Element, bool]] = [(root, False)]
-    while stack:
-        element, ready = stack.pop()
-        if ready:
-            path.pop()
-            sizes[id(element)] = sum(len(c) if isinstance(c, str) else sizes[id(c)] for c in element.children)
-            continue
-        if element.tag in ("article", "main") and not element.apart:
-            marked.append((element, list(path)))
-        path.append(element)
-        stack.append((element, True))
-        stack += [(c, False) for c in element.children if isinstance(c, Element)]
+    marked = _measure(root)
     if not marked:
-        return
-    longest, around = max(marked, key=lambda m: sizes[id(m[0])])
-    if longest.tag == "main":  # most of it may be an article with wrappers of its own
-        inner = [m for m in marked if m[0].tag == "article" and longest in m[1] and 2 * sizes[id(m[0])] >= sizes[id(longest)]]
-        around = max(inner, key=lambda m: sizes[id(m[0])])[1] if inner else around
-    for element in around:
-        element.apart = False
-
-
-def _articles(root: Element) -> list[Element]:
-    """The outermost elements marked as article, or else as main part, of a page."""
-    _keep_wrappers(root)
+        return [root]
+    article = max(marked, key=lambda e: (e.size, -e.begin))
+    if article.tag == "main":  # most of it may be an article with wrappers of its own
+        inner = [e for e in marked if e.tag == "article" and article.begin < e.begin < article.end and 2 * e.size >= article.size]
+        article = max(inner, key=lambda e: e.size, default=article)
+    around = root
+    while around is not article:
+        around.apart = False
+        around = next(c for c in around.children if not isinstance(c, str) and c.begin <= article.begin < c.end)
     for tag in ("article", "main"):
         found, stack = [], [root]
         while stack:
@@ -164,16 +215,78 @@ def _articles(root: Element) -> list[Element]:
             if element.tag == tag:
                 found.append(element)
             else:
-                stack += [c for c in reversed(element.children) if isinstance(c, Element)]
+                stack += [c for c in reversed(element.children) if not isinstance(c, str)]
         if found:
             return found
     return [root]
 
 
-def main_text(html: str, template: set[int]) -> str:
+def _digest(value: str) -> int:
+    return int.from_bytes(blake2b(value.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def box_hashes(articles: list[Element]) -> dict[Element, int]:
+    """A hash, of all that it contains, for each element that may be a box."""
+    may_be_box = (BLOCKS - HEADINGS - {"html", "body"}) if articles[0].tag == "html" else BOXES
+    hashes: dict[Element, int] = {}
+    stack = [(a, False) for a in articles]
+    while stack:
+        element, ready = stack.pop()
+        if element.apart:
+            continue
+        if not ready:
+            stack.append((element, True))
+            stack += [(c, False) for c in element.children if not isinstance(c, str)]
+            continue
+        inner = (" ".join(c.split()) if isinstance(c, str) else f"\x01{hashes.get(c, 0):x}" for c in element.children)
+        hashes[element] = _digest(f"{element.tag}\x00" + "\x00".join(inner))
+    return {e: h for e, h in hashes.items() if e.tag in may_be_box and e.size}
+
+
+def surroundings(articles: list[Element], boxes: dict[Element, int]) -> list[int]:
+    """A key of the longest text outside each box, which tells in which article it is."""
+    first, end = articles[0].begin, articles[-1].end
+    longest = [""] * (end - first)  # of the strings directly in each element, in page order
+    stack = list(articles)
+    while stack:
+        element = stack.pop()
+        if not element.apart:
+            longest[element.begin - first] = max((c for c in element.children if isinstance(c, str)), key=len, default="")
+            stack += [c for c in element.children if not isinstance(c, str)]
+    before = list(accumulate(longest, partial(max, key=len), initial=""))
+    after = list(accumulate(reversed(longest), partial(max, key=len), initial=""))[::-1]
+    keys: dict[str, int] = {}
+    out = []
+    for box in boxes:
+        text = max(before[box.begin - first], after[box.end - first], key=len)
+        if text not in keys:
+            keys[text] = article_key(text)
+        out.append(keys[text])
+    return out
+
+
+def _has_boxes(articles: list[Element]) -> bool:
+    stack = list(articles)
+    while stack:
+        element = stack.pop()
+        if element.tag in BOXES and not element.apart or element.tag == "html":
+            return True
+        stack += [c for c in element.children if not isinstance(c, str)]
+    return False
+
+
+def article_key(text: str) -> int:
+    """A key that different texts hardly share, and slightly changed copies mostly do: the least of all runs of three words."""
+    words = text.split()
+    runs = (" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1)))
+    return _digest(min(runs, key=lambda run: crc32(run.encode("utf-8", "replace"))))
+
+
+def main_text(html: str, template: set[int] | frozenset[int] = frozenset()) -> str:
     """Text of the article, one line for each block, without subtrees whose hash is in ``template``."""
-    root = parse(html)
-    hashes = subtree_hashes(root) if template else {}
+    articles = find_articles(parse(html))
+    whole_page = articles[0].tag == "html"
+    hashes = box_hashes(articles) if template else {}
     lines: list[str] = []
     parts: list[str] = []
 
@@ -183,7 +296,6 @@ def main_text(html: str, template: set[int]) -> str:
         if line:
             lines.append(line)
 
-    articles = _articles(root)
     stack: list[Element | str | None] = list(reversed(articles))
     while stack:
         node = stack.pop()
@@ -193,7 +305,7 @@ def main_text(html: str, template: set[int]) -> str:
             parts.append(node)
         elif node.tag == "br":
             parts.append(" ")
-        elif not (node.apart or node.tag == "header" and articles[0] is root or hashes.get(id(node)) in template):
+        elif not (node.apart or node.tag == "header" and whole_page or hashes.get(node) in template):
             if node.tag in BLOCKS:
                 end_block()
                 stack.append(None)
@@ -208,31 +320,40 @@ def host_of(url: Column) -> Column:
 
 
 def site_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Hashes of the subtrees that recur on many pages of a host (columns host, template)."""
+    """Hashes of the subtrees that recur in many articles of a host (columns host, template)."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, found = [], []
+            hosts, found, keys = [], [], []
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = {0, *subtree_hashes(parse(page.as_py() or "")).values()}  # 0 counts the pages
+                articles = find_articles(parse(page.as_py() or ""))
+                own = {0: 0}  # counts the pages
+                if _has_boxes(articles):
+                    boxes = box_hashes(articles)
+                    own |= zip(boxes.values(), surroundings(articles, boxes))
                 hosts += [host] * len(own)
                 found += own
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(found, pa.int64())], names=["host", "hash"])
+                keys += own.values()
+            columns = [pa.array(hosts, pa.string()), pa.array(found, pa.int64()), pa.array(keys, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["host", "hash", "article"])
 
     counted = (
         pages.select(host_of(F.col(f"`{url}`")).alias("host"), F.col(f"`{html}`").alias("html"))
-        .mapInArrow(hashes, "host string, hash long")
-        .groupBy("host", "hash")
+        .mapInArrow(hashes, "host string, hash long, article long")
+        .groupBy("host", "hash", "article")
         .agg(F.count(F.lit(1)).alias("pages"))
-        .filter(F.col("pages") >= TEMPLATE_PAGES)
+        .groupBy("host", "hash")
+        .agg(F.sum("pages").alias("pages"), F.count(F.lit(1)).alias("articles"))
+        .filter((F.col("hash") == 0) | (F.col("articles") >= TEMPLATE_ARTICLES))
+        .filter((F.col("hash") == 0) | (F.col("articles") >= F.col("pages") * DIFFERENT_SHARE))
     )
+    # Only what occurs on 2 % of a host's pages is gathered: at most 50 times the boxes of a page.
+    all_pages = F.max(F.when(F.col("hash") == 0, F.col("pages"))).over(Window.partitionBy("host"))
     return (
-        counted.groupBy("host")
-        .agg(
-            F.max(F.when(F.col("hash") == 0, F.col("pages"))).alias("all_pages"),
-            F.collect_list(F.when(F.col("hash") != 0, F.struct("hash", "pages"))).alias("found"),
-        )
-        .select("host", F.filter("found", lambda s: s["pages"] >= F.col("all_pages") * TEMPLATE_SHARE)["hash"].alias("template"))
+        counted.withColumn("all_pages", all_pages)
+        .filter((F.col("hash") != 0) & (F.col("pages") >= F.col("all_pages") * TEMPLATE_SHARE))
+        .groupBy("host")
+        .agg(F.collect_list("hash").alias("template"))
     )
 
 
@@ -240,24 +361,27 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", text: s
     """Replace ``html`` by the main text of each page, as column ``text``.
 
     Every other column stays; one called ``text`` is replaced. A page that is
-    null, empty or has no main text gives an empty string.
+    null, empty or has no main text gives an empty string. Repeated rows each
+    give their text, and an empty table gives an empty one.
+
+    The templates are written first. Spark then knows their size: small ones are
+    sent to all executors, and pages move only when they are large.
     """
+    spark = pages.sparkSession
+    templates = f"{new_run_dir(spark, 'site-templates')}/templates"
+    site_templates(pages, url, html).write.parquet(templates)
     kept = [c for c in pages.columns if c not in (html, text)]
-    part = F.pmod(F.xxhash64(F.col(f"`{html}`")), F.lit(HOST_PARTS)).cast("int")
-    parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
-    templates = site_templates(pages, url, html).select(F.col("host").alias("_host"), "template", parts.alias("_part"))
     source = pages.select(
         F.struct(*[F.col(f"`{c}`") for c in kept]).alias("kept"),
         F.col(f"`{html}`").alias("html"),
-        host_of(F.col(f"`{url}`")).alias("_host"),
-        part.alias("_part"),
-    ).join(templates, ["_host", "_part"], "left")
+        host_of(F.col(f"`{url}`")).alias("host"),
+    ).join(spark.read.parquet(templates), "host", "left")
     schema = source.select("kept").schema.add("main_text", "string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
-                main_text(page.as_py() or "", set(template.as_py() or ()))
+                main_text(page.as_py() or "", frozenset(template.as_py() or ()))
                 for page, template in zip(batch.column(1), batch.column(2))
             ]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["kept", "main_text"])
