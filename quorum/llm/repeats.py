@@ -1,10 +1,13 @@
 """Removing passages that repeat across documents.
 
-Every window of words is dealt to a shard by its rarest-looking word (the one
-with the smallest hash), so equal windows always meet, while neighbouring ones
-mostly travel together as one passage. Each shard builds a compressed full-text
-index of its passages and streams them through a backward search, which finds
-the windows that also start in a document with a smaller id.
+Every window of words is dealt to a shard by one of its runs of three words (the
+one with the smallest hash), so equal windows always meet, while neighbouring
+ones mostly travel together as one passage. Runs that many documents share only
+decide where a window has no other, so they draw no private text into their
+shard; what remains there is the same passage again and again, which each task
+sends on only until it has seen it in a smaller document. Each shard builds a compressed full-text index of its passages and
+streams them through a backward search, which finds the windows that also start
+in a document with a smaller id.
 """
 
 from __future__ import annotations
@@ -20,11 +23,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quorum.llm.fm_index import FmIndex, rank_values
-from quorum.llm.text import Texts, find_words, hash_spans, mix, runs_within, text_slices
+from quorum.llm.text import Texts, find_words, hash_runs, hash_spans, mix, runs_within, text_slices
 from quorum.llm.toxicity import row_positions
 from quorum.session import cut_lineage
 
 WINDOW = 13
+# Consecutive words whose hash decides on the shard.
+KEY_WORDS = 3
+# Runs of words are common when they make up this share of all, by one document in ``COMMON_SAMPLE``.
+# This only decides on shards, never on what repeats.
+COMMON_SHARE = 1e-5
+COMMON_SAMPLE = 16
+COMMON_LEAST = 20
+COMMON_SLOTS = 1 << 20
+# Passages that a task remembers with their smallest document. One that is forgotten is sent on again.
+REMEMBERED = 1 << 20
 # Shards that one task indexes, one after the other.
 SHARDS_PER_TASK = 8
 _CODEC = "zstd"
@@ -38,47 +51,120 @@ def _unpack(packed: bytes, size: int, kind: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed, size, codec=_CODEC), kind)
 
 
-def _passages(texts: Texts, window: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows that share their least word: text, first word, first byte, last byte and that word's hash."""
+def common_runs(docs: DataFrame, window: int = WINDOW) -> np.ndarray:
+    """Marks the slots (hashes modulo ``COMMON_SLOTS``) of runs of ``KEY_WORDS`` words that are common."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COMMON_SLOTS, np.int64)
+        for batch in batches:
+            for texts in text_slices(batch.column(0)):
+                words = find_words(texts)
+                runs = hash_runs(hash_spans(texts.data, words.starts, words.ends), min(KEY_WORDS, window))
+                counts += np.bincount((runs % np.uint64(COMMON_SLOTS)).astype(np.int64), minlength=COMMON_SLOTS)
+        total = counts.sum()
+        slots = np.flatnonzero(counts > max(1, total * COMMON_SHARE))  # a common run is common in some task
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.append(slots, -1)), pa.array(np.append(counts[slots], total))], names=["slot", "runs"]
+        )
+
+    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(COMMON_SAMPLE)) == 0).select("text")
+    counted = sample.mapInArrow(count, "slot long, runs long").groupBy("slot").agg(F.sum("runs").alias("runs"))
+    counted = counted.filter(F.col("runs") >= COMMON_LEAST).toArrow()
+    slots, runs = (counted[c].to_numpy() for c in ("slot", "runs"))
+    common = np.zeros(COMMON_SLOTS, bool)
+    common[slots[(slots >= 0) & (runs >= runs[slots < 0].sum() * COMMON_SHARE)]] = True
+    return common
+
+
+def _passages(texts: Texts, window: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of windows that share their least run of ``KEY_WORDS`` words, common ones last.
+
+    Of each: text, first word, end word, first byte, last byte, the hash of that
+    run and the hash of all its words.
+    """
     words = find_words(texts)
-    least = mix(hash_spans(texts.data, words.starts, words.ends))
+    hashes = hash_spans(texts.data, words.starts, words.ends)
+    length = min(KEY_WORDS, window)
+    least = hash_runs(hashes, length)
+    is_common = common[(least % np.uint64(COMMON_SLOTS)).astype(np.int64)]
+    least = (least >> np.uint64(1)) | (is_common.astype(np.uint64) << np.uint64(63))
+    span = window - length + 1
     length = 1
-    while length < window:
-        step = min(length, window - length)
+    while length < span:
+        step = min(length, span - length)
         least = np.minimum(least[:-step], least[step:]) if len(least) > step else least[:0]
         length += step
     starts = runs_within(words.bounds, window)
     if not len(starts):
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(7))
     text = np.searchsorted(words.bounds, starts, "right") - 1
     key = least[starts]
     new = np.ones(len(starts), bool)
     new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
     begin = np.flatnonzero(new)
     last = np.append(begin[1:], len(starts)) - 1
+    first, end = starts[begin], starts[last] + window
+    shift = words.bounds[text[begin]]
     return (
         text[begin],
-        starts[begin] - words.bounds[text[begin]],
-        words.starts[starts[begin]],
-        words.ends[starts[last] + window - 1],
+        first - shift,
+        end - shift,
+        words.starts[first],
+        words.ends[end - 1],
         key[begin],
+        hash_spans(hashes, first, end),
     )
 
 
+class SmallestSeen:
+    """Remembers in which smallest document a task has seen each passage, in bounded memory."""
+
+    def __init__(self, size: int = REMEMBERED):
+        self.passages = np.zeros(size, np.uint64)
+        self.documents = np.full(size, np.iinfo(np.int64).max)
+
+    def repeated(self, passages: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        """Whether a smaller document is known to hold each passage; the others are remembered."""
+        order = np.lexsort((documents, passages))
+        ordered = passages[order]
+        first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        slots = (ordered[first] % np.uint64(len(self.passages))).astype(np.int64)
+        known = np.where(self.passages[slots] == ordered[first], self.documents[slots], np.iinfo(np.int64).max)
+        smallest = np.minimum(known, documents[order[first]])
+        self.passages[slots], self.documents[slots] = ordered[first], smallest
+        out = np.empty(len(order), bool)
+        out[order] = documents[order] > np.repeat(smallest, np.diff(np.append(first, len(order))))
+        return out
+
+
 def _deal(docs: DataFrame, window: int, shards: int) -> DataFrame:
-    """Passages of all documents, packed by shard: one row for each shard and slice of texts."""
+    """Passages of all documents, packed by shard: one row for each shard and slice of texts.
+
+    Passages already known to repeat come as rows without a body, whose heads are finished runs.
+    """
+
+    common = docs.sparkSession.sparkContext.broadcast(common_runs(docs, window))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = SmallestSeen()
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             keys = batch.column(1).to_numpy(zero_copy_only=False)
             for texts in text_slices(batch.column(2), 8 << 20):
-                text, word, low, high, key = _passages(texts, window)
+                text, word, end, low, high, key, passage = _passages(texts, window, common.value)
+                if not len(text):
+                    continue
+                row = texts.first + text
                 shard = (key % np.uint64(shards)).astype(np.int64)
+                known = seen.repeated(passage, ids[row])
+                finished = np.stack([ids[row], keys[row], word, end])[:, known].astype(np.int64)
+                text, word, low, high, shard = (a[~known] for a in (text, word, low, high, shard))
                 order = np.argsort(shard, kind="stable")
                 bounds = np.searchsorted(shard[order], np.arange(shards + 1))
                 padded = np.append(texts.data, np.uint8(10))
                 packed = []
+                if known.any():  # by any shard, as they are only handed on
+                    packed.append((int(passage[0] % np.uint64(shards)), finished.shape[1], 0, _pack(finished), b""))
                 for s in np.flatnonzero(np.diff(bounds)):
                     own = order[bounds[s] : bounds[s + 1]]
                     sizes = high[own] - low[own] + 1
@@ -175,11 +261,17 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        names = ["doc_id", "text_key", "first_word", "end_word"]
         for _, own in groupby(rows, itemgetter(0)):
-            found = _repeated_runs([row[1:] for row in own], window)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in found], names=["doc_id", "text_key", "first_word", "end_word"]
-            )
+            to_index = []
+            for _, passages, size, heads, body in own:
+                if size:
+                    to_index.append((passages, size, heads, body))
+                else:
+                    finished = _unpack(heads, passages * 32, np.int64).reshape(4, passages)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in finished], names=names)
+            if to_index:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in _repeated_runs(to_index, window)], names=names)
 
     return dealt.mapInArrow(run, "doc_id long, text_key long, first_word long, end_word long")
 

@@ -5,7 +5,9 @@ import random
 import numpy as np
 
 from quorum.llm.fm_index import FmIndex
-from quorum.llm.repeats import remove_repeats
+from quorum.llm.repeats import SmallestSeen, _deal, remove_repeats
+
+from .conftest import prose
 
 
 def expected(rows, window):
@@ -55,3 +57,28 @@ def test_backward_search_finds_every_occurrence():
     for s, a, b in zip(starts, low, high):
         places = [i for i in range(2_995) if (symbols[i : i + 6] == symbols[s : s + 6]).all()]
         assert sorted(index.suffixes[a:b].tolist()) == places
+
+
+def test_passage_in_a_third_of_all_documents(spark):
+    """It stays in the smallest document only, and no shard takes it from every document."""
+    shared = prose(1, 30)
+    rows = [(i, f"{prose(i + 10, 20)} {shared if i % 3 == 2 else prose(i + 5_000, 20)} end of {i}") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = remove_repeats(docs)
+    assert sorted(map(tuple, found.select("doc_id", "n_words", "n_removed", "text").collect())) == expected(rows, 13)
+    dealt = _deal(docs.selectExpr("doc_id", "doc_id text_key", "text"), 13, 64).where("bytes > 0")
+    sizes = [r[0] for r in dealt.groupBy("shard").agg({"bytes": "sum"}).select("sum(bytes)").collect()]
+    assert max(sizes) < 4 * sum(sizes) / 64
+
+
+def test_forgotten_passages_are_sent_on():
+    rng = np.random.default_rng(5)
+    seen, sent = SmallestSeen(4), {}
+    for _ in range(50):
+        passages, documents = rng.integers(1, 12, 20).astype(np.uint64), rng.integers(0, 1_000, 20)
+        repeated = seen.repeated(passages, documents)
+        for passage, document, known in zip(passages.tolist(), documents.tolist(), repeated.tolist()):
+            if not known:
+                sent[passage] = min(sent.get(passage, document), document)
+        for passage, document, known in zip(passages.tolist(), documents.tolist(), repeated.tolist()):
+            assert not known or sent[passage] < document
