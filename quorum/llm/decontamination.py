@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quorum.llm.rows import choose_rows
 from quorum.llm.text import Texts, Words, find_words, hash_runs, hash_spans, mix, runs_within, text_slices
 
 # Template words in a window, and the least of them that are no placeholders.
@@ -243,8 +244,5 @@ def find_benchmark_items(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that hold no benchmark item, with all their columns, whatever they are called."""
-    found = find_benchmark_items(docs, benchmark, doc_id, text).select("doc_id", "text_key").distinct()
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("kept"))
-    own = F.col("kept").getField(doc_id), F.xxhash64(F.col("kept").getField(text))
-    clean = rows.join(found, own[0].eqNullSafe(F.col("doc_id")) & (own[1] == F.col("text_key")), "left_anti")
-    return clean.select(*[F.col("kept").getField(c).alias(c) for c in docs.columns])
+    found = find_benchmark_items(docs, benchmark, doc_id, text).select("doc_id", F.col("text_key").alias("key")).distinct()
+    return choose_rows(docs, doc_id, F.xxhash64(F.col(f"`{text}`")), found, "left_anti")

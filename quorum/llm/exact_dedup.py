@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quorum.llm.rows import choose_rows
 from quorum.session import new_run_dir
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -120,13 +121,6 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without all but one of each group of equal texts."""
-    kept = (
-        find_copies(docs, doc_id, text)
-        .filter("kept")
-        .select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_sha"))
-    )
-    digest = F.sha2(F.coalesce(F.col(f"`{text}`"), F.lit("")), 256)
-    marked = docs.withColumn("_sha", digest)
-    same = F.col(f"`{doc_id}`").cast("long").eqNullSafe(F.col("_kept_id")) & (F.col("_sha") == F.col("_kept_sha"))
-    return marked.join(kept, same, "left_semi").dropDuplicates([doc_id, "_sha"]).drop("_sha")
+    """The documents without all but one of each group of equal texts, with all their columns, whatever they are called."""
+    kept = find_copies(docs, doc_id, text).filter("kept").select("doc_id", F.col("text_sha256").alias("key"))
+    return choose_rows(docs, doc_id, F.sha2(F.coalesce(F.col(f"`{text}`"), F.lit("")), 256), kept, once=True)

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorum.llm.components import connected_components
+from quorum.llm.rows import choose_rows
 from quorum.llm.text import find_words, hash_runs, hash_spans, mix, runs_within, text_slices
 from quorum.session import cut_lineage, new_run_dir
 
@@ -464,19 +465,15 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each group of near copies, with all its columns."""
+    """One document of each group of near copies, with all its columns, whatever they are called."""
     kept = cut_lineage(
         group_near_copies(docs, doc_id, text)
         .filter("kept")
-        .groupBy(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_key"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy("doc_id", F.col("text_key").alias("key"))
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
-    same = F.col(f"`{doc_id}`").cast("long").eqNullSafe(F.col("_kept_id")) & (_text_key(text) == F.col("_kept_key"))
-    found = docs.join(kept.drop("_rows"), same, "left_semi")
-    if kept.filter("_rows > 1").isEmpty():
-        return found
-    keyed = found.withColumn("_kept_key", _text_key(text))  # the same row is there several times
-    return keyed.dropDuplicates([doc_id, "_kept_key"]).drop("_kept_key")
+    repeated = not kept.filter("rows > 1").isEmpty()  # the same row is there several times
+    return choose_rows(docs, doc_id, _text_key(text), kept, once=repeated)
 
 
 def _lists(values: np.ndarray, known: np.ndarray) -> pa.Array:

@@ -10,6 +10,7 @@ the tags of a whole text fit together.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +32,8 @@ _TOGETHER = 2_048
 _telling = re.compile(r"[0-9@]")
 _domain = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _before_at = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Starting only where a number starts finds the same and takes linear time on long numbers.
+_ip = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _card = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _phone = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -199,9 +201,10 @@ def find_personal_data(docs: DataFrame, model: Tagger, text: str = "text") -> Da
             for row, body, tagged in zip(rows, texts, _tagged_spans(texts, sent.value)):
                 by_pattern = pattern_spans(body)
                 taken = sorted((start, end) for _, start, end in by_pattern)
+                ends = [end for _, end in taken]
                 added = []
                 for kind, start, end in tagged:
-                    i = np.searchsorted([e for _, e in taken], start, "right") if taken else 0
+                    i = bisect_right(ends, start)
                     free = i >= len(taken) or taken[i][0] >= end
                     if free and _is_whole(kind, body, start, end):
                         added.append((kind, start, end))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 from hypothesis import given, settings
@@ -32,6 +33,20 @@ def test_patterns():
     ]
 
 
+def test_long_numbers_take_time_in_line_with_their_length():
+    started = time.monotonic()
+    assert pattern_spans("1" * 1_000_000 + ".2.3.4 5.6.7.8.9.10.11.12") == [(1, 1_000_007, 1_000_014), (1, 1_000_015, 1_000_025)]
+    assert time.monotonic() - started < 10
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text("12. ", max_size=40))
+def test_addresses_are_leftmost_matches(text):
+    plain = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    expected = [m.span() for m in plain.finditer(text) if all(int(part) <= 255 for part in m.group().split("."))]
+    assert [s[1:] for s in pattern_spans(text) if s[0] == 1] == expected
+
+
 def test_gradient_matches_differences():
     rng = np.random.default_rng(1)
     model = Tagger(*(w.astype(np.float64) for w in start_tagger(3, rng)))
