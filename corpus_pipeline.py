@@ -28,8 +28,11 @@ from quorum.session import new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    scored = score_toxicity(docs, toxicity_model(spark, docs, sf_dir), score="_toxicity")
-    return scored.filter(F.col("_toxicity") < TOXIC_FROM).drop("_toxicity")
+    score = "toxicity"
+    while score in {c.lower() for c in docs.columns}:  # leave a column of that name alone
+        score += "_"
+    scored = score_toxicity(docs, toxicity_model(spark, docs, sf_dir), score=score)
+    return scored.filter(F.col(score) < TOXIC_FROM).drop(score)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
