@@ -48,3 +48,18 @@ def number_in_order(
         ).cast("long"),
     )
     return numbered.drop("_part", "_mono", "_offset")
+
+
+# Rows that one window adds up; the sums of these blocks are added up afterwards.
+_BLOCK_ROWS = 100_000
+
+
+def total_before(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows that come earlier in ``order`` (a total order)."""
+    numbered = number_in_order(df, order, "_n", start=0).withColumn("_block", F.expr(f"_n div {_BLOCK_ROWS}"))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = numbered.groupBy("_block").agg(F.sum(value).alias("_sum"))
+    blocks = blocks.select("_block", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_block").orderBy("_n").rowsBetween(Window.unboundedPreceding, -1)
+    summed = numbered.withColumn("_within", F.coalesce(F.sum(value).over(within), F.lit(0))).join(blocks, "_block")
+    return summed.withColumn(name, F.col("_offset") + F.col("_within")).drop("_n", "_block", "_offset", "_within")

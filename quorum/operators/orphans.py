@@ -19,7 +19,7 @@ from quorum.schema import FOREIGN_KEYS
 from quorum.session import cut_lineage
 
 
-def _flag_missing(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+def flag_missing(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     """Add ``reason``: which references of a row of table ``name`` are missing, or null."""
     flagged, reasons = tables[name], []
     for child, column, parent in FOREIGN_KEYS:
@@ -61,13 +61,13 @@ def mark_orphans(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     Ids must be unique within their tables.
     """
     marked = {"users": tables["users"].withColumn("reason", F.lit(None).cast("string"))}
-    marked["questions"] = cut_lineage(_flag_missing(tables, "questions"))
+    marked["questions"] = cut_lineage(flag_missing(tables, "questions"))
     # Follows and likes are checked against the questions that stay.
     kept = dict(tables) | {"questions": marked["questions"].filter("reason is null")}
     for name in ("question_follows", "question_likes"):
-        marked[name] = _flag_missing(kept, name)
+        marked[name] = flag_missing(kept, name)
 
-    replies = cut_lineage(_flag_missing(tables, "replies"))
+    replies = cut_lineage(flag_missing(tables, "replies"))
     below = replies_below(replies, replies.filter("reason is not null"))
     lost = below.withColumn("_lost", F.lit("removed parent_id"))
     marked["replies"] = replies.join(lost, "id", "left").select(

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quorum.functions.exprs import rank_top_within
 from quorum.functions.numbering import number_in_order
 from quorum.session import cut_lineage
 
@@ -40,6 +41,8 @@ class SaveResult:
     """(seq, id) for every successful insert."""
     quarantine: DataFrame
     """Failed saves as received (one row per save), with a ``reason``."""
+    updated: DataFrame
+    """The new rows of all ids that an update wrote."""
 
 
 def _reason(required: list[str]) -> Column:
@@ -96,8 +99,41 @@ def apply_saves(table: DataFrame, saves: DataFrame, table_name: str) -> SaveResu
     values, _ = SAVE_RULES[table_name]
     updates, inserts, quarantine = _sort_saves(table.select("id"), saves, table_name)
     numbered = number_in_order(inserts, [F.col("seq").asc()], "id", start=max_id(table) + 1)
-    new_table = _assemble(table, cut_lineage(_winners(updates, values)), numbered, values)
-    return SaveResult(new_table, numbered.select("seq", "id"), quarantine)
+    winners = cut_lineage(_winners(updates, values))
+    new_table = _assemble(table, winners, numbered, values)
+    return SaveResult(new_table, numbered.select("seq", "id"), quarantine, winners.select("id", *values))
+
+
+def record_versions(table: DataFrame, saves: DataFrame, table_name: str) -> DataFrame:
+    """Every version that each record has had through a batch of saves.
+
+    The stored row is version 1 and has no from_seq; an insert is version 1 of its new
+    record; every later save that takes effect makes the next version, with its seq as
+    from_seq. to_seq is the from_seq of the next version, null for the current one.
+    """
+    values, _ = SAVE_RULES[table_name]
+    updates, inserts, _ = _sort_saves(table.select("id"), saves, table_name)
+    numbered = number_in_order(inserts, [F.col("seq").asc()], "id", start=max_id(table) + 1)
+    stored = table.select("id", F.lit(None).cast("long").alias("seq"), *values)
+    cols = ["id", "seq", *values]
+    made = stored.unionByName(updates.select(cols)).unionByName(numbered.select(cols)).withColumnRenamed("seq", "from_seq")
+    # Ids and seqs are numbered alone, over all tasks: one record may have very many versions.
+    ranked = rank_top_within(made.select("id", "from_seq"), "id", -1, [F.col("from_seq").asc_nulls_first()])
+    ranked = cut_lineage(ranked.withColumnRenamed("rank", "version"))
+    following = ranked.select("id", (F.col("version") - 1).alias("version"), F.col("from_seq").alias("to_seq"))
+    spans = ranked.join(following, ["id", "version"], "left").withColumn("_from", F.coalesce("from_seq", F.lit(-(2**63))))
+    made = made.withColumn("_from", F.coalesce("from_seq", F.lit(-(2**63)))).drop("from_seq")
+    return spans.join(made, ["id", "_from"]).select("id", "version", "from_seq", "to_seq", *values)
+
+
+def as_of(versions: DataFrame, seq: int | None) -> DataFrame:
+    """The table as it stood after save ``seq``, from ``record_versions``; before all saves if null."""
+    begun, ended = F.col("from_seq").isNull(), F.col("to_seq").isNotNull()
+    if seq is None:
+        current = begun
+    else:
+        current = (begun | (F.col("from_seq") <= seq)) & ~(ended & (F.col("to_seq") <= seq))
+    return versions.filter(current).drop("version", "from_seq", "to_seq")
 
 
 def inserted_ids(table: DataFrame, saves: DataFrame, table_name: str) -> DataFrame:

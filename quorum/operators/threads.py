@@ -14,10 +14,13 @@ at a parent id that names no reply (a broken thread).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quorum.functions.joins import left_join_known
+from quorum.functions.numbering import total_before
 from quorum.session import cut_lineage
 
 # 2**64 exceeds any possible depth; more steps than this means a cycle.
@@ -139,3 +142,94 @@ def reply_ancestors(replies: DataFrame) -> DataFrame:
     return pairs.select(
         F.col("id").alias("reply_id"), F.col("anc").alias("ancestor_id"), F.col("dist").alias("distance")
     )
+
+
+def _replies_from_each(links: DataFrame) -> DataFrame:
+    """(id, size): the replies at and below each reply; none for replies that hang on a loop.
+
+    In each step every reply passes what it has counted to the reply ``up`` above it, and
+    then looks twice as far up. One that has nothing further above it has no more to pass.
+    """
+    one = F.lit(1).cast("long").alias("size")
+    parts = [links.filter(~F.col("has_parent")).select("id", one)]
+    active = cut_lineage(links.filter("has_parent").select("id", F.col("parent_id").alias("up"), one))
+    left = active.count()
+    while left:
+        passed = cut_lineage(active.groupBy(F.col("up").alias("id")).agg(F.sum("size").alias("more")))
+        further = active.select(F.col("id").alias("up"), F.col("up").alias("next"))
+        stepped = cut_lineage(
+            active.join(further, "up", "left")
+            .join(passed, "id", "left")
+            .select("id", F.col("next").alias("up"), (F.col("size") + F.coalesce("more", F.lit(0))).alias("size"))
+        )
+        parts.append(stepped.filter("up is null").select("id", "size"))
+        parts.append(passed.join(active.select("id"), "id", "left_anti").select("id", F.col("more").alias("size")))
+        active = stepped.filter("up is not null")
+        before, left = left, active.count()
+        if left == before:  # below a top, some reply ends in every step: only loops are left
+            break
+    return reduce(DataFrame.union, parts).groupBy("id").agg(F.sum("size").alias("size"))
+
+
+def _sum_to_top(state: DataFrame) -> DataFrame:
+    """Add up ``value`` from each row to the top of its thread, by doubling.
+
+    ``state`` has id, ptr (the parent, or the row itself at the top), dist (links to ptr),
+    value and done (true at the top). Returns it with ptr at the top for every row.
+    """
+    state = cut_lineage(state)
+    while True:
+        active = state.filter("not done")
+        if active.isEmpty():
+            return state
+        target = state.select(F.col("id").alias("ptr"), *[F.col(c).alias(f"t_{c}") for c in ("ptr", "dist", "value", "done")])
+        stepped = active.join(target, "ptr").select(
+            "id",
+            F.col("t_ptr").alias("ptr"),
+            (F.col("dist") + F.col("t_dist")).alias("dist"),
+            (F.col("value") + F.col("t_value")).alias("value"),
+            F.col("t_done").alias("done"),
+        )
+        state = cut_lineage(state.filter("done").unionByName(stepped))
+
+
+def thread_reading_order(replies: DataFrame) -> DataFrame:
+    """Where each reply stands when its thread is read from top to bottom.
+
+    Every reply is followed by the answers to it in order of their ids, each with all that
+    is below it. A reply whose parent is null or missing starts a thread. Returns reply_id,
+    root_id, position (from 1), depth and num_below; replies whose parents form a loop,
+    and all below those, are left out. Ids must be unique.
+
+    A reply stands behind its parent and the parent's earlier answers with all below them.
+    How many those are follows from one running total over all replies, sorted by parent;
+    positions are then sums along the way to the top. No task needs a whole thread or all
+    answers to one reply.
+    """
+    links = cut_lineage(_links(replies))
+    sized = links.join(_replies_from_each(links), "id")
+    answers = cut_lineage(
+        total_before(sized.filter("has_parent"), [F.col("parent_id").asc(), F.col("id").asc()], "size", "before")
+    )
+    # Of the running total, each reply's own answers start at ``start``.
+    starts = answers.groupBy(F.col("parent_id").alias("id")).agg(F.min("before").alias("start"))
+    tops = sized.filter(~F.col("has_parent")).select("id", F.col("id").alias("ptr"), "size", F.lit(0).cast("long").alias("before"))
+    rows = tops.unionByName(answers.select("id", F.col("parent_id").alias("ptr"), "size", "before"))
+    rows = cut_lineage(rows.join(starts, "id", "left").withColumn("start", F.coalesce("start", F.lit(0))))
+    top = F.col("id") == F.col("ptr")
+    placed = _sum_to_top(
+        rows.select(
+            "id",
+            "ptr",
+            F.when(top, 0).otherwise(1).cast("long").alias("dist"),
+            (F.col("before") + 1 - F.col("start")).alias("value"),
+            top.alias("done"),
+        )
+    )
+    return placed.join(rows.select("id", "size", "start"), "id").select(
+        F.col("id").alias("reply_id"),
+        F.col("ptr").alias("root_id"),
+        (F.col("value") + F.col("start")).alias("position"),
+        F.col("dist").alias("depth"),
+        (F.col("size") - 1).alias("num_below"),
+    )

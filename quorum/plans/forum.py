@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quorum.operators import approx, checks, engagement, lookups, relations, search, threads
+from quorum.operators import approx, checks, engagement, influence, lookups, relations, search, suggestions, threads
 from quorum.schema import FORUM_TABLES
 from quorum.sources.tables import read_table
 
@@ -254,6 +254,10 @@ def reply_ancestors(spark, tables_dir):
     return threads.reply_ancestors(_t(spark, tables_dir, "replies"))
 
 
+def thread_reading_order(spark, tables_dir):
+    return threads.thread_reading_order(_t(spark, tables_dir, "replies"))
+
+
 # Approximate answers.
 
 
@@ -296,3 +300,22 @@ def question_search(spark, tables_dir, phrase="don't", index_dir=None):
     index = spark.read.schema("gram long, id long").parquet(index_dir) if index_dir else None
     questions, likes = _t(spark, tables_dir, "questions"), _t(spark, tables_dir, "question_likes")
     return search.search_questions(questions, likes, phrase, index)
+
+
+# Suggestions and influence.
+
+
+def recommended_questions(spark, tables_dir, n=10):
+    t = forum_tables(spark, tables_dir)
+    return suggestions.recommended_questions(t["users"], t["questions"], t["question_follows"], t["question_likes"], n)
+
+
+def suggest_existing_questions(spark, tables_dir, n=5):
+    """Existing questions whose titles resemble those of the questions waiting to be added."""
+    saved = _t(spark, tables_dir, "question_saves").filter("id is null and title is not null and body is not null")
+    return suggestions.similar_titles(_t(spark, tables_dir, "questions"), saved.dropDuplicates(["seq"]), n)
+
+
+def user_influence(spark, tables_dir):
+    t = forum_tables(spark, tables_dir)
+    return influence.user_influence(t["users"], t["questions"], t["question_likes"])

@@ -21,7 +21,7 @@ from quorum.functions.numbering import number_in_order
 from quorum.operators.checks import repeated_ids, required_columns
 from quorum.plans.forum import forum_tables
 from quorum.schema import ALL_TABLES, FORUM_TABLES
-from quorum.session import new_run_dir
+from quorum.session import cut_lineage, new_run_dir
 from quorum.sources.store import SnapshotStore
 from quorum.sources.tables import read_table
 
@@ -133,6 +133,21 @@ def write_table(spark: SparkSession, rows: DataFrame, table_name: str, out_dir:
     return spark.read.schema(schema).parquet(path)
 
 
+# Tables of likes and follows, and where new rows for them arrive.
+NEW_EDGE_SOURCES = {"question_likes": "new_likes", "question_follows": "new_follows"}
+
+
+def _write_new_edges(spark, tables_dir, store: SnapshotStore, target: str, source: str, versions: dict[str, str]) -> DataFrame:
+    """Write ``target`` with its new rows, note its folder in ``versions``; returns the new rows with their seq."""
+    table = read_table(spark, tables_dir, target)
+    fresh = read_table(spark, tables_dir, source).select("seq", "user_id", "question_id").dropDuplicates(["seq"])
+    numbered = number_in_order(fresh, [F.col("seq").asc()], "id", start=saves.max_id(table) + 1)
+    path = store.write(f"{target}_added", numbered.select("id", "seq", "user_id", "question_id"), publish=False)
+    rows = spark.read.schema("id long, seq long, user_id long, question_id long").parquet(path)
+    versions[target] = store.write(target, table.unionByName(rows.drop("seq")), publish=False)
+    return rows
+
+
 def load_likes_and_follows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append newly recorded likes and follows under new ids that follow the order of recording.
 
@@ -140,13 +155,8 @@ def load_likes_and_follows(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     store = _store(spark, "load_likes_and_follows", out_dir)
     versions, added = {}, []
-    for target, source in (("question_likes", "new_likes"), ("question_follows", "new_follows")):
-        table = read_table(spark, tables_dir, target)
-        fresh = read_table(spark, tables_dir, source).select("seq", "user_id", "question_id").dropDuplicates(["seq"])
-        numbered = number_in_order(fresh, [F.col("seq").asc()], "id", start=saves.max_id(table) + 1)
-        path = store.write(f"{target}_added", numbered.select("id", "seq", "user_id", "question_id"), publish=False)
-        rows = spark.read.schema("id long, seq long, user_id long, question_id long").parquet(path)
-        versions[target] = store.write(target, table.unionByName(rows.drop("seq")), publish=False)
+    for target, source in NEW_EDGE_SOURCES.items():
+        rows = _write_new_edges(spark, tables_dir, store, target, source, versions)
         added.append(rows.select(F.lit(target).alias("table_name"), "id", "seq", "user_id", "question_id"))
     checks.publish_valid(store, versions)
     return added[0].unionByName(added[1])
@@ -327,3 +337,78 @@ def karma_changes(
     current = store.write("karma", karma.updated_karma(before, changed), publish=False)
     store.publish({"karma": current, f"karma_changes/{batch}": changes})
     return changed
+
+
+def question_revisions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every version that each question has had through the batch of question saves.
+
+    ``saves.as_of`` reads the questions from it as they stood after any save.
+    """
+    store = _store(spark, "question_revisions", out_dir)
+    questions, batch = read_table(spark, tables_dir, "questions"), read_table(spark, tables_dir, "question_saves")
+    return spark.read.parquet(store.write("question_revisions", saves.record_versions(questions, batch, "questions")))
+
+
+def _changed_rows(table: DataFrame, updated: DataFrame) -> int:
+    """How many rows of ``updated`` differ from the row of that id in ``table``."""
+    values = [c for c in table.columns if c != "id"]
+    old = table.select("id", F.struct(*values).alias("_old"))
+    return updated.select("id", F.struct(*values).alias("_new")).join(old, "id").filter(~F.col("_old").eqNullSafe(F.col("_new"))).count()
+
+
+def publish_release(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, release: str = "pending"
+) -> DataFrame:
+    """Apply everything pending to the five tables and publish them together, with a report.
+
+    Failed saves and rejected reply batches are quarantined with the reason. The tables, the
+    quarantines and the report become visible in one step, or not at all if a table has a null
+    required value or a repeated id. A ``release`` is published once: a run that finds it in
+    ``out_dir`` returns its report, and one that was stopped before starts from the same
+    inputs again. Returns one row per table: table_name, rows_before, rows_added,
+    rows_changed, rows_after, num_orphans (rows with a reference to a missing row).
+    """
+    store = _store(spark, "publish_release", out_dir)
+    done = store.latest_path(f"release_report/{release}")
+    if done:
+        return spark.read.parquet(done)
+
+    def apply_saves(name: str, source: str):
+        table = read_table(spark, tables_dir, name)
+        result = saves.apply_saves(table, read_table(spark, tables_dir, source), name)
+        written = {f"{source}_quarantine": store.write(f"{source}_quarantine", result.quarantine, publish=False)}
+        new = result.table
+        if name == "replies":
+            new = cut_lineage(new)
+            load = batches.sort_batches(new, read_table(spark, tables_dir, "reply_batches"))
+            rejected = store.write("reply_batches_quarantine", load.rejected, publish=False)
+            written["reply_batches_quarantine"] = rejected
+            new = new.unionByName(load.accepted)
+        written[name] = store.write(name, new, publish=False)
+        return written, _changed_rows(table, result.updated)
+
+    def add_edges(name: str, source: str):
+        written: dict[str, str] = {}
+        _write_new_edges(spark, tables_dir, store, name, source, written)
+        return written, 0
+
+    def update(name: str):
+        if name in NEW_EDGE_SOURCES:
+            return add_edges(name, NEW_EDGE_SOURCES[name])
+        return apply_saves(name, {"users": "user_saves", "questions": "question_saves", "replies": "reply_saves"}[name])
+
+    updates = dict(zip(FORUM_TABLES, for_each_table(update)))
+    versions = {name: path for written, _ in updates.values() for name, path in written.items()}
+    new = {name: spark.read.schema(schema).parquet(versions[name]) for name, schema in FORUM_TABLES.items()}
+
+    def report(name: str):
+        # No save or load removes a row, so all that a table grew by is new.
+        before, after = read_table(spark, tables_dir, name).count(), new[name].count()
+        lost = orphans.flag_missing(new, name).filter("reason is not null").count()
+        return name, before, after - before, updates[name][1], after, lost
+
+    schema = "table_name string, rows_before bigint, rows_added bigint, rows_changed bigint, rows_after bigint, num_orphans bigint"
+    summary = _summary(spark, for_each_table(report), schema).coalesce(1)
+    versions[f"release_report/{release}"] = store.write(f"release_report/{release}", summary, publish=False)
+    checks.publish_valid(store, versions)
+    return spark.read.parquet(versions[f"release_report/{release}"])
