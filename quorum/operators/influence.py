@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorum.session import cut_lineage
+from quorum.session import write_step
 
 PASSED_ON = 0.85
 # Largest relative error of a score.
@@ -46,7 +46,7 @@ def user_influence(users: DataFrame, questions: DataFrame, likes: DataFrame) ->
     by more than ``TOLERANCE``, none is further than that share from the fixed point: what is
     still to be passed on is at most that share of what all users started with.
     """
-    shares = cut_lineage(like_shares(users, questions, likes))
+    shares = write_step(like_shares(users, questions, likes))
     givers = shares.select(F.col("liker").alias("id")).distinct().withColumn("gives", F.lit(True))
     scores = users.select("id").join(givers, "id", "left").select("id", F.coalesce("gives", F.lit(False)).alias("gives"), F.lit(1.0).alias("score"))
     while True:
@@ -56,7 +56,7 @@ def user_influence(users: DataFrame, questions: DataFrame, likes: DataFrame) ->
             .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
         )
         new = 1 + PASSED_ON * F.coalesce("received", F.lit(0.0))
-        scores = cut_lineage(
+        scores = write_step(
             scores.join(received, "id", "left").select("id", "gives", new.alias("score"), F.abs(new - F.col("score")).alias("change"))
         )
         num_users, total, given, change = scores.agg(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quorum.functions.joins import left_join_known
 from quorum.functions.numbering import total_before
-from quorum.session import cut_lineage
+from quorum.session import cut_lineage, write_step
 
 # 2**64 exceeds any possible depth; more steps than this means a cycle.
 _MAX_STEPS = 64
@@ -152,12 +152,12 @@ def _replies_from_each(links: DataFrame) -> DataFrame:
     """
     one = F.lit(1).cast("long").alias("size")
     parts = [links.filter(~F.col("has_parent")).select("id", one)]
-    active = cut_lineage(links.filter("has_parent").select("id", F.col("parent_id").alias("up"), one))
+    active = write_step(links.filter("has_parent").select("id", F.col("parent_id").alias("up"), one))
     left = active.count()
     while left:
-        passed = cut_lineage(active.groupBy(F.col("up").alias("id")).agg(F.sum("size").alias("more")))
+        passed = write_step(active.groupBy(F.col("up").alias("id")).agg(F.sum("size").alias("more")))
         further = active.select(F.col("id").alias("up"), F.col("up").alias("next"))
-        stepped = cut_lineage(
+        stepped = write_step(
             active.join(further, "up", "left")
             .join(passed, "id", "left")
             .select("id", F.col("next").alias("up"), (F.col("size") + F.coalesce("more", F.lit(0))).alias("size"))
@@ -177,7 +177,7 @@ def _sum_to_top(state: DataFrame) -> DataFrame:
     ``state`` has id, ptr (the parent, or the row itself at the top), dist (links to ptr),
     value and done (true at the top). Returns it with ptr at the top for every row.
     """
-    state = cut_lineage(state)
+    state = write_step(state)
     while True:
         active = state.filter("not done")
         if active.isEmpty():
@@ -190,7 +190,7 @@ def _sum_to_top(state: DataFrame) -> DataFrame:
             (F.col("value") + F.col("t_value")).alias("value"),
             F.col("t_done").alias("done"),
         )
-        state = cut_lineage(state.filter("done").unionByName(stepped))
+        state = write_step(state.filter("done").unionByName(stepped))
 
 
 def thread_reading_order(replies: DataFrame) -> DataFrame:
@@ -206,16 +206,16 @@ def thread_reading_order(replies: DataFrame) -> DataFrame:
     positions are then sums along the way to the top. No task needs a whole thread or all
     answers to one reply.
     """
-    links = cut_lineage(_links(replies))
+    links = write_step(_links(replies))
     sized = links.join(_replies_from_each(links), "id")
-    answers = cut_lineage(
+    answers = write_step(
         total_before(sized.filter("has_parent"), [F.col("parent_id").asc(), F.col("id").asc()], "size", "before")
     )
     # Of the running total, each reply's own answers start at ``start``.
     starts = answers.groupBy(F.col("parent_id").alias("id")).agg(F.min("before").alias("start"))
     tops = sized.filter(~F.col("has_parent")).select("id", F.col("id").alias("ptr"), "size", F.lit(0).cast("long").alias("before"))
     rows = tops.unionByName(answers.select("id", F.col("parent_id").alias("ptr"), "size", "before"))
-    rows = cut_lineage(rows.join(starts, "id", "left").withColumn("start", F.coalesce("start", F.lit(0))))
+    rows = write_step(rows.join(starts, "id", "left").withColumn("start", F.coalesce("start", F.lit(0))))
     top = F.col("id") == F.col("ptr")
     placed = _sum_to_top(
         rows.select(

@@ -39,6 +39,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_step(df: DataFrame) -> DataFrame:
+    """Write ``df`` beneath the checkpoint folder and read it back; its partitions may change.
+
+    For loops that join a result with itself: Spark then knows the real size of each step.
+    A checkpoint keeps the size estimated for its plan, which such a loop squares every time.
+    """
+    path = new_run_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` beneath the checkpoint folder."""
     return f"{checkpoint_dir(spark)}/quorum-runs/{job}-{uuid.uuid4().hex[:12]}"
