@@ -74,9 +74,14 @@ def check_primary_key(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def missing_ids(tables: Mapping[str, DataFrame], child: str, column: str, parent: str) -> DataFrame:
-    """Distinct non-null values of ``column`` that are no id of ``parent``."""
+    """Distinct non-null values of ``column`` that are no id of ``parent``.
+
+    They are shuffled once more, as they are mostly few: Spark then learns their number
+    before it joins them with anything, and need not sort the other side for that join.
+    """
     named = tables[child].filter(F.col(column).isNotNull()).select(column).distinct()
-    return named.join(tables[parent].select(F.col("id").alias(column)), column, "left_anti")
+    missing = named.join(tables[parent].select(F.col("id").alias(column)), column, "left_anti")
+    return missing.repartition(F.xxhash64(column))
 
 
 def dangling(tables: Mapping[str, DataFrame], child: str, column: str, parent: str) -> DataFrame:
