@@ -47,6 +47,18 @@ def test_similar_titles(spark, monkeypatch, rare):
     assert {tuple(r) for r in found.collect()} == plain_similar(questions, asked, 3)
 
 
+def test_similar_titles_over_many_blocks(spark, monkeypatch):
+    """The best titles of all blocks are put together, for new titles in any part."""
+    monkeypatch.setattr(suggestions, "BLOCK_WORDS", 150)
+    monkeypatch.setattr(suggestions, "PART_TITLES", 10)
+    rng = random.Random(5)
+    title = lambda: " ".join(rng.choice(["the", "a", *(f"w{i}" for i in range(30))]) for _ in range(rng.randrange(1, 7)))
+    questions, asked = [(i, title()) for i in range(200)], [(i, title()) for i in range(25)]
+    table = spark.createDataFrame([(i, t, "b", None) for i, t in questions], ALL_TABLES["questions"])
+    found = similar_titles(table, spark.createDataFrame(asked, "seq long, title string"), 4)
+    assert {tuple(r) for r in found.collect()} == plain_similar(questions, asked, 4)
+
+
 def forum(spark, seed):
     rng = random.Random(seed)
     user = lambda: rng.choice([None, 1, 1, 1, *range(1, 34)])
