@@ -7,10 +7,11 @@ import re
 import numpy as np
 import pytest
 
-from quorum.operators import suggestions
+from quorum.operators import influence, suggestions
 from quorum.operators.influence import user_influence
 from quorum.operators.suggestions import recommended_questions, similar_titles
 from quorum.schema import ALL_TABLES
+from quorum.session import write_step
 
 
 def words(title):
@@ -109,3 +110,17 @@ def test_influence_without_likes_or_users(spark):
     assert nobody.collect() == []
     alike = user_influence(t["users"], t["questions"], t["question_likes"].limit(0)).collect()
     assert {round(r.score * 30, 9) for r in alike} == {1}
+
+
+def test_rounds_of_influence_do_not_move_the_shares(spark, monkeypatch):
+    """Each round joins the kept shares where they are; only scores are shuffled by liker."""
+    _, t = forum(spark, 9)
+    plans = []
+    plan_of = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(influence, "write_step", lambda df: plans.append(plan_of(df)) or write_step(df))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        user_influence(t["users"], t["questions"], t["question_likes"])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(liker" not in plans[-1].split("InMemoryRelation")[0], plans[-1]
